@@ -254,3 +254,108 @@ r AS (SELECT e, item_id, cnt,
 SELECT make_timestamp(e * 300 * 1000000) AS window_end, rk AS rank, item_id, cnt
 FROM r WHERE rk <= 3
 """
+
+_PV = "(SELECT DISTINCT * FROM behavior_log WHERE trim(behavior) = 'pv')"
+_SLOT = ("list_reduce(str_split(CAST(user_id AS VARCHAR), ''), "
+         "lambda h, ch: (h * 61 + ascii(ch)) % 536870912, 0::BIGINT)")
+_PRIOR_MAX = ("max(ts) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)")
+
+ITEM_VIEW_COUNTS_SQL = f"""
+WITH w AS (SELECT item_id, ts // 300 + g.i AS e FROM {_PV} CROSS JOIN range(1, 13) g(i))
+SELECT make_timestamp((e * 300 - 3600) * 1000000) AS window_start,
+       make_timestamp(e * 300 * 1000000) AS window_end, item_id, count(*) AS cnt
+FROM w GROUP BY ALL
+"""
+
+DAILY_HOT_ITEMS_SQL = f"""
+WITH c AS (SELECT CAST(to_timestamp(ts) AS DATE) AS day, item_id, count(*) AS cnt
+           FROM {_PV} GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY day ORDER BY cnt DESC, item_id) AS rk FROM c)
+SELECT day, rk AS rank, item_id, cnt FROM r WHERE rk <= 10
+"""
+
+DAILY_UNIQUE_VISITORS_SQL = f"""
+SELECT CAST(to_timestamp(ts) AS DATE) AS day, count(*) AS pv, count(DISTINCT user_id) AS uv
+FROM {_PV} GROUP BY ALL
+"""
+
+HOURLY_TRAFFIC_SUMMARY_SQL = f"""
+SELECT make_timestamp(ts // 3600 * 3600 * 1000000) AS window_start, count(*) AS pv,
+       count(DISTINCT user_id) AS uv, count(DISTINCT {_SLOT}) AS uv_bitmap,
+       count(DISTINCT user_id) - count(DISTINCT {_SLOT}) AS undercount
+FROM {_PV} GROUP BY ALL
+"""
+
+HOT_CATEGORIES_SQL = f"""
+WITH w AS (SELECT category_id, ts // 300 + g.i AS e
+           FROM {_PV} CROSS JOIN range(1, 13) g(i) WHERE category_id IS NOT NULL),
+c AS (SELECT e, category_id, count(*) AS cnt FROM w GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY e ORDER BY cnt DESC, category_id) AS rk FROM c)
+SELECT make_timestamp(e * 300 * 1000000) AS window_end, rk AS rank, category_id, cnt
+FROM r WHERE rk <= 3
+"""
+
+MEAN_EVENT_TIME_SQL = f"""
+SELECT make_timestamp(ts // 3600 * 3600 * 1000000) AS window_start,
+       make_timestamp((ts // 3600 + 1) * 3600 * 1000000) AS window_end, item_id,
+       CAST(sum(CAST(ts AS HUGEINT)) // count(*) AS DOUBLE) AS mean_ts
+FROM {_PV} GROUP BY ALL
+"""
+
+USER_HASH_SLOTS_SQL = f"""
+SELECT DISTINCT user_id, {_SLOT} AS slot FROM behavior_log
+"""
+
+RUNNING_UNIQUE_VISITORS_SQL = f"""
+SELECT seq, make_timestamp((ts // 3600 + 1) * 3600 * 1000000) AS window_end,
+       count(DISTINCT {_SLOT}) OVER (PARTITION BY ts // 3600 ORDER BY seq
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS uv
+FROM {_PV}
+"""
+
+HOT_ITEMS_REPORT_SQL = f"""
+WITH r AS ({HOT_ITEMS_SQL})
+SELECT window_end,
+       '时间：' || strftime(window_end, '%Y-%m-%d %H:%M:%S') || '.0' || chr(10) ||
+       string_agg('Num:' || rank || ':' || '商品ID=' || item_id || '浏览量' || cnt, chr(10)
+                  ORDER BY rank) || chr(10) || repeat('=', 34) AS report
+FROM r GROUP BY window_end
+"""
+
+_WATERMARKED = f"(SELECT *, {_PRIOR_MAX} AS m FROM (SELECT DISTINCT * FROM behavior_log))"
+
+HOT_ITEMS_JOB_SQL = f"""
+WITH w AS (SELECT item_id, ts // 300 + g.i AS e
+           FROM {_WATERMARKED} CROSS JOIN range(1, 13) g(i)
+           WHERE trim(behavior) = 'pv' AND (m IS NULL OR (ts // 300 + g.i) * 300 > m)),
+c AS (SELECT e, item_id, count(*) AS cnt FROM w GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY e ORDER BY cnt DESC, item_id) AS rk FROM c)
+SELECT make_timestamp(e * 300 * 1000000) AS window_end, rk AS rank, item_id, cnt
+FROM r WHERE rk <= 3
+"""
+
+_COUNTED_HOURS = (f"(SELECT *, ts // 3600 AS h FROM {_WATERMARKED} WHERE trim(behavior) = 'pv' "
+                  "AND (m IS NULL OR (ts // 3600 + 1) * 3600 > m))")
+
+PAGE_VIEW_JOB_SQL = f"""
+SELECT make_timestamp(h * 3600 * 1000000) AS window_start,
+       make_timestamp((h + 1) * 3600 * 1000000) AS window_end, count(*) AS pv
+FROM {_COUNTED_HOURS} GROUP BY h
+"""
+
+UNIQUE_VISITOR_JOB_SQL = f"""
+SELECT make_timestamp(h * 3600 * 1000000) AS window_start,
+       make_timestamp((h + 1) * 3600 * 1000000) AS window_end, count(DISTINCT user_id) AS uv
+FROM {_COUNTED_HOURS} GROUP BY h
+"""
+
+BITMAP_VISITOR_JOB_SQL = f"""
+SELECT make_timestamp((h + 1) * 3600 * 1000000) AS window_end, count(DISTINCT {_SLOT}) AS uv
+FROM {_COUNTED_HOURS} GROUP BY h
+"""
+
+FEED_PUBLISH_JOB_SQL = """
+SELECT concat_ws(',', user_id, item_id, coalesce(CAST(category_id AS VARCHAR), ''), behavior, ts)
+       AS value
+FROM (SELECT DISTINCT * FROM behavior_log)
+"""
