@@ -46,16 +46,21 @@ def ordered_scan(
     block: Column,
     aggs: Sequence[tuple[str, str, Column]],
     inclusive: bool = False,
-    levels: int = 2,
+    levels: int = 1,
 ) -> DataFrame:
     """Add one column per ``(name, kind, value)`` in ``aggs``: the running
     ``max``, ``sum`` or ``last`` non-null ``value`` over the rows of the same
     ``keys`` that come before each row in ``order`` (and the row itself when
     ``inclusive``).
 
-    ``order`` columns must be numeric, ascending, and unique within a key.
-    ``block`` must never decrease along ``order``. A ``max`` or ``last`` with no
-    earlier row is NULL; a ``sum`` is 0.
+    ``keys`` must not be NULL. ``order`` columns must be numeric, ascending,
+    and unique within a key. ``block`` must never decrease along ``order``. A
+    ``max`` or ``last`` with no earlier row is NULL; a ``sum`` is 0.
+
+    With ``levels=1`` the block summary is scanned with one window per key,
+    which holds one row per block of that key (a key's time span divided by
+    the block width). A scan without keys has a single summary partition, so
+    it uses more levels: each level divides the rows per partition by 65536.
     """
     keys, order = list(keys), list(order)
     blk = f"_scan_blk{levels}"
@@ -92,7 +97,9 @@ def ordered_scan(
                            F.col(blk).alias(f"_key_{blk}"),
                            *[F.col(f"_bef_{name}") for name, _, _ in aggs])
 
-    cond = ([F.col(k).eqNullSafe(F.col(f"_key_{k}")) for k in keys]
+    # Plain equality on the same columns the local window is partitioned by,
+    # so the join can keep that partitioning instead of shuffling the rows.
+    cond = ([F.col(k) == F.col(f"_key_{k}") for k in keys]
             + [F.col(blk) == F.col(f"_key_{blk}")])
     out = d.join(before, cond, "inner")
     for name, kind, _ in aggs:
@@ -120,10 +127,11 @@ def prior_max(df: DataFrame, value: str, order: str = "seq", name: str = "prior_
 
     This is the high-water mark a streaming job has seen when a row arrives in
     ``order``; a row is late when it falls behind it. The scan is global but
-    blocked, so no task holds more than one block of rows.
+    blocked, so no task holds more than one block of rows; two summary levels
+    keep every partition under 65536 rows up to about 2.8e14 input rows.
     """
     return ordered_scan(df, [], [order], seq_block(order, shift),
-                        [(name, MAX, F.col(value))], inclusive=False, levels=3)
+                        [(name, MAX, F.col(value))], inclusive=False, levels=2)
 
 
 def previous_row(df: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column,

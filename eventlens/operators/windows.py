@@ -53,10 +53,12 @@ def sliding_counts(
     spans = (df.select(*keys, first.alias("_first"), last.alias("_last"))
              .where(F.col("_first") <= F.col("_last"))
              .groupBy(*keys, "_first", "_last").count())
-    points = (spans.select(*keys, F.col("_first").alias("_e"), F.col("count").alias("_d"))
-              .unionByName(spans.select(*keys, (F.col("_last") + 1).alias("_e"),
-                                        (-F.col("count")).alias("_d")))
-              .groupBy(*keys, "_e").agg(F.sum("_d").alias("_d")))
+    # Each span adds its count at its first end and removes it after its last.
+    change = F.explode(F.array(
+        F.struct(F.col("_first").alias("_e"), F.col("count").alias("_d")),
+        F.struct((F.col("_last") + 1).alias("_e"), (-F.col("count")).alias("_d"))))
+    points = (spans.select(*keys, change.alias("_c"))
+              .groupBy(*keys, F.col("_c._e").alias("_e")).agg(F.sum("_c._d").alias("_d")))
     w = Window.partitionBy(*keys).orderBy("_e")
     runs = points.select(
         *keys, "_e",

@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.functions.columns import floor_div, to_ts, utc_day
-from eventlens.operators.scan import LAST, SUM, ordered_scan, previous_row, time_block
+from eventlens.operators.scan import LAST, SUM, ordered_scan, time_block
+from eventlens.session import reuse
 from eventlens.sources.tables import distinct_rows, read_log
 
 TOLERANCE = 5
@@ -159,16 +160,20 @@ def reconcile_latest(pays: DataFrame, rcpts: DataFrame, tolerance: int = TOLERAN
     recs = (pays.select("tx_id", F.lit(0).alias("side"), "seq", "ts")
             .unionByName(rcpts.select("tx_id", F.lit(1).alias("side"), "seq", "ts")))
     order = ["ts", "side", "seq"]
-    prev = previous_row(recs, ["tx_id"], order, time_block("ts"), ["side", "seq", "ts"])
-    link = (F.col("prev_side").isNotNull() & (F.col("prev_side") != F.col("side"))
-            & (F.col("ts") - F.col("prev_ts") <= tolerance))
-    pos = prev.withColumn("_link", F.coalesce(link, F.lit(False)))
-    scanned = ordered_scan(pos, ["tx_id"], order, time_block("ts"),
-                           [("_pos", SUM, F.lit(1))], inclusive=True)
-    # Position of the latest chain start at or before each record.
-    starts = ordered_scan(scanned, ["tx_id"], order, time_block("ts"),
-                          [("_start_pos", LAST, F.when(~F.col("_link"), F.col("_pos")))],
-                          inclusive=True)
+    # First pass: the previous record and each record's position.
+    prev_rec = F.struct(F.col("side"), F.col("seq"), F.col("ts"))
+    first = ordered_scan(recs, ["tx_id"], order, time_block("ts"),
+                         [("_prev", LAST, prev_rec), ("_pos", SUM, F.lit(1))])
+    link = (F.col("_prev").isNotNull() & (F.col("_prev.side") != F.col("side"))
+            & (F.col("ts") - F.col("_prev.ts") <= tolerance))
+    linked = first.select("tx_id", "side", "seq", "ts", (F.col("_pos") + 1).alias("_pos"),
+                          F.col("_prev.side").alias("prev_side"),
+                          F.col("_prev.seq").alias("prev_seq"),
+                          F.coalesce(link, F.lit(False)).alias("_link"))
+    # Second pass: position of the latest chain start at or before each record.
+    starts = reuse(ordered_scan(linked, ["tx_id"], order, time_block("ts"),
+                                [("_start_pos", LAST, F.when(~F.col("_link"), F.col("_pos")))],
+                                inclusive=True))
     second = starts.where(F.col("_link") & (F.pmod(F.col("_pos") - F.col("_start_pos"), 2) == 1))
     matched = second.select(
         F.lit("matched").alias("status"), "tx_id",

@@ -1,5 +1,5 @@
 """Session helpers: a UTC session with adaptive execution, and the shared
-checkpoint folder used to cut lineage and to keep streaming state."""
+checkpoint folder used to cut lineage."""
 
 from __future__ import annotations
 
@@ -9,14 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "eventlens") -> SparkSession:
+                  app_name: str = "eventlens", checkpoint_dir: str | None = None) -> SparkSession:
     """A session configured the way every job here expects.
 
     On a cluster, pass the cluster's master and a shuffle partition count of a
     few times the total executor cores; adaptive execution then coalesces
-    small partitions and splits skewed ones at run time.
+    small partitions and splits skewed ones at run time. ``checkpoint_dir``
+    must be a folder every executor can reach (a shared file system).
     """
-    return (
+    builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
         .config("spark.ui.enabled", "false")
@@ -27,39 +28,34 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
-        .getOrCreate()
     )
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
+    return builder.getOrCreate()
 
 
-def checkpoint_root(spark: SparkSession, fallback: str | None = None) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
-
-    On a cluster this must be a shared file system visible to every executor.
-    ``fallback`` is used only when the session names none (tests); it is then
-    registered on the session so ``DataFrame.checkpoint`` uses it too.
-    """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        if fallback is None:
-            raise ValueError("spark.checkpoint.dir is not set and no fallback was given")
-        root = fallback
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+def checkpoint_root(spark: SparkSession) -> str | None:
+    """The session's checkpoint folder: ``spark.checkpoint.dir`` or the folder
+    already set on the Spark context; None when neither is set."""
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    root = sc.getConf().get("spark.checkpoint.dir", None)
+    if root:
+        sc.setCheckpointDir(root)
     return root
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the session's reliable checkpoint folder.
+def reuse(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` once when several branches of a plan read it.
 
-    Reliable checkpoints survive the loss of executors, unlike local ones.
+    Uses a reliable checkpoint in the session's checkpoint folder, which
+    survives the loss of executors. When the session names no such folder
+    the frame is returned unchanged and its branches are computed separately.
     """
-    spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-        if not root:
-            raise ValueError("set spark.checkpoint.dir to a shared folder first")
-        spark.sparkContext.setCheckpointDir(root)
+    if checkpoint_root(df.sparkSession) is None:
+        return df
     return df.checkpoint(eager=True)
 
 

@@ -8,6 +8,7 @@ keys).
 from __future__ import annotations
 
 import os
+import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
@@ -17,7 +18,9 @@ from eventlens.session import build_session
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    s = build_session("local[4]", shuffle_partitions=4, app_name="eventlens-tests")
+    # A fresh folder per run stands in for the cluster's shared checkpoint folder.
+    s = build_session("local[4]", shuffle_partitions=4, app_name="eventlens-tests",
+                      checkpoint_dir=tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     s.sparkContext.setLogLevel("ERROR")
     yield s
     s.stop()
@@ -26,11 +29,3 @@ def spark() -> SparkSession:
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     return os.environ["TEST_DATA_DIR"]
-
-
-@pytest.fixture(scope="session")
-def checkpoint_dir(spark, tmp_path_factory) -> str:
-    """A checkpoint folder for the test session, used only when the session
-    names none (on a cluster it is the shared ``spark.checkpoint.dir``)."""
-    from eventlens.session import checkpoint_root
-    return checkpoint_root(spark, str(tmp_path_factory.mktemp("checkpoints")))
