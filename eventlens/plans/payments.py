@@ -130,18 +130,27 @@ def payment_offset_distribution(spark: SparkSession, root: str) -> DataFrame:
 
 def reconcile_payments_any_time(spark: SparkSession, root: str) -> DataFrame:
     """Reconcile on ``tx_id`` alone: every payment/receipt pair of a
-    transaction, plus payments and receipts whose id the other side lacks."""
+    transaction, plus payments and receipts whose id the other side lacks.
+
+    Written as an inner join and two anti-joins rather than one full outer
+    join, so adaptive execution can split a transaction id holding a large
+    share of the rows (its skew handling covers inner and anti-joins).
+    """
     p = payments(spark, root).select("tx_id", F.col("seq").alias("pay_seq"),
                                      F.col("ts").alias("pay_ts"))
-    r = receipts(spark, root).select(F.col("tx_id").alias("_rtx"),
-                                     F.col("seq").alias("receipt_seq"),
+    r = receipts(spark, root).select("tx_id", F.col("seq").alias("receipt_seq"),
                                      F.col("ts").alias("receipt_ts"))
-    pairs = p.join(r, F.col("tx_id") == F.col("_rtx"), "full_outer")
-    status = (F.when(F.col("pay_seq").isNull(), "unmatched_receipt")
-              .when(F.col("receipt_seq").isNull(), "unmatched_pay").otherwise("matched"))
-    return pairs.select(status.alias("status"), F.coalesce("tx_id", "_rtx").alias("tx_id"),
-                        "pay_seq", "receipt_seq",
-                        (F.col("receipt_ts") - F.col("pay_ts")).alias("gap_s"))
+    null_l = F.lit(None).cast("long")
+    matched = p.join(r, "tx_id").select(
+        F.lit("matched").alias("status"), "tx_id", "pay_seq", "receipt_seq",
+        (F.col("receipt_ts") - F.col("pay_ts")).alias("gap_s"))
+    lone_pays = p.join(r.select("tx_id"), "tx_id", "left_anti").select(
+        F.lit("unmatched_pay").alias("status"), "tx_id", "pay_seq",
+        null_l.alias("receipt_seq"), null_l.alias("gap_s"))
+    lone_receipts = r.join(p.select("tx_id"), "tx_id", "left_anti").select(
+        F.lit("unmatched_receipt").alias("status"), "tx_id", null_l.alias("pay_seq"),
+        "receipt_seq", null_l.alias("gap_s"))
+    return matched.unionByName(lone_pays).unionByName(lone_receipts)
 
 
 def reconcile_latest(pays: DataFrame, rcpts: DataFrame, tolerance: int = TOLERANCE) -> DataFrame:

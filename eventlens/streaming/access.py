@@ -58,7 +58,7 @@ def start_hot_urls_job(spark: SparkSession, source: str, counts_out: str, rankin
         write_batch(updates, counts_out, batch_id)
         touched = updates.select("window_end_s").distinct()
         current = latest_versions(counts_out, spark, ["window_end_s", "url"]).join(
-            F.broadcast(touched), "window_end_s")
+            touched, "window_end_s")
         ranked = top_n(current, ["window_end_s"], [F.col("cnt").desc(), F.col("url").asc()], n)
         write_batch(ranked.select(F.timestamp_seconds("window_end_s").alias("window_end"),
                                   F.col("rank").cast("int"), "url", "cnt"), rankings_out, batch_id)
