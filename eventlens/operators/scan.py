@@ -64,7 +64,9 @@ def ordered_scan(
     """
     keys, order = list(keys), list(order)
     blk = f"_scan_blk{levels}"
-    d = df.withColumn(blk, block)
+    # A non-nullable block keeps the optimizer from adding a not-null filter
+    # to one branch only, so both branches share the same input shuffle.
+    d = df.withColumn(blk, F.coalesce(block.cast("long"), F.lit(0).cast("long")))
     end = Window.currentRow if inclusive else -1
     local_w = (Window.partitionBy(*keys, blk).orderBy(*order)
                .rowsBetween(Window.unboundedPreceding, end))

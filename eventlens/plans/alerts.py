@@ -30,10 +30,10 @@ def alert_feed(spark: SparkSession, root: str) -> DataFrame:
                 .select(F.lit("order_timeout").alias("label"),
                         F.col("order_id").cast("string").alias("ref"),
                         to_ts(F.col("c") + orders.WITHIN).alias("at")))
-    pays, rcpts = payments.payments(spark, root), payments.receipts(spark, root)
-    lonely, _ = payments.unmatched(pays, rcpts, payments.payment_receipt_pairs(pays, rcpts))
-    unpaid = lonely.select(F.lit("unmatched_pay").alias("label"), F.col("tx_id").alias("ref"),
-                           to_ts(F.col("ts") + TOLERANCE).alias("at"))
+    rec = payments.reconcile(payments.payments(spark, root), payments.receipts(spark, root))
+    unpaid = rec.where(F.col("status") == "unmatched_pay").select(
+        F.lit("unmatched_pay").alias("label"), F.col("tx_id").alias("ref"),
+        to_ts(F.col("pay_ts") + TOLERANCE).alias("at"))
     return reduce(DataFrame.unionByName, [black, fails, timeouts, unpaid])
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.columns import floor_div, to_ts
 from eventlens.operators.scan import LAST, ordered_scan, prior_max
-from eventlens.plans.payments import payment_receipt_pairs, payments, receipts
+from eventlens.plans.payments import payments, receipts, reconcile
 from eventlens.sources.tables import distinct_rows, read_log
 
 WITHIN = 900
@@ -151,12 +151,11 @@ def order_deadline_check(spark: SparkSession, root: str, within: int = WITHIN) -
 def order_settlement(spark: SparkSession, root: str) -> DataFrame:
     """Each order's status and whether a provider receipt confirmed its payment."""
     out = order_outcomes(order_events(spark, root))
-    pays = payments(spark, root)
-    pairs = payment_receipt_pairs(pays, receipts(spark, root))
-    receipted = pairs.select("order_id").distinct().withColumn("_r", F.lit(True))
-    has_pay = pays.select("order_id").distinct().withColumn("_p", F.lit(True))
-    joined = out.join(has_pay, "order_id", "left").join(receipted, "order_id", "left")
-    receipt_status = (F.when(F.col("_r"), "receipted").when(F.col("_p"), "no_receipt")
+    rec = reconcile(payments(spark, root), receipts(spark, root))
+    per_order = (rec.where(F.col("order_id").isNotNull()).groupBy("order_id")
+                 .agg(F.max((F.col("status") == "matched").cast("int")).alias("_r")))
+    joined = out.join(per_order, "order_id", "left")
+    receipt_status = (F.when(F.col("_r") == 1, "receipted").when(F.col("_r") == 0, "no_receipt")
                       .otherwise("no_payment"))
     return joined.select("order_id", "status", receipt_status.alias("receipt_status"))
 

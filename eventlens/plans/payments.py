@@ -12,7 +12,7 @@ share of the rows is still spread over tasks by time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.columns import floor_div, to_ts, utc_day
@@ -57,13 +57,6 @@ def payment_receipt_pairs(pays: DataFrame, rcpts: DataFrame, lower: int = -TOLER
                                            "receipt_seq", "receipt_ts", "pay_channel")
 
 
-def unmatched(pays: DataFrame, rcpts: DataFrame, pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Payments and receipts that appear in no pair."""
-    paid = pairs.select(F.col("pay_seq").alias("seq")).distinct()
-    got = pairs.select(F.col("receipt_seq").alias("seq")).distinct()
-    return pays.join(paid, "seq", "left_anti"), rcpts.join(got, "seq", "left_anti")
-
-
 def _times(df: DataFrame) -> DataFrame:
     return df.withColumn("pay_ts", to_ts("pay_ts")).withColumn("receipt_ts", to_ts("receipt_ts"))
 
@@ -75,34 +68,54 @@ def payment_receipt_join_job(spark: SparkSession, root: str) -> DataFrame:
 
 def unmatched_payments(spark: SparkSession, root: str) -> DataFrame:
     """Payments with no receipt of the transaction within 5 s."""
-    pays, rcpts = payments(spark, root), receipts(spark, root)
-    left, _ = unmatched(pays, rcpts, payment_receipt_pairs(pays, rcpts))
-    return left.select("seq", "order_id", "tx_id", to_ts("ts").alias("ts"))
+    rec = reconcile(payments(spark, root), receipts(spark, root))
+    return rec.where(F.col("status") == "unmatched_pay").select(
+        F.col("pay_seq").alias("seq"), "order_id", "tx_id", to_ts("pay_ts").alias("ts"))
 
 
 def unmatched_receipts(spark: SparkSession, root: str) -> DataFrame:
     """Receipts with no payment of the transaction within 5 s."""
-    pays, rcpts = payments(spark, root), receipts(spark, root)
-    _, right = unmatched(pays, rcpts, payment_receipt_pairs(pays, rcpts))
-    return right.select("seq", "tx_id", "pay_channel", to_ts("ts").alias("ts"))
+    rec = reconcile(payments(spark, root), receipts(spark, root))
+    return rec.where(F.col("status") == "unmatched_receipt").select(
+        F.col("receipt_seq").alias("seq"), "tx_id", "pay_channel",
+        to_ts("receipt_ts").alias("ts"))
 
 
 def reconcile(pays: DataFrame, rcpts: DataFrame, tolerance: int = TOLERANCE) -> DataFrame:
     """Matched pairs and the leftovers of both sides in one frame with a
-    ``status`` of ``matched``, ``unmatched_pay`` or ``unmatched_receipt``."""
-    pairs = payment_receipt_pairs(pays, rcpts, -tolerance, tolerance)
-    left, right = unmatched(pays, rcpts, pairs)
-    null_l, null_s = F.lit(None).cast("long"), F.lit(None).cast("string")
-    return (pairs.select(F.lit("matched").alias("status"), "tx_id", "order_id", "pay_seq", "pay_ts",
-                         "receipt_seq", "receipt_ts", "pay_channel")
-            .unionByName(left.select(F.lit("unmatched_pay").alias("status"), "tx_id", "order_id",
-                                     F.col("seq").alias("pay_seq"), F.col("ts").alias("pay_ts"),
-                                     null_l.alias("receipt_seq"), null_l.alias("receipt_ts"),
-                                     null_s.alias("pay_channel")))
-            .unionByName(right.select(F.lit("unmatched_receipt").alias("status"), "tx_id",
-                                      null_l.alias("order_id"), null_l.alias("pay_seq"),
-                                      null_l.alias("pay_ts"), F.col("seq").alias("receipt_seq"),
-                                      F.col("ts").alias("receipt_ts"), "pay_channel")))
+    ``status`` of ``matched``, ``unmatched_pay`` or ``unmatched_receipt``.
+
+    One full outer join on transaction id and time bucket reads each side
+    once. A receipt sits in a single bucket that every payment able to match
+    it probes, so a receipt row without a payment is unmatched. A payment
+    probes up to two buckets; a window per payment (its own rows only)
+    keeps one row of a payment that matched nothing.
+    """
+    lower, upper = -tolerance, tolerance
+    width = max(1, upper - lower)
+    p = pays.select("tx_id", "order_id", F.col("seq").alias("pay_seq"),
+                    F.col("ts").alias("pay_ts"),
+                    F.explode(F.sequence(floor_div(F.col("ts") + lower, width),
+                                         floor_div(F.col("ts") + upper, width))).alias("_b"))
+    r = rcpts.select(F.col("tx_id").alias("_rtx"), F.col("seq").alias("receipt_seq"),
+                     F.col("ts").alias("receipt_ts"), "pay_channel",
+                     floor_div("ts", width).alias("_rb"))
+    cond = ((F.col("tx_id") == F.col("_rtx")) & (F.col("_b") == F.col("_rb"))
+            & (F.col("receipt_ts") - F.col("pay_ts")).between(lower, upper))
+    joined = p.join(r, cond, "full_outer")
+    # One partition per payment; receipt-only rows each get their own.
+    owner = F.struct(F.col("pay_seq"), F.when(F.col("pay_seq").isNull(), F.col("receipt_seq")))
+    w = Window.partitionBy(owner)
+    hits = F.sum(F.col("receipt_seq").isNotNull().cast("int")).over(w)
+    first_row = F.row_number().over(w.orderBy(F.col("_b").asc_nulls_last()))
+    status = (F.when(F.col("pay_seq").isNull(), "unmatched_receipt")
+              .when(F.col("receipt_seq").isNotNull(), "matched").otherwise("unmatched_pay"))
+    rows = joined.select(status.alias("status"), F.coalesce("tx_id", "_rtx").alias("tx_id"),
+                         "order_id", "pay_seq", "pay_ts", "receipt_seq", "receipt_ts",
+                         "pay_channel", hits.alias("_hits"), first_row.alias("_first"))
+    keep = ((F.col("status") != "unmatched_pay")
+            | ((F.col("_hits") == 0) & (F.col("_first") == 1)))
+    return rows.where(keep).drop("_hits", "_first")
 
 
 def payment_reconcile_job(spark: SparkSession, root: str) -> DataFrame:

@@ -58,16 +58,19 @@ def read_log(spark: SparkSession, root: str, name: str) -> DataFrame:
 def distinct_rows(df: DataFrame, name: str, *columns: str) -> DataFrame:
     """Keep one row per logical row of log ``name``.
 
-    Redelivered copies are identical in every column, so projecting and
-    filtering before this step is safe and keeps the shuffle narrow. The
-    de-duplication is an aggregate with map-side partial aggregation, so a
-    row delivered a huge number of times collapses before the shuffle.
+    A redelivered row repeats every column, identity included, so the
+    distinct rows over the kept columns are exactly the logical rows; the
+    identity columns are always kept. Projecting and filtering before this
+    step is safe and keeps the shuffle narrow. ``distinct`` is a hash
+    aggregate on all kept columns with map-side partial aggregation, so a row
+    delivered a huge number of times collapses before the shuffle (keeping
+    the first value of other columns instead would need a sort-based
+    aggregate over strings).
     """
     keys = IDENTITY[name]
     if columns:
-        wanted = list(dict.fromkeys([*keys, *columns]))
-        df = df.select(*wanted)
-    return df.dropDuplicates(keys)
+        df = df.select(*dict.fromkeys([*keys, *columns]))
+    return df.distinct()
 
 
 def load(spark: SparkSession, root: str, name: str, *columns: str) -> DataFrame:
