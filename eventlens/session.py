@@ -9,13 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "eventlens", checkpoint_dir: str | None = None) -> SparkSession:
+                  app_name: str = "eventlens", checkpoint_dir: str | None = None,
+                  driver_memory: str | None = None) -> SparkSession:
     """A session configured the way every job here expects.
 
     On a cluster, pass the cluster's master and a shuffle partition count of a
     few times the total executor cores; adaptive execution then coalesces
     small partitions and splits skewed ones at run time. ``checkpoint_dir``
     must be a folder every executor can reach (a shared file system).
+    ``driver_memory`` matters in local mode, where the driver's heap is all
+    the executor memory there is.
     """
     builder = (
         SparkSession.builder.master(master)
@@ -31,6 +34,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     )
     if checkpoint_dir:
         builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     return builder.getOrCreate()
 
 

@@ -62,3 +62,23 @@ def test_access_log_layout_and_rejections(spark, root):
     bad = rows(access.access_log_quarantine(spark, root).select("line_id", "reason"))
     assert bad == [(1, "bad_time"), (2, "bad_time"), (3, "too_few_tokens"),
                    (4, "too_few_tokens"), (5, "bad_time")]
+
+
+def test_text_files_feed_the_same_parsers(spark, tmp_path):
+    from eventlens.sources import feed as feed_parser
+    from eventlens.sources.sinks import write_labelled
+    from eventlens.sources.text import as_messages, read_log_files
+
+    folder = tmp_path / "orders"
+    folder.mkdir()
+    (folder / "a.csv").write_text(f"5,create,,{T0}\n6,pay,tx6,{T0 + 9}\nbroken\n")
+    lines = read_log_files(spark, str(folder))
+    assert lines.count() == 3 and lines.first().file_name.endswith("a.csv")
+    msgs = as_messages(lines, "orders")
+    assert rows(feed_parser.accepted(msgs, "orders").select("order_id", "tx_id")) == \
+        [(5, ""), (6, "tx6")]
+    assert rows(feed_parser.rejected(msgs).select("value", "reason")) == \
+        [("broken", "too_few_fields")]
+    out = str(tmp_path / "labelled")
+    write_labelled(feed_parser.rejected(msgs), "orders_quarantine", out)
+    assert rows(spark.read.parquet(out).select("label", "value")) == [("orders_quarantine", "broken")]

@@ -250,3 +250,28 @@ def test_bus_record_shapes(spark):
     assert rows(feed.feed_parser.accepted(msgs, "orders").select("order_id", "tx_id")) == [(5, "")]
     out = as_messages(spark.createDataFrame([("a,b",)], "value string"))
     assert [tuple(r) for r in out.collect()] == [(None, "a,b")]
+
+
+def test_late_lines_revise_within_lateness_and_are_dropped_after(spark, work):
+    # Made-up access-log lines for the test.
+    def line(i, t, url):
+        stamp = {0: "01/03/2026:00:10:00", 1: "01/03/2026:00:20:00", 41: "01/03/2026:00:19:19",
+                 80: "01/03/2026:00:18:40"}[t]
+        return (i, "web-00/a.log", f"10.0.0.1 - - {stamp} +0000 GET {url}")
+    src = os.path.join(work, "src")
+    batches = [[line(1, 0, "/a")], [line(2, 1, "/b")], [line(3, 41, "/a")], [line(4, 80, "/a")]]
+    for n, batch in enumerate(batches):
+        pdf = spark.createDataFrame(batch, SCHEMAS["access_log_lines"]).toPandas()
+        write_files(spark, src, "access_log_lines", pdf, n, work)
+    run(s_access.start_hot_urls_job(spark, src, work + "/counts", work + "/ranks", work + "/ck",
+                                    max_files=1, trigger=ONCE))
+    counts = spark.read.parquet(work + "/counts").where(F.col("url") == "/a")
+    base = 1772323200  # 2026-03-01 00:00:00 UTC
+    ends = {b: {r.window_end_s - base for r in counts.where(F.col("batch") == b).collect()}
+            for b in (2, 3)}
+    # Newest time 00:20:00, so the watermark is 00:18:50 (10 s delay plus 60 s
+    # lateness). The line 41 s behind revises a window already emitted
+    # (ending 00:19:20, before 00:19:50). The line 80 s behind is older than
+    # the watermark, and the stream drops such a row before the aggregate.
+    assert 1160 in ends[2]
+    assert ends[3] == set()
