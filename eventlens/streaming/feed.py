@@ -34,8 +34,16 @@ def feed_stream(spark: SparkSession, source: str, redelivery_window: str = "1 ho
 def start_feed_ingest_job(spark: SparkSession, source: str, out: str, checkpoint: str,
                           max_files: int | None = None,
                           trigger: dict | None = None) -> StreamingQuery:
-    """Write ``out/<topic>`` typed tables and ``out/quarantine``."""
-    msgs = feed_stream(spark, source, max_files=max_files)
+    """Write ``out/<topic>`` typed tables and ``out/quarantine`` from feed
+    files landing in ``source``."""
+    return ingest_feed_stream(feed_stream(spark, source, max_files=max_files), out, checkpoint,
+                              trigger)
+
+
+def ingest_feed_stream(msgs: DataFrame, out: str, checkpoint: str,
+                       trigger: dict | None = None) -> StreamingQuery:
+    """Split a stream of feed messages (from files, or from the bus through
+    ``sources.bus.read_feed``) into typed topic tables and the quarantine."""
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -50,11 +58,19 @@ def start_feed_ingest_job(spark: SparkSession, source: str, out: str, checkpoint
 def start_hot_items_from_feed_job(spark: SparkSession, source: str, out: str, checkpoint: str,
                                   n: int = 3, delay: str = "1 hour", max_files: int | None = None,
                                   trigger: dict | None = None) -> StreamingQuery:
-    """Rank the top ``n`` items of each closed sliding hour from the feed;
-    ``delay`` bounds how late a message's event time may be."""
-    msgs = read_log_stream(spark, source, "feed_messages", max_files).where(
-        F.col("topic") == "user_behavior")
-    parsed = feed_parser.parse_topic(msgs, "user_behavior").where(F.col("reason").isNull())
+    """Rank the top ``n`` items of each closed sliding hour from feed files."""
+    msgs = read_log_stream(spark, source, "feed_messages", max_files)
+    return hot_items_from_feed_stream(msgs, out, checkpoint, n, delay, trigger)
+
+
+def hot_items_from_feed_stream(msgs: DataFrame, out: str, checkpoint: str, n: int = 3,
+                               delay: str = "1 hour",
+                               trigger: dict | None = None) -> StreamingQuery:
+    """Rank the top ``n`` items per sliding hour from a stream of feed
+    messages; ``delay`` bounds how late a message's event time may be.
+    Offsets (of files or of the bus) are committed in the checkpoint."""
+    views_topic = msgs.where(F.col("topic") == "user_behavior")
+    parsed = feed_parser.parse_topic(views_topic, "user_behavior").where(F.col("reason").isNull())
     views = (parsed.withColumn("event_time", F.timestamp_seconds("ts"))
              .withWatermark("event_time", delay)
              .dropDuplicates(["kafka_partition", "kafka_offset", "event_time"]))

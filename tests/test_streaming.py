@@ -275,3 +275,19 @@ def test_late_lines_revise_within_lateness_and_are_dropped_after(spark, work):
     # the watermark, and the stream drops such a row before the aggregate.
     assert 1160 in ends[2]
     assert ends[3] == set()
+
+
+def test_hot_items_from_feed_stream(spark, data_dir, work):
+    root = os.path.join(data_dir, "sf0.001")
+    fsrc = os.path.join(work, "feed")
+    os.makedirs(fsrc)
+    shutil.copy(table_path(root, "feed_messages"), os.path.join(fsrc, "part-0.parquet"))
+    # One made-up message far in the future closes every real window.
+    end = spark.createDataFrame([("user_behavior", 99, 0, None, f"0,0,0,end,{FAR}")],
+                                SCHEMAS["feed_messages"]).toPandas()
+    write_files(spark, fsrc, "feed_messages", end, 1, work)
+    run(s_feed.start_hot_items_from_feed_job(spark, fsrc, work + "/hot", work + "/ck",
+                                             max_files=1, trigger=ONCE))
+    exp = feed.hot_items_from_feed(spark, root)
+    got = spark.read.parquet(work + "/hot").select(*exp.columns)
+    assert rows(got) == rows(exp)
