@@ -9,6 +9,8 @@ last. A running sum over those change points, per key and in end order, gives
 the count of every window, and each stretch of equal counts is expanded into
 its window rows. Work is proportional to the output, whatever the
 size-to-slide ratio (720 windows per event for one hour sliding by 5 s).
+The running sums are taken per key and per bucket of window ends, so a key
+with a long history, or a count without keys, is still split over tasks.
 """
 
 from __future__ import annotations
@@ -29,6 +31,7 @@ def sliding_counts(
     slide: int,
     counted_after: Column | None = None,
     count_col: str = "cnt",
+    ends_per_bucket: int | None = None,
 ) -> DataFrame:
     """Count rows per key and window ``[end - size, end)``, ``end`` a multiple
     of ``slide``, on the integer event time ``time_col`` (any unit; ``size``
@@ -39,12 +42,17 @@ def sliding_counts(
     already passed when the row arrived). NULL means no bound.
 
     Returns ``keys``, ``end_idx`` (window end divided by ``slide``) and the
-    count; windows with no counted row give no row.
+    count; windows with no counted row give no row. ``ends_per_bucket``
+    (at least twice ``size / slide``; default 4096 or that) bounds how many
+    window ends one scan partition covers.
     """
     if size <= 0 or slide <= 0 or size % slide:
         raise ValueError("size must be a positive multiple of slide")
     keys = list(keys)
     k = size // slide
+    # Window ends are cut into buckets of ``bucket`` slides; every scan below
+    # runs per key and bucket, so no partition grows with the time span.
+    bucket = max(2 * k, ends_per_bucket or 4096)
     pane = floor_div(time_col, slide)
     first = pane + F.lit(1)
     if counted_after is not None:
@@ -53,13 +61,22 @@ def sliding_counts(
     spans = (df.select(*keys, first.alias("_first"), last.alias("_last"))
              .where(F.col("_first") <= F.col("_last"))
              .groupBy(*keys, "_first", "_last").count())
-    # Each span adds its count at its first end and removes it after its last.
+    # A span covers fewer than ``bucket`` ends, so it touches one or two buckets.
+    pieces = (spans.select(*keys, "_first", "_last", "count",
+                           F.explode(F.sequence(floor_div("_first", bucket),
+                                                floor_div("_last", bucket))).alias("_bucket"))
+              .select(*keys, "_bucket", "count",
+                      F.greatest(F.col("_first"), F.col("_bucket") * bucket).alias("_first"),
+                      F.least(F.col("_last"), F.col("_bucket") * bucket + (bucket - 1))
+                      .alias("_last")))
+    # Each piece adds its count at its first end and removes it after its last.
     change = F.explode(F.array(
         F.struct(F.col("_first").alias("_e"), F.col("count").alias("_d")),
         F.struct((F.col("_last") + 1).alias("_e"), (-F.col("count")).alias("_d"))))
-    points = (spans.select(*keys, change.alias("_c"))
-              .groupBy(*keys, F.col("_c._e").alias("_e")).agg(F.sum("_c._d").alias("_d")))
-    w = Window.partitionBy(*keys).orderBy("_e")
+    points = (pieces.select(*keys, "_bucket", change.alias("_c"))
+              .groupBy(*keys, "_bucket", F.col("_c._e").alias("_e"))
+              .agg(F.sum("_c._d").alias("_d")))
+    w = Window.partitionBy(*keys, "_bucket").orderBy("_e")
     runs = points.select(
         *keys, "_e",
         F.sum("_d").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_n"),

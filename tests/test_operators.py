@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 from collections import defaultdict
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from eventlens.functions.columns import utc_text, visitor_slot
@@ -13,7 +15,8 @@ from eventlens.operators.scan import LAST, MAX, SUM, ordered_scan, prior_max
 from eventlens.operators.windows import sliding_counts
 
 
-def test_sliding_counts_equal_naive_windows(spark):
+@pytest.mark.parametrize("ends_per_bucket", [None, 12])
+def test_sliding_counts_equal_naive_windows(spark, ends_per_bucket):
     rnd = random.Random(7)
     size, slide = 60, 10
     data = []
@@ -22,7 +25,8 @@ def test_sliding_counts_equal_naive_windows(spark):
         bound = rnd.choice([None, t + rnd.randrange(-80, 80)])
         data.append((rnd.choice(["a", "b", None]), t, bound))
     df = spark.createDataFrame(data, "k string, t long, bound long")
-    got = sliding_counts(df, ["k"], "t", size, slide, counted_after=F.col("bound"))
+    got = sliding_counts(df, ["k"], "t", size, slide, counted_after=F.col("bound"),
+                         ends_per_bucket=ends_per_bucket)
     expected = defaultdict(int)
     for k, t, bound in data:
         for e in range((t // slide + 1) * slide, t + size + 1, slide):
