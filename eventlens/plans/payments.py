@@ -141,18 +141,17 @@ def payment_offset_distribution(spark: SparkSession, root: str) -> DataFrame:
             .agg(F.count("*").alias("pairs")))
 
 
-def reconcile_payments_any_time(spark: SparkSession, root: str) -> DataFrame:
+def reconcile_on_id(pays: DataFrame, rcpts: DataFrame) -> DataFrame:
     """Reconcile on ``tx_id`` alone: every payment/receipt pair of a
-    transaction, plus payments and receipts whose id the other side lacks.
+    transaction (``gap_s`` = receipt minus payment time), plus payments and
+    receipts whose id the other side lacks.
 
     Written as an inner join and two anti-joins rather than one full outer
     join, so adaptive execution can split a transaction id holding a large
     share of the rows (its skew handling covers inner and anti-joins).
     """
-    p = payments(spark, root).select("tx_id", F.col("seq").alias("pay_seq"),
-                                     F.col("ts").alias("pay_ts"))
-    r = receipts(spark, root).select("tx_id", F.col("seq").alias("receipt_seq"),
-                                     F.col("ts").alias("receipt_ts"))
+    p = pays.select("tx_id", F.col("seq").alias("pay_seq"), F.col("ts").alias("pay_ts"))
+    r = rcpts.select("tx_id", F.col("seq").alias("receipt_seq"), F.col("ts").alias("receipt_ts"))
     null_l = F.lit(None).cast("long")
     matched = p.join(r, "tx_id").select(
         F.lit("matched").alias("status"), "tx_id", "pay_seq", "receipt_seq",
@@ -166,6 +165,11 @@ def reconcile_payments_any_time(spark: SparkSession, root: str) -> DataFrame:
     return matched.unionByName(lone_pays).unionByName(lone_receipts)
 
 
+def reconcile_payments_any_time(spark: SparkSession, root: str) -> DataFrame:
+    """Reconcile payments and receipts on the transaction id, whatever their times."""
+    return reconcile_on_id(payments(spark, root), receipts(spark, root))
+
+
 def reconcile_latest(pays: DataFrame, rcpts: DataFrame, tolerance: int = TOLERANCE) -> DataFrame:
     """Reconcile holding at most one waiting record per side and transaction.
 
