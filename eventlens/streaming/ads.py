@@ -65,7 +65,12 @@ def _cap_handler(max_clicks: int, reset: str):
 def start_ad_cap_job(spark: SparkSession, source: str, passed_out: str, blacklist_out: str,
                      checkpoint: str, max_clicks: int = MAX_CLICKS, reset: str = "event",
                      max_files: int | None = None, trigger: dict | None = None) -> StreamingQuery:
-    """Cap clicks per user, ad and day; write passed clicks and warnings."""
+    """Cap clicks per user, ad and day; write passed clicks and warnings.
+
+    With ``reset="processing"`` counters wait for the next real midnight, so
+    run the query continuously (a processing-time trigger); an
+    ``availableNow`` run would keep checking those deadlines and not end.
+    """
     rows = event_time(read_log_stream(spark, source, "ad_click_log", max_files))
     rows = rows.withWatermark("event_time", "1 millisecond").dropDuplicates(["seq", "event_time"])
     if reset == "processing":

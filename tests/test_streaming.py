@@ -291,3 +291,22 @@ def test_hot_items_from_feed_stream(spark, data_dir, work):
     exp = feed.hot_items_from_feed(spark, root)
     got = spark.read.parquet(work + "/hot").select(*exp.columns)
     assert rows(got) == rows(exp)
+
+
+def test_ad_cap_with_wall_clock_reset_ignores_event_days(spark, work):
+    day = 1772323200
+    # 102 clicks of one user on one ad, half of them stamped on the next day.
+    clicks = [(i, 5, 9, "north", None, day + 86400 - 51 + i) for i in range(1, 103)]
+    pdf = spark.createDataFrame(clicks, SCHEMAS["ad_click_log"]).toPandas()
+    src = os.path.join(work, "src")
+    write_files(spark, src, "ad_click_log", pdf, 0, work)
+    # Counters waiting for a real midnight keep a live query busy, so this
+    # form runs on a processing-time trigger until the input is consumed.
+    query = s_ads.start_ad_cap_job(spark, src, work + "/passed", work + "/black", work + "/ck",
+                                   reset="processing", trigger={"processingTime": "1 second"})
+    try:
+        query.awaitTermination(20)
+    finally:
+        query.stop()
+    assert spark.read.parquet(work + "/passed").count() == 100
+    assert rows(spark.read.parquet(work + "/black").select("seq")) == [(101,)]
