@@ -53,3 +53,16 @@ def test_parameters_change_results(spark, root):
     assert joined.where(F.col("uv") < F.col("exact")).count() > 0
     clicks = load(spark, root, "ad_click_log")
     assert api.cap_ad_clicks(clicks, max_clicks=1).count() < api.cap_ad_clicks(clicks).count()
+
+
+def test_command_line_lists_and_runs_reports(spark, root, tmp_path, capsys):
+    from eventlens.__main__ import main, reports
+
+    names = reports()
+    assert {"hot_items", "order_status_job", "reconcile_payments_latest"} <= set(names)
+    assert not any(n.startswith("write_") for n in names)
+    main(["--list"])
+    assert "hot_items" in capsys.readouterr().out
+    out = str(tmp_path / "daily")
+    main(["daily_unique_visitors", root, out, "--master", "local[2]", "--partitions", "4"])
+    assert spark.read.parquet(out).count() == traffic.daily_unique_visitors(spark, root).count()
