@@ -69,6 +69,9 @@ def sliding_counts(
                       F.greatest(F.col("_first"), F.col("_bucket") * bucket).alias("_first"),
                       F.least(F.col("_last"), F.col("_bucket") * bucket + (bucket - 1))
                       .alias("_last")))
+    # One shuffle of the (already aggregated) pieces by key and bucket serves
+    # both the change-point aggregate and the running sum below.
+    pieces = pieces.repartition(*keys, "_bucket")
     # Each piece adds its count at its first end and removes it after its last.
     change = F.explode(F.array(
         F.struct(F.col("_first").alias("_e"), F.col("count").alias("_d")),
