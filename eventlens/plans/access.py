@@ -128,7 +128,7 @@ _VALID = f"""(SELECT line_id, {_tok(0)} AS ip, {_tok(1)} AS user_id, {_TIME} AS
    {_tok(5)} AS method, {_tok(6)} AS url FROM {_REQ} WHERE len(tok) >= 7 AND {_TIME} IS NOT NULL)"""
 
 INGEST_ACCESS_LOG_SQL = f"""
-SELECT line_id, ip, user_id, to_timestamp(t) AS ts, method, url FROM {_VALID}
+SELECT line_id, ip, user_id, make_timestamp((t) * 1000000) AS ts, method, url FROM {_VALID}
 """
 
 ACCESS_LOG_QUARANTINE_SQL = f"""

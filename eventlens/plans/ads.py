@@ -128,8 +128,8 @@ def ad_cap_wall_clock_reset(spark: SparkSession, root: str) -> DataFrame:
                                      "counter_day")
 
 
-_CLICKS = ("(SELECT *, CAST(to_timestamp(ts) AS DATE) AS day, row_number() OVER "
-           "(PARTITION BY user_id, ad_id, CAST(to_timestamp(ts) AS DATE) ORDER BY seq) AS n "
+_CLICKS = ("(SELECT *, CAST(make_timestamp((ts) * 1000000) AS DATE) AS day, row_number() OVER "
+           "(PARTITION BY user_id, ad_id, CAST(make_timestamp((ts) * 1000000) AS DATE) ORDER BY seq) AS n "
            "FROM (SELECT DISTINCT * FROM ad_click_log))")
 
 CAPPED_AD_CLICKS_SQL = f"""
@@ -137,7 +137,7 @@ SELECT seq, user_id, ad_id, province, city, ts FROM {_CLICKS} WHERE n <= 100
 """
 
 CLICK_BLACKLIST_SQL = f"""
-SELECT user_id, ad_id, day, seq, to_timestamp(ts) AS ts, 'Click over100time today ' AS message
+SELECT user_id, ad_id, day, seq, make_timestamp((ts) * 1000000) AS ts, 'Click over100time today ' AS message
 FROM {_CLICKS} WHERE n = 101
 """
 

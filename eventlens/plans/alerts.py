@@ -43,7 +43,7 @@ def write_alert_feed(spark: SparkSession, root: str, out: str) -> None:
 
 
 ALERT_FEED_SQL = """
-WITH c AS (SELECT *, row_number() OVER (PARTITION BY user_id, ad_id, CAST(to_timestamp(ts) AS DATE)
+WITH c AS (SELECT *, row_number() OVER (PARTITION BY user_id, ad_id, CAST(make_timestamp((ts) * 1000000) AS DATE)
            ORDER BY seq) AS n FROM (SELECT DISTINCT * FROM ad_click_log)),
 l AS (SELECT * FROM (SELECT *, lag(event_type) OVER w AS pe, lag(ts) OVER w AS pt
       FROM (SELECT DISTINCT * FROM login_log) WINDOW w AS (PARTITION BY user_id ORDER BY seq))
@@ -53,10 +53,10 @@ o AS (SELECT order_id, min(ts) FILTER (WHERE event_type = 'create') AS c,
       FROM (SELECT DISTINCT * FROM order_log) GROUP BY order_id),
 pay AS (SELECT DISTINCT * FROM order_log WHERE tx_id <> ''),
 r AS (SELECT DISTINCT * FROM receipt_log)
-SELECT 'blacklist' AS label, user_id || '-' || ad_id AS ref, to_timestamp(ts) AS at FROM c WHERE n = 101
-UNION ALL SELECT 'login_fail', CAST(user_id AS VARCHAR), to_timestamp(ts) FROM l
-UNION ALL SELECT 'order_timeout', CAST(order_id AS VARCHAR), to_timestamp(c + 900) FROM o
+SELECT 'blacklist' AS label, user_id || '-' || ad_id AS ref, make_timestamp((ts) * 1000000) AS at FROM c WHERE n = 101
+UNION ALL SELECT 'login_fail', CAST(user_id AS VARCHAR), make_timestamp((ts) * 1000000) FROM l
+UNION ALL SELECT 'order_timeout', CAST(order_id AS VARCHAR), make_timestamp((c + 900) * 1000000) FROM o
   WHERE c IS NOT NULL AND p IS NULL
-UNION ALL SELECT 'unmatched_pay', tx_id, to_timestamp(ts + 5) FROM pay
+UNION ALL SELECT 'unmatched_pay', tx_id, make_timestamp((ts + 5) * 1000000) FROM pay
   WHERE NOT EXISTS (SELECT 1 FROM r WHERE r.tx_id = pay.tx_id AND abs(r.ts - pay.ts) <= 5)
 """

@@ -51,7 +51,7 @@ def item_conversion_daily(spark: SparkSession, root: str) -> DataFrame:
 
 
 BEHAVIOR_FUNNEL_DAILY_SQL = """
-WITH s AS (SELECT DISTINCT CAST(to_timestamp(ts) AS DATE) AS day, trim(behavior) AS step, user_id
+WITH s AS (SELECT DISTINCT CAST(make_timestamp((ts) * 1000000) AS DATE) AS day, trim(behavior) AS step, user_id
            FROM (SELECT DISTINCT * FROM behavior_log)
            WHERE trim(behavior) IN ('pv', 'cart', 'fav', 'buy'))
 SELECT day, count(*) FILTER (WHERE step = 'pv') AS viewers,
@@ -65,7 +65,7 @@ FROM s GROUP BY day
 """
 
 ITEM_CONVERSION_DAILY_SQL = """
-WITH c AS (SELECT CAST(to_timestamp(ts) AS DATE) AS day, item_id,
+WITH c AS (SELECT CAST(make_timestamp((ts) * 1000000) AS DATE) AS day, item_id,
                   count(*) FILTER (WHERE trim(behavior) = 'pv') AS views,
                   count(*) FILTER (WHERE trim(behavior) = 'buy') AS buys
            FROM (SELECT DISTINCT * FROM behavior_log) GROUP BY ALL)

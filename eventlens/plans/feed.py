@@ -128,18 +128,18 @@ def _ingest_sql(topic: str, cols: str) -> str:
 
 INGEST_USER_BEHAVIOR_SQL = _ingest_sql(
     "user_behavior", f"{_num(0)} AS user_id, {_num(1)} AS item_id, "
-    f"{_num(2, 'INTEGER')} AS category_id, {_strip(3)} AS behavior, to_timestamp({_ts(4)}) AS ts")
+    f"{_num(2, 'INTEGER')} AS category_id, {_strip(3)} AS behavior, make_timestamp(({_ts(4)}) * 1000000) AS ts")
 INGEST_AD_CLICKS_SQL = _ingest_sql(
     "ad_clicks", f"{_num(0)} AS user_id, {_num(1)} AS ad_id, {_strip(2)} AS province, "
-    f"{_strip(3)} AS city, to_timestamp({_ts(4)}) AS ts")
+    f"{_strip(3)} AS city, make_timestamp(({_ts(4)}) * 1000000) AS ts")
 INGEST_LOGINS_SQL = _ingest_sql(
     "logins", f"{_num(0)} AS user_id, {_strip(1)} AS ip, {_strip(2)} AS event_type, "
-    f"to_timestamp({_ts(3)}) AS ts")
+    f"make_timestamp(({_ts(3)}) * 1000000) AS ts")
 INGEST_ORDERS_SQL = _ingest_sql(
     "orders", f"{_num(0)} AS order_id, {_strip(1)} AS event_type, {_strip(2)} AS tx_id, "
-    f"to_timestamp({_ts(3)}) AS ts")
+    f"make_timestamp(({_ts(3)}) * 1000000) AS ts")
 INGEST_RECEIPTS_SQL = _ingest_sql(
-    "receipts", f"{_strip(0)} AS tx_id, {_strip(1)} AS pay_channel, to_timestamp({_ts(2)}) AS ts")
+    "receipts", f"{_strip(0)} AS tx_id, {_strip(1)} AS pay_channel, make_timestamp(({_ts(2)}) * 1000000) AS ts")
 
 FEED_QUARANTINE_SQL = " UNION ALL ".join(
     f"SELECT * FROM (SELECT topic, kafka_partition, kafka_offset, value, {_reason(t)} AS reason "

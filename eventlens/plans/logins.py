@@ -133,18 +133,18 @@ _PAIRS_OF = """(SELECT * FROM (SELECT *, lag(event_type) OVER w AS pe, lag(ts) O
    WHERE event_type = 'fail' AND pe = 'fail' AND ts - pt < 3)"""
 
 LOGIN_FAIL_JOB_SQL = f"""
-SELECT user_id, to_timestamp(pt) AS first_fail_ts, to_timestamp(ts) AS last_fail_ts,
+SELECT user_id, make_timestamp((pt) * 1000000) AS first_fail_ts, make_timestamp((ts) * 1000000) AS last_fail_ts,
        'login fail in 2 seconds ' AS message FROM {_ARRIVAL}
 """
 
 LOGIN_FAILURE_PATTERN_SQL = f"""
-SELECT user_id, ps AS first_seq, seq AS last_seq, to_timestamp(pt) AS first_fail_ts,
-       to_timestamp(ts) AS last_fail_ts, 'login fail !' AS message
+SELECT user_id, ps AS first_seq, seq AS last_seq, make_timestamp((pt) * 1000000) AS first_fail_ts,
+       make_timestamp((ts) * 1000000) AS last_fail_ts, 'login fail !' AS message
 FROM {_PAIRS_OF.format(src=_LOGINS)}
 """
 
 LOGIN_FAIL_PATTERN_JOB_SQL = f"""
-SELECT user_id, to_timestamp(pt) AS first_fail_ts, to_timestamp(ts) AS last_fail_ts,
+SELECT user_id, make_timestamp((pt) * 1000000) AS first_fail_ts, make_timestamp((ts) * 1000000) AS last_fail_ts,
        'login fail !' AS message
 FROM {_PAIRS_OF.format(src='''(SELECT * FROM (SELECT *, max(ts) OVER (ORDER BY seq
       ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS m FROM ''' + _LOGINS + ''')
@@ -152,7 +152,7 @@ FROM {_PAIRS_OF.format(src='''(SELECT * FROM (SELECT *, max(ts) OVER (ORDER BY s
 """
 
 LOGIN_FAILURE_BURST_SQL = f"""
-SELECT user_id, to_timestamp(pt) AS first_fail_ts, to_timestamp(ts) AS last_fail_ts,
+SELECT user_id, make_timestamp((pt) * 1000000) AS first_fail_ts, make_timestamp((ts) * 1000000) AS last_fail_ts,
        2 AS fail_count, 'login fail in 2 seconds for 2times' AS message
 FROM (SELECT * FROM (SELECT *, lag(event_type) OVER w AS pe, lag(ts) OVER w AS pt
       FROM {_LOGINS} WINDOW w AS (PARTITION BY user_id ORDER BY ts, seq))

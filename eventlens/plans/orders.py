@@ -181,12 +181,12 @@ _MATCH = f"""(SELECT c.order_id, c.seq AS create_seq, c.ts AS cts,
   FROM {_ORDERS} c WHERE c.event_type = 'create')"""
 
 ORDERS_PAID_IN_TIME_SQL = f"""
-SELECT order_id, create_seq, to_timestamp(cts) AS create_ts, np[2] AS pay_seq,
-       to_timestamp(np[1]) AS pay_ts FROM {_MATCH} WHERE np[1] - cts < 900
+SELECT order_id, create_seq, make_timestamp((cts) * 1000000) AS create_ts, np[2] AS pay_seq,
+       make_timestamp((np[1]) * 1000000) AS pay_ts FROM {_MATCH} WHERE np[1] - cts < 900
 """
 
 ORDERS_TIMED_OUT_SQL = f"""
-SELECT order_id, create_seq, to_timestamp(cts) AS create_ts, to_timestamp(cts + 900) AS deadline
+SELECT order_id, create_seq, make_timestamp((cts) * 1000000) AS create_ts, make_timestamp((cts + 900) * 1000000) AS deadline
 FROM {_MATCH} WHERE np IS NULL OR np[1] - cts >= 900
 """
 
@@ -219,7 +219,7 @@ SELECT order_id, CASE WHEN p IS NOT NULL AND p[1] - c[1] <= 900 THEN 'paid' ELSE
          AS status,
        CASE WHEN p IS NOT NULL AND p[1] - c[1] <= 900 THEN 'order payed sucessfully'
             ELSE 'order timeout' END AS message,
-       to_timestamp(c[1] + 900) AS deadline
+       make_timestamp((c[1] + 900) * 1000000) AS deadline
 FROM f WHERE c IS NOT NULL AND (p IS NULL OR c < p)
 """
 
@@ -230,7 +230,7 @@ mt AS (SELECT c.order_id, c.seq AS create_seq, c.ts AS cts,
          (SELECT min((p.ts, p.seq)) FROM e p WHERE p.order_id = c.order_id
           AND p.event_type = 'pay' AND (p.ts, p.seq) > (c.ts, c.seq)) AS np
        FROM e c WHERE c.event_type = 'create')
-SELECT order_id, create_seq, to_timestamp(cts) AS create_ts,
+SELECT order_id, create_seq, make_timestamp((cts) * 1000000) AS create_ts,
        CASE WHEN np[1] - cts < 900 THEN 'payed successfully' ELSE 'timeout' END AS result
 FROM mt
 """

@@ -234,27 +234,27 @@ _RECONCILE = f"""(SELECT 'matched' AS status, * FROM {_PAIRS}
    WHERE seq NOT IN (SELECT receipt_seq FROM {_PAIRS}))"""
 
 PAYMENT_RECEIPT_JOIN_JOB_SQL = f"""
-SELECT tx_id, order_id, pay_seq, to_timestamp(pay_ts) AS pay_ts, receipt_seq,
-       to_timestamp(receipt_ts) AS receipt_ts, pay_channel FROM {_PAIRS}
+SELECT tx_id, order_id, pay_seq, make_timestamp((pay_ts) * 1000000) AS pay_ts, receipt_seq,
+       make_timestamp((receipt_ts) * 1000000) AS receipt_ts, pay_channel FROM {_PAIRS}
 """
 
 PAYMENT_RECONCILE_JOB_SQL = f"""
-SELECT status, tx_id, order_id, pay_seq, to_timestamp(pay_ts) AS pay_ts, receipt_seq,
-       to_timestamp(receipt_ts) AS receipt_ts, pay_channel FROM {_RECONCILE}
+SELECT status, tx_id, order_id, pay_seq, make_timestamp((pay_ts) * 1000000) AS pay_ts, receipt_seq,
+       make_timestamp((receipt_ts) * 1000000) AS receipt_ts, pay_channel FROM {_RECONCILE}
 """
 
 UNMATCHED_PAYMENTS_SQL = f"""
-SELECT seq, order_id, tx_id, to_timestamp(ts) AS ts FROM {_PAY}
+SELECT seq, order_id, tx_id, make_timestamp((ts) * 1000000) AS ts FROM {_PAY}
 WHERE seq NOT IN (SELECT pay_seq FROM {_PAIRS})
 """
 
 UNMATCHED_RECEIPTS_SQL = f"""
-SELECT seq, tx_id, pay_channel, to_timestamp(ts) AS ts FROM {_RCPT}
+SELECT seq, tx_id, pay_channel, make_timestamp((ts) * 1000000) AS ts FROM {_RCPT}
 WHERE seq NOT IN (SELECT receipt_seq FROM {_PAIRS})
 """
 
 RECONCILIATION_DAILY_SUMMARY_SQL = f"""
-SELECT CAST(to_timestamp(coalesce(pay_ts, receipt_ts)) AS DATE) AS day,
+SELECT CAST(make_timestamp((coalesce(pay_ts, receipt_ts)) * 1000000) AS DATE) AS day,
        count(*) FILTER (WHERE status = 'matched') AS matched,
        count(*) FILTER (WHERE status = 'unmatched_pay') AS unmatched_pays,
        count(*) FILTER (WHERE status = 'unmatched_receipt') AS unmatched_receipts

@@ -268,14 +268,14 @@ FROM w GROUP BY ALL
 """
 
 DAILY_HOT_ITEMS_SQL = f"""
-WITH c AS (SELECT CAST(to_timestamp(ts) AS DATE) AS day, item_id, count(*) AS cnt
+WITH c AS (SELECT CAST(make_timestamp((ts) * 1000000) AS DATE) AS day, item_id, count(*) AS cnt
            FROM {_PV} GROUP BY ALL),
 r AS (SELECT *, row_number() OVER (PARTITION BY day ORDER BY cnt DESC, item_id) AS rk FROM c)
 SELECT day, rk AS rank, item_id, cnt FROM r WHERE rk <= 10
 """
 
 DAILY_UNIQUE_VISITORS_SQL = f"""
-SELECT CAST(to_timestamp(ts) AS DATE) AS day, count(*) AS pv, count(DISTINCT user_id) AS uv
+SELECT CAST(make_timestamp((ts) * 1000000) AS DATE) AS day, count(*) AS pv, count(DISTINCT user_id) AS uv
 FROM {_PV} GROUP BY ALL
 """
 

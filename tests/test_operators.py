@@ -90,3 +90,46 @@ def test_top_n_breaks_ties_by_key_and_does_not_pad(spark):
 def test_utc_text(spark):
     df = spark.createDataFrame([(1772359500,)], "e long")
     assert df.select(utc_text("e").alias("s")).first().s == "2026-03-01 10:05:00.0"
+
+
+def _simulate_latest(pays, rcpts, tol):
+    """Walk each transaction's records in order, holding at most one
+    waiting record per side, as the latest-record reconciliation defines."""
+    recs = sorted([(tx, ts, 0, seq) for seq, tx, ts in pays] +
+                  [(tx, ts, 1, seq) for seq, tx, ts in rcpts])
+    out, waiting, current = [], {}, None
+
+    def leave(side, seq):
+        out.append(("unmatched_pay", seq, None) if side == 0 else ("unmatched_receipt", None, seq))
+
+    for tx, ts, side, seq in recs:
+        if tx != current:
+            for s, (_, wseq) in waiting.items():
+                leave(s, wseq)
+            waiting, current = {}, tx
+        for s in list(waiting):
+            if ts - waiting[s][0] > tol:
+                leave(s, waiting.pop(s)[1])
+        if 1 - side in waiting:
+            other = waiting.pop(1 - side)[1]
+            out.append(("matched", seq if side == 0 else other, seq if side == 1 else other))
+        else:
+            if side in waiting:
+                leave(side, waiting[side][1])
+            waiting[side] = (ts, seq)
+    for s, (_, wseq) in waiting.items():
+        leave(s, wseq)
+    return sorted(out, key=str)
+
+
+def test_latest_reconciliation_equals_simulation(spark):
+    from eventlens.plans.payments import reconcile_latest
+
+    rnd = random.Random(5)
+    pays = [(i, f"t{rnd.randrange(6)}", rnd.randrange(0, 60)) for i in range(150)]
+    rcpts = [(i, f"t{rnd.randrange(6)}", rnd.randrange(0, 60)) for i in range(150)]
+    p = spark.createDataFrame(pays, "seq long, tx_id string, ts long")
+    r = spark.createDataFrame(rcpts, "seq long, tx_id string, ts long")
+    got = sorted(((row.status, row.pay_seq, row.receipt_seq)
+                  for row in reconcile_latest(p, r, 5).collect()), key=str)
+    assert got == _simulate_latest(pays, rcpts, 5)
