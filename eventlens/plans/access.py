@@ -16,7 +16,7 @@ from eventlens.operators.ranking import ranking_report
 from eventlens.operators.scan import prior_max
 from eventlens.operators.windows import sliding_counts
 from eventlens.plans.traffic import rank_window_counts
-from eventlens.sources.access_log import parsed_lines, requests
+from eventlens.sources.access_log import rejected_lines, requests
 from eventlens.sources.tables import read_log
 
 SIZE = 600
@@ -38,13 +38,12 @@ def ingest_access_log(spark: SparkSession, root: str) -> DataFrame:
 
 def access_log_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Every line that cannot be parsed, unchanged, with the reason."""
-    return (parsed_lines(_lines(spark, root)).where(F.col("reason").isNotNull())
-            .select("line_id", "file_name", "line", "reason"))
+    return rejected_lines(_lines(spark, root))
 
 
 def url_view_counts(spark: SparkSession, root: str) -> DataFrame:
     """Requests per URL in every 10-minute window sliding by 5 seconds."""
-    counts = sliding_counts(requests(_lines(spark, root)), ["url"], "t", SIZE, SLIDE)
+    counts = sliding_counts(requests(_lines(spark, root), ("t", "url")), ["url"], "t", SIZE, SLIDE)
     end = F.col("end_idx") * SLIDE
     return counts.select(to_ts(end - SIZE).alias("window_start"), to_ts(end).alias("window_end"),
                          "url", "cnt")
@@ -52,7 +51,7 @@ def url_view_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def hot_urls(spark: SparkSession, root: str) -> DataFrame:
     """Backfill: the five most requested URLs per 10-minute window sliding by 5 s."""
-    counts = sliding_counts(requests(_lines(spark, root)), ["url"], "t", SIZE, SLIDE)
+    counts = sliding_counts(requests(_lines(spark, root), ("t", "url")), ["url"], "t", SIZE, SLIDE)
     return rank_window_counts(counts, "url", TOP, SLIDE)
 
 
@@ -68,7 +67,7 @@ def hot_urls_report(spark: SparkSession, root: str) -> DataFrame:
 def _watermarked_requests(spark: SparkSession, root: str) -> DataFrame:
     """Accepted requests with ``prior_max``: the latest request time among
     valid lines that arrived before (lower ``line_id``)."""
-    return prior_max(requests(_lines(spark, root)), "t", order="line_id")
+    return prior_max(requests(_lines(spark, root), ("t", "url")), "t", order="line_id")
 
 
 def hot_urls_job(spark: SparkSession, root: str) -> DataFrame:

@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.functions.columns import strip_controls
-from eventlens.sources.tables import distinct_rows
 
 TOO_FEW_TOKENS, BAD_TIME = "too_few_tokens", "bad_time"
 TIME_LAYOUT = "dd/MM/yyyy:HH:mm:ss"
@@ -45,11 +44,21 @@ def parse_lines(lines: DataFrame) -> DataFrame:
                         tok[5].alias("method"), tok[6].alias("url"), reason.alias("reason"))
 
 
-def parsed_lines(raw: DataFrame) -> DataFrame:
-    return parse_lines(distinct_rows(raw, "access_log_lines"))
+REQUEST_COLUMNS = ("ip", "user_id", "t", "method", "url")
 
 
-def requests(raw: DataFrame) -> DataFrame:
-    """Accepted requests: ``line_id, ip, user_id, t, method, url``."""
-    return (parsed_lines(raw).where(F.col("reason").isNull())
-            .select("line_id", "ip", "user_id", "t", "method", "url"))
+def requests(raw: DataFrame, columns: tuple[str, ...] = REQUEST_COLUMNS) -> DataFrame:
+    """Accepted requests, one per distinct line: ``line_id`` and ``columns``.
+
+    Lines are parsed before de-duplication: a repeated line parses the same
+    way, so de-duplicating the few parsed fields is exact and shuffles far
+    less than the raw text, whose URLs can be thousands of characters long.
+    """
+    ok = parse_lines(raw).where(F.col("reason").isNull())
+    return ok.select("line_id", *columns).distinct()
+
+
+def rejected_lines(raw: DataFrame) -> DataFrame:
+    """Distinct lines that cannot be parsed, unchanged, with the reason."""
+    bad = parse_lines(raw).where(F.col("reason").isNotNull())
+    return bad.select("line_id", "file_name", "line", "reason").distinct()
