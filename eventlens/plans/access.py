@@ -16,6 +16,7 @@ from eventlens.operators.ranking import ranking_report
 from eventlens.operators.scan import prior_max
 from eventlens.operators.windows import sliding_counts
 from eventlens.plans.traffic import rank_window_counts
+from eventlens.session import reuse
 from eventlens.sources.access_log import rejected_lines, requests
 from eventlens.sources.tables import read_log
 
@@ -90,9 +91,10 @@ def hot_urls_late_revisions(spark: SparkSession, root: str) -> DataFrame:
     window has been emitted every further line for it is such a revision, so
     the n-th revision carries the count at emission plus n. Only late lines
     expand into windows (at most 12 each); on-time lines are counted from
-    pane spans.
+    pane spans. The watermarked requests feed both branches, so they are
+    materialised once.
     """
-    req = _watermarked_requests(spark, root)
+    req = reuse(_watermarked_requests(spark, root))
     wm = F.col("prior_max") - DELAY
     pane = floor_div("t", SLIDE)
     first_late = F.greatest(pane + 1, floor_div(wm - LATENESS, SLIDE) + 1)
