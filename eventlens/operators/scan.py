@@ -137,10 +137,12 @@ def prior_max(df: DataFrame, value: str, order: str = "seq", name: str = "prior_
 
 
 def previous_row(df: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column,
-                 columns: Sequence[str], prefix: str = "prev_") -> DataFrame:
+                 columns: Sequence[str], prefix: str = "prev_", levels: int = 1) -> DataFrame:
     """Add ``prev_<c>`` for each of ``columns``: the value on the directly
-    preceding row of the same ``keys`` in ``order`` (NULL on the first row)."""
+    preceding row of the same ``keys`` in ``order`` (NULL on the first row).
+    Use ``levels=2`` when one key may span a very large number of blocks."""
     packed = F.struct(*[F.col(c) for c in columns])
-    out = ordered_scan(df, keys, order, block, [("_prev", LAST, packed)], inclusive=False)
+    out = ordered_scan(df, keys, order, block, [("_prev", LAST, packed)], inclusive=False,
+                       levels=levels)
     return out.select("*", *[F.col("_prev").getField(c).alias(prefix + c) for c in columns]) \
               .drop("_prev")

@@ -37,7 +37,10 @@ def logins(spark: SparkSession, root: str) -> DataFrame:
 def arrival_order_failures(events: DataFrame, within: int = ARRIVAL_WITHIN) -> DataFrame:
     """Failures following a failure of the same user in arrival order,
     less than ``within`` seconds after it (signed gap)."""
-    prev = previous_row(events, ["user_id"], ["seq"], seq_block("seq"), ["event_type", "ts"])
+    # Arrival numbers of one busy account can span every block of the log,
+    # so the per-block summary is itself scanned in blocks.
+    prev = previous_row(events, ["user_id"], ["seq"], seq_block("seq"), ["event_type", "ts"],
+                        levels=2)
     return prev.where((F.col("event_type") == FAIL) & (F.col("prev_event_type") == FAIL)
                       & (F.col("ts") < F.col("prev_ts") + within))
 
