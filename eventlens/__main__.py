@@ -9,7 +9,6 @@ overwritten. ``python -m eventlens --list`` prints the report names.
 from __future__ import annotations
 
 import argparse
-import inspect
 
 from eventlens.plans import (access, ads, alerts, conversion, feed, logins, marketing, orders,
                              payments, quality, traffic)
@@ -20,16 +19,8 @@ MODULES = (access, ads, alerts, conversion, feed, logins, marketing, orders, pay
 
 
 def reports() -> dict:
-    """Every public function of ``(spark, root)`` in the plan modules."""
-    found = {}
-    for module in MODULES:
-        for name, fn in inspect.getmembers(module, inspect.isfunction):
-            if fn.__module__ != module.__name__ or name.startswith("_"):
-                continue
-            params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "root"] and not name.startswith("write_"):
-                found[name] = fn
-    return found
+    """Every report of the plan modules by name."""
+    return {name: getattr(module, name) for module in MODULES for name in module.REPORTS}
 
 
 def main(argv: list[str] | None = None) -> None:

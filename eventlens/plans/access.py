@@ -20,6 +20,18 @@ from eventlens.session import reuse
 from eventlens.sources.access_log import rejected_lines, requests
 from eventlens.sources.tables import read_log
 
+# The reports of this module, each a function of (spark, root).
+REPORTS = (
+    "ingest_access_log",
+    "access_log_quarantine",
+    "url_view_counts",
+    "hot_urls",
+    "hot_urls_report",
+    "hot_urls_job",
+    "hot_urls_late_revisions",
+)
+
+
 SIZE = 600
 SLIDE = 5
 TOP = 5

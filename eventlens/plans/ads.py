@@ -18,6 +18,18 @@ from eventlens.operators.scan import SUM, ordered_scan, prior_max, seq_block
 from eventlens.operators.windows import sliding_counts
 from eventlens.sources.tables import distinct_rows, read_log
 
+# The reports of this module, each a function of (spark, root).
+REPORTS = (
+    "capped_ad_clicks",
+    "click_blacklist",
+    "ad_clicks_by_province",
+    "ad_province_job",
+    "province_daily_ranking",
+    "fraud_daily_summary",
+    "ad_cap_wall_clock_reset",
+)
+
+
 MAX_CLICKS = 100
 HOUR = 3600
 SLIDE = 5

@@ -10,6 +10,12 @@ from pyspark.sql import functions as F
 from eventlens.functions.columns import to_ts
 from eventlens.plans import ads, logins, orders, payments
 
+# The reports of this module, each a function of (spark, root).
+REPORTS = (
+    "alert_feed",
+)
+
+
 TOLERANCE = payments.TOLERANCE
 
 

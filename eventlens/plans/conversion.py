@@ -13,6 +13,13 @@ from pyspark.sql import functions as F
 from eventlens.functions.columns import utc_day
 from eventlens.sources.tables import distinct_rows, read_log
 
+# The reports of this module, each a function of (spark, root).
+REPORTS = (
+    "behavior_funnel_daily",
+    "item_conversion_daily",
+)
+
+
 STEPS = ("pv", "cart", "fav", "buy")  # the shop's behaviour codes, in funnel order
 
 

@@ -11,6 +11,19 @@ from eventlens.sources import feed as feed_parser
 from eventlens.sources.tables import read_log
 from eventlens.plans.traffic import top_items
 
+# The reports of this module, each a function of (spark, root).
+REPORTS = (
+    "ingest_user_behavior",
+    "ingest_ad_clicks",
+    "ingest_logins",
+    "ingest_orders",
+    "ingest_receipts",
+    "feed_quarantine",
+    "feed_ingest_job",
+    "hot_items_from_feed",
+)
+
+
 
 def _feed(spark: SparkSession, root: str) -> DataFrame:
     return read_log(spark, root, "feed_messages")

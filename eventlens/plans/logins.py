@@ -21,6 +21,16 @@ from eventlens.functions.columns import to_ts
 from eventlens.operators.scan import SUM, ordered_scan, previous_row, prior_max, seq_block, time_block
 from eventlens.sources.tables import distinct_rows, read_log
 
+# The reports of this module, each a function of (spark, root).
+REPORTS = (
+    "login_fail_job",
+    "login_failure_pattern",
+    "login_fail_pattern_job",
+    "login_failure_burst",
+    "login_alert_comparison",
+)
+
+
 FAIL = "fail"
 ARRIVAL_WITHIN = 2
 PATTERN_WITHIN = 3

@@ -16,6 +16,14 @@ from eventlens.operators.scan import prior_max
 from eventlens.operators.windows import sliding_counts
 from eventlens.sources.tables import distinct_rows, read_log
 
+# The reports of this module, each a function of (spark, root).
+REPORTS = (
+    "marketing_by_channel_job",
+    "marketing_total_job",
+    "marketing_channel_share",
+)
+
+
 HOUR_MS = 3_600_000
 SLIDE_MS = 10_000
 UNINSTALL = "UNINSTALL"

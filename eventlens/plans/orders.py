@@ -25,6 +25,19 @@ from eventlens.operators.scan import LAST, ordered_scan, prior_max
 from eventlens.plans.payments import payments, receipts, reconcile
 from eventlens.sources.tables import distinct_rows, read_log
 
+# The reports of this module, each a function of (spark, root).
+REPORTS = (
+    "orders_paid_in_time",
+    "orders_timed_out",
+    "order_timeout_job",
+    "order_status_job",
+    "order_status_stream",
+    "order_deadline_check",
+    "order_hourly_kpis",
+    "order_settlement",
+)
+
+
 WITHIN = 900
 CREATE, PAY = "create", "pay"
 STATUS_MESSAGES = {

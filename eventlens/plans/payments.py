@@ -20,6 +20,19 @@ from eventlens.operators.scan import LAST, SUM, ordered_scan, time_block
 from eventlens.session import reuse
 from eventlens.sources.tables import distinct_rows, read_log
 
+# The reports of this module, each a function of (spark, root).
+REPORTS = (
+    "payment_receipt_join_job",
+    "payment_reconcile_job",
+    "unmatched_payments",
+    "unmatched_receipts",
+    "reconciliation_daily_summary",
+    "payment_offset_distribution",
+    "reconcile_payments_any_time",
+    "reconcile_payments_latest",
+)
+
+
 TOLERANCE = 5
 
 

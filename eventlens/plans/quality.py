@@ -10,6 +10,12 @@ from pyspark.sql import functions as F
 from eventlens.operators.scan import prior_max
 from eventlens.sources.tables import distinct_rows, read_log
 
+# The reports of this module, each a function of (spark, root).
+REPORTS = (
+    "late_row_report",
+)
+
+
 # Watermark delay of the job reading each log, in seconds; the marketing log
 # is stamped in milliseconds.
 WATERMARK_DELAY = {

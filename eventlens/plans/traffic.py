@@ -19,6 +19,27 @@ from eventlens.operators.scan import SUM, ordered_scan, prior_max, seq_block
 from eventlens.operators.windows import sliding_counts
 from eventlens.sources.tables import distinct_rows, read_log
 
+# The reports of this module, each a function of (spark, root).
+REPORTS = (
+    "hot_items",
+    "hot_items_job",
+    "hot_items_report",
+    "item_view_counts",
+    "daily_hot_items",
+    "hot_categories",
+    "mean_event_time",
+    "daily_unique_visitors",
+    "hourly_traffic_summary",
+    "approx_unique_visitors",
+    "user_hash_slots",
+    "running_unique_visitors",
+    "page_view_job",
+    "unique_visitor_job",
+    "bitmap_visitor_job",
+    "feed_publish_job",
+)
+
+
 HOUR = 3600
 DAY = 86400
 FIVE_MIN = 300
