@@ -13,12 +13,13 @@ from eventlens.functions.columns import utc_text, visitor_slot
 from eventlens.operators.ranking import top_n
 from eventlens.operators.scan import LAST, MAX, SUM, ordered_scan, prior_max
 from eventlens.operators.windows import sliding_counts
+from tests.helpers import rows
 
 
-@pytest.mark.parametrize("ends_per_bucket", [None, 12])
-def test_sliding_counts_equal_naive_windows(spark, ends_per_bucket):
+@pytest.mark.parametrize("size,slide,ends_per_bucket",
+                         [(60, 10, None), (60, 10, 12), (30, 30, None), (50, 5, 20)])
+def test_sliding_counts_equal_naive_windows(spark, size, slide, ends_per_bucket):
     rnd = random.Random(7)
-    size, slide = 60, 10
     data = []
     for _ in range(400):
         t = rnd.randrange(0, 1000)
@@ -133,3 +134,17 @@ def test_latest_reconciliation_equals_simulation(spark):
     got = sorted(((row.status, row.pay_seq, row.receipt_seq)
                   for row in reconcile_latest(p, r, 5).collect()), key=str)
     assert got == _simulate_latest(pays, rcpts, 5)
+
+
+def test_reuse_checkpoints_into_the_session_folder(spark):
+    import os
+
+    from eventlens.session import checkpoint_root, reuse
+
+    root = checkpoint_root(spark)
+    assert root
+    before = set(os.listdir(root.replace("file:", "")))
+    df = spark.range(10).withColumn("sq", F.col("id") * F.col("id"))
+    kept = reuse(df)
+    assert rows(kept) == rows(df)
+    assert set(os.listdir(root.replace("file:", ""))) - before
