@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.functions.columns import strip_controls
+from eventlens.sources.feed import fail_on_rejects
 
 TOO_FEW_TOKENS, BAD_TIME = "too_few_tokens", "bad_time"
 TIME_LAYOUT = "dd/MM/yyyy:HH:mm:ss"
@@ -47,14 +48,21 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 REQUEST_COLUMNS = ("ip", "user_id", "t", "method", "url")
 
 
-def requests(raw: DataFrame, columns: tuple[str, ...] = REQUEST_COLUMNS) -> DataFrame:
+def requests(raw: DataFrame, columns: tuple[str, ...] = REQUEST_COLUMNS,
+             on_error: str = "quarantine") -> DataFrame:
     """Accepted requests, one per distinct line: ``line_id`` and ``columns``.
+    With ``on_error="fail"`` any unparsable line raises ``RejectedInput``.
 
     Lines are parsed before de-duplication: a repeated line parses the same
     way, so de-duplicating the few parsed fields is exact and shuffles far
     less than the raw text, whose URLs can be thousands of characters long.
     """
-    ok = parse_lines(raw).where(F.col("reason").isNull())
+    if on_error not in ("quarantine", "fail"):
+        raise ValueError("on_error must be 'quarantine' or 'fail'")
+    parsed = parse_lines(raw)
+    if on_error == "fail":
+        fail_on_rejects(parsed.where(F.col("reason").isNotNull()), "access log")
+    ok = parsed.where(F.col("reason").isNull())
     return ok.select("line_id", *columns).distinct()
 
 

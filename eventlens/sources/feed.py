@@ -73,10 +73,32 @@ def topic_messages(feed: DataFrame, topic: str) -> DataFrame:
     return distinct_rows(feed.where(F.col("topic") == topic), "feed_messages")
 
 
-def accepted(feed: DataFrame, topic: str) -> DataFrame:
+class RejectedInput(ValueError):
+    """Raised in strict mode when some input could not be parsed."""
+
+
+def fail_on_rejects(rejects: DataFrame, what: str) -> None:
+    """Strict mode: raise with a sample of reasons if ``rejects`` has rows.
+    Runs one bounded job (at most five rows reach the driver)."""
+    sample = rejects.select("reason").limit(5).collect()
+    if sample:
+        reasons = sorted({r.reason for r in sample})
+        raise RejectedInput(f"{what}: unparsable input, for example {', '.join(reasons)}")
+
+
+def accepted(feed: DataFrame, topic: str, on_error: str = "quarantine") -> DataFrame:
     """Accepted events of ``topic``: partition, offset and the typed fields,
-    ``ts`` as a timestamp."""
-    parsed = parse_topic(topic_messages(feed, topic), topic).where(F.col("reason").isNull())
+    ``ts`` as a timestamp.
+
+    ``on_error="quarantine"`` skips rejected messages (collect them with
+    ``rejected``); ``"fail"`` raises ``RejectedInput`` if there are any.
+    """
+    if on_error not in ("quarantine", "fail"):
+        raise ValueError("on_error must be 'quarantine' or 'fail'")
+    parsed = parse_topic(topic_messages(feed, topic), topic)
+    if on_error == "fail":
+        fail_on_rejects(parsed.where(F.col("reason").isNotNull()), f"topic {topic}")
+    parsed = parsed.where(F.col("reason").isNull())
     cols = [name for name, _ in TOPICS[topic]]
     return parsed.select("kafka_partition", "kafka_offset",
                          *[to_ts("ts").alias("ts") if c == "ts" else F.col(c) for c in cols])

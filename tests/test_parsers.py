@@ -82,3 +82,18 @@ def test_text_files_feed_the_same_parsers(spark, tmp_path):
     out = str(tmp_path / "labelled")
     write_labelled(feed_parser.rejected(msgs), "orders_quarantine", out)
     assert rows(spark.read.parquet(out).select("label", "value")) == [("orders_quarantine", "broken")]
+
+
+def test_strict_mode_fails_on_bad_input(spark, root):
+    from eventlens.sources import feed as feed_parser
+    from eventlens.sources.access_log import requests
+    from eventlens.sources.tables import read_log
+
+    write_logs(spark, root, {**_feed(f"7,42,3,pv,{T0}", "7,x"),
+                             **_lines("10.0.0.4 - - 01/03/2026:00:12:35")})
+    msgs = read_log(spark, root, "feed_messages")
+    with pytest.raises(feed_parser.RejectedInput, match="too_few_fields"):
+        feed_parser.accepted(msgs, "user_behavior", on_error="fail")
+    assert feed_parser.accepted(msgs, "user_behavior").count() == 1
+    with pytest.raises(feed_parser.RejectedInput, match="too_few_tokens"):
+        requests(read_log(spark, root, "access_log_lines"), on_error="fail")
