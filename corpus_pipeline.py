@@ -6,14 +6,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm import mixing, near_duplicates, packing, quality, repeated_lines
+from eventlens.llm import mixing, near_duplicates, packing, quality_rules, repeated_lines
 from eventlens.llm.common import stored
 from eventlens.session import join_path
 
 
-def quality_rules(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+def quality_filter(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that pass the rules and their host's verdict."""
-    return quality.kept_documents(docs)
+    return quality_rules.kept_documents(docs)
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -41,7 +41,7 @@ def sequence_packing(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 
 
 STAGES = [
-    ("quality rules", quality_rules),
+    ("quality rules", quality_filter),
     ("line dedup", line_dedup),
     ("near-duplicate join", near_duplicate_removal),
     ("source mixture", source_mixture),

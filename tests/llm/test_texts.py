@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from eventlens.llm import archives, chat, fingerprints, mixing, packing, page_text, quality
+from eventlens.llm import archives, chat, fingerprints, mixing, packing, page_text, quality_rules
 from tests.llm.helpers import ODD, WORD, corpus, frame, prose
 
 
@@ -130,7 +130,7 @@ def test_archives_give_back_every_page(spark, tmp_path, monkeypatch, least, memb
 
 def test_measures_equal_plain_counts(spark):
     rows = [(i, None if i % 7 else "s", t) for i, t in corpus(8)] + [(99, "s", "a b c d e f g h i " * 3), (98, "s", "x y\nx y\n\n#$ x")]
-    for r in quality.judged(frame(spark, rows, "doc_id long, source string, text string")).collect():
+    for r in quality_rules.judged(frame(spark, rows, "doc_id long, source string, text string")).collect():
         text = {k: t for k, _, t in rows}[r.doc_id] or ""
         words, lines = WORD.findall(text), [x for x in text.split("\n") if WORD.search(x)]
         runs = collections.Counter(tuple(words[i:i + 8]) for i in range(len(words) - 7))
@@ -144,13 +144,13 @@ def test_measures_equal_plain_counts(spark):
 def test_style_failures_go_only_on_distrusted_hosts(spark):
     clean, junk = " ".join(f"word{i}" for i in range(40)), " ".join(f"w{i}#%" for i in range(40))
     rows = [(i, "bad", junk if i % 2 else clean) for i in range(200)] + [(200 + i, "good", clean) for i in range(199)] + [(399, "good", junk)]
-    kept = {r.doc_id for r in quality.kept_documents(frame(spark, rows, "doc_id long, source string, text string")).collect()}
+    kept = {r.doc_id for r in quality_rules.kept_documents(frame(spark, rows, "doc_id long, source string, text string")).collect()}
     assert kept == {i for i, host, text in rows if host == "good" or text == clean}
 
 
 def test_rates_of_small_hosts_are_shrunk(spark):
     rows = [(f"h{i}", j < 2 * (i % 2)) for i in range(20) for j in range(100)] + [("one", True)]
-    rate = {r.host: r.rate for r in quality.host_verdicts(spark.createDataFrame(rows, "host string, failed boolean")).collect()}
+    rate = {r.host: r.rate for r in quality_rules.host_verdicts(spark.createDataFrame(rows, "host string, failed boolean")).collect()}
     assert rate["h1"] < rate["one"] < 0.5 and rate["h0"] < 0.01
 
 
