@@ -6,6 +6,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,10 +22,20 @@ IS_SPACE[list(SPACES)] = True
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A"):ord("Z") + 1] += 32
 
-_SLICE = 1 << 22  # bytes hashed at once, so that a very long text needs little memory
+_SLICE = 1 << 18  # bytes hashed at once, so that a very long text needs little memory
 _BASE = np.uint64(0x9E3779B97F4A7C15)
-_BYTE_VALUES = np.random.default_rng(20).integers(1, 1 << 63, 256, dtype=np.uint64)
-_BYTE_VALUES[IS_SPACE] = 0
+_BACK = np.uint64(pow(int(_BASE), -1, 1 << 64))
+
+
+@lru_cache(maxsize=1)
+def _powers(count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first powers of the hash's base and of its inverse, modulo 2 ** 64."""
+    return tuple(np.cumprod(np.concatenate(([np.uint64(1)], np.full(count - 1, x, np.uint64)))) for x in (_BASE, _BACK))
+
+
+def powers(count: int) -> tuple[np.ndarray, np.ndarray]:
+    """At least ``count`` powers of the base and of its inverse."""
+    return _powers(max(_SLICE, 1 << int(count).bit_length()))
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -75,22 +86,27 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def distinct(x: np.ndarray) -> np.ndarray:
+    """The distinct values in ascending order."""
+    x = np.sort(x)
+    return x[np.concatenate(([True], x[1:] != x[:-1]))] if len(x) else x
+
+
 def word_bounds(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Start and end offsets of the words in UTF-8 bytes."""
-    inside = np.zeros(len(data) + 2, np.int8)
-    inside[1:-1] = ~IS_SPACE[data]
-    change = np.diff(inside)
-    return np.flatnonzero(change == 1), np.flatnonzero(change == -1)
+    space = np.ones(len(data) + 2, bool)
+    space[1:-1] = IS_SPACE[data]
+    edges = np.flatnonzero(space[1:] != space[:-1])
+    return edges[::2], edges[1::2]
 
 
 def word_hashes(data: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each word, in order."""
     parts = []
     while len(data) > _SLICE:
-        spaces = np.flatnonzero(IS_SPACE[data[_SLICE:]])
-        if not len(spaces):
-            break
-        cut = _SLICE + int(spaces[0])
+        cut = _SLICE
+        while cut < len(data) and not IS_SPACE[data[cut]]:
+            cut += 1
         parts.append(_hash_words(data[:cut]))
         data = data[cut:]
     parts.append(_hash_words(data))
@@ -99,16 +115,15 @@ def word_hashes(data: np.ndarray) -> np.ndarray:
 
 def _hash_words(data: np.ndarray) -> np.ndarray:
     starts, ends = word_bounds(data)
-    if not len(starts):
-        return np.empty(0, np.uint64)
-    lengths = ends - starts
-    longest = int(lengths.max())
-    powers = np.cumprod(np.full(longest, _BASE, np.uint64))
-    letters = ~IS_SPACE[data]
-    first = np.cumsum(lengths) - lengths
-    place = np.arange(int(lengths.sum())) - np.repeat(first, lengths)
-    return mix(np.add.reduceat(_BYTE_VALUES[data[letters]] * powers[place], first)
-               + lengths.astype(np.uint64))
+    return range_hashes(data, starts, ends)
+
+
+def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each range of ``values`` that depends on its content alone."""
+    power, back = powers(len(values) + 1)
+    total = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * power[:len(values)], out=total[1:])
+    return mix((total[ends] - total[starts]) * back[starts] + (ends - starts).astype(np.uint64))
 
 
 def windows(words: np.ndarray, size: int) -> np.ndarray:
@@ -125,4 +140,4 @@ def windows(words: np.ndarray, size: int) -> np.ndarray:
 
 def shingles(data: np.ndarray, size: int) -> np.ndarray:
     """The distinct word shingles of a text as ascending hashes."""
-    return np.unique(windows(word_hashes(data), size))
+    return distinct(windows(word_hashes(data), size))

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlens.llm.common import shingles, utf8
+from eventlens.llm.common import distinct, shingles, utf8
 
 SHINGLE = 5  # words
 K = 256  # hashes kept
@@ -21,7 +21,7 @@ _FULL = float(1 << (8 * BYTES))
 
 def sketch(hashes: np.ndarray, k: int = K) -> np.ndarray:
     """The ``k`` smallest distinct hashes, ascending, cut to ``BYTES`` bytes."""
-    return np.unique(hashes >> np.uint64(64 - 8 * BYTES))[:k]
+    return distinct(hashes >> np.uint64(64 - 8 * BYTES))[:k]
 
 
 def encode(hashes: np.ndarray) -> str:
@@ -40,10 +40,10 @@ def decode(text: str | None) -> np.ndarray:
 
 def merge(sketches: list[np.ndarray], k: int = K) -> np.ndarray:
     """The sketch of the union of what the ``sketches`` were made of."""
-    return np.unique(np.concatenate(sketches))[:k] if sketches else np.empty(0, np.uint64)
+    return distinct(np.concatenate(sketches))[:k] if sketches else np.empty(0, np.uint64)
 
 
-def distinct(a: np.ndarray, k: int = K) -> float:
+def count(a: np.ndarray, k: int = K) -> float:
     """Estimated number of distinct shingles; exact below ``k``."""
     return float(len(a)) if len(a) < k else (k - 1) * _FULL / (float(a[-1]) + 1)
 
@@ -54,7 +54,8 @@ def resemblance(a: np.ndarray, b: np.ndarray, k: int = K) -> float:
     union = merge([a, b], k)
     if not len(union):
         return 1.0
-    both = np.intersect1d(a, b, assume_unique=True)
+    every = np.sort(np.concatenate([a, b]))
+    both = every[1:][every[1:] == every[:-1]]
     return float(np.searchsorted(both, union[-1], side="right")) / len(union)
 
 
@@ -62,8 +63,8 @@ def containment(a: np.ndarray, b: np.ndarray, k: int = K) -> float:
     """Estimated share of the shingles of ``a`` that ``b`` also has."""
     if not len(a):
         return 1.0
-    shared = resemblance(a, b, k) * distinct(merge([a, b], k), k)
-    return min(1.0, shared / distinct(a, k))
+    shared = resemblance(a, b, k) * count(merge([a, b], k), k)
+    return min(1.0, shared / count(a, k))
 
 
 def fingerprint(text: Column | str, k: int = K) -> Column:
@@ -96,7 +97,7 @@ def estimated_containment(a: Column | str, b: Column | str, k: int = K) -> Colum
 def estimated_distinct(a: Column | str, k: int = K) -> Column:
     """Estimated number of distinct shingles behind a fingerprint column."""
     def of(x: pa.Array) -> pa.Array:
-        return pa.array([distinct(decode(p), k) for p in x.to_pylist()], pa.float64())
+        return pa.array([count(decode(p), k) for p in x.to_pylist()], pa.float64())
 
     return F.arrow_udf(of, "double")(a)
 

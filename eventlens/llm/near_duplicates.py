@@ -4,8 +4,9 @@ its links.
 Sets are joined size-aware. Two sets that are alike enough share most of their shingles,
 so they must meet among each one's few rarest. A small set lists every pair of its rarest
 shingles, which hardly any other set has by chance. For a large set there would be too many
-pairs; it enters the inverted list of each single rare shingle. The boundary is where both
-cost the same. Sets that meet are then compared in full.
+pairs; it enters the inverted list of each single rare shingle, and the lists that two sets
+share are counted. The boundary is where both cost the same. Sets that meet often enough are
+then compared in full.
 """
 
 from __future__ import annotations
@@ -22,7 +23,9 @@ from eventlens.llm.graphs import components
 from eventlens.session import join_path
 
 SLOTS = 1 << 20  # counters that tell common from rare shingles; their memory is fixed
-BLOCK = 128  # sets compared with each other in one task
+BLOCK = 256  # sets compared with each other in one task
+SURE = 8  # shingles that sets must share among their rarest before texts are compared
+FEW = 8  # members of an inverted list that are paired as rows; longer lists go in blocks
 COLUMNS = 1 << 14  # shared shingles compared at once
 
 
@@ -53,7 +56,7 @@ def levels(docs: DataFrame, size: int, lower: bool) -> np.ndarray:
 
 def shingle_sets(docs: DataFrame, size: int, percent: int, lower: bool) -> DataFrame:
     """For each row: ``doc_id``, ``n_shingles``, two hashes of the whole set, and the ``rare``
-    shingles at which it must meet any partner, rarest first (two more than it can lack)."""
+    shingles, rarest first, ``SURE`` more than it can lack in a partner."""
     order = docs.sparkSession.sparkContext.broadcast(levels(docs, size, lower))
     other = np.uint64(0x5851F42D4C957F2D)
 
@@ -63,7 +66,7 @@ def shingle_sets(docs: DataFrame, size: int, percent: int, lower: bool) -> DataF
             for data in utf8(batch.column(1)):
                 found = shingles(LOWER[data] if lower else data, size)
                 level = order.value[(found >> np.uint64(44)).astype(np.int64)]
-                take = min(len(found), spare(len(found), percent) + 2)
+                take = min(len(found), spare(len(found), percent) + SURE)
                 rare.append(found[np.argsort(level, kind="stable")[:take]].view(np.int64))
                 sums.append((len(found), *(int(x.sum(dtype=np.uint64).view(np.int64)) for x in (mix(found), mix(found ^ other)))))
             columns = list(zip(*sums)) or [()] * 3
@@ -88,29 +91,32 @@ def boundary(sets: DataFrame, percent: int) -> int:
 
 
 def meeting_keys(sets: DataFrame, percent: int) -> DataFrame:
-    """``key`` and ``doc_id`` such that any two sets that are alike enough share a key."""
+    """``key`` and ``doc_id`` such that any two sets that are alike enough share a key, or as
+    many as the smaller ``need`` of the two."""
     limit = boundary(sets, percent)
-    pairs = F.flatten(F.transform("rare", lambda x, i: F.transform(
-        F.filter("rare", lambda y, j: j > i), lambda y: F.xxhash64(F.least(x, y), F.greatest(x, y)))))
-    singles = F.slice("rare", 1, F.greatest(F.size("rare") - 1, F.lit(1)))
+    lacks = (F.col("n_shingles") - F.ceil(F.col("n_shingles") * percent / 100)).cast("int")
+    few = F.slice("rare", 1, lacks + 2)
+    pairs = F.flatten(F.transform(few, lambda x, i: F.transform(
+        F.filter(few, lambda y, j: j > i), lambda y: F.xxhash64(F.least(x, y), F.greatest(x, y)))))
     # Partners on both sides of the boundary meet in the inverted lists, so sets just
     # above it list pairs too, for their partners just above.
     small = F.when(F.col("n_shingles") * percent < 100 * limit, pairs)
-    large = F.when(F.col("n_shingles") >= limit, singles)
+    large = F.when(F.col("n_shingles") >= limit, F.col("rare"))
     none = F.array().cast("array<long>")
+    need = F.when(small.isNull(), F.size("rare") - lacks).otherwise(1)
     return (sets.where("n_shingles > 1")
-            .select("doc_id", F.explode(F.concat(F.coalesce(small, none), F.coalesce(large, none))).alias("key")))
+            .select("doc_id", need.alias("need"), F.explode(F.concat(F.coalesce(small, none), F.coalesce(large, none))).alias("key")))
 
 
 def overlaps(sets: list[np.ndarray]) -> np.ndarray:
     """How many shingles each two of the sets share."""
     owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-    _, which, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    column = np.cumsum(times > 1) - 1
-    shared = times[which] > 1
-    owner, which = owner[shared], column[which[shared]]
-    order = np.argsort(which, kind="stable")
-    owner, which = owner[order], which[order]
+    every = np.concatenate(sets)
+    order = np.argsort(every, kind="stable")
+    every, owner = every[order], owner[order]
+    new = np.concatenate(([True], every[1:] != every[:-1], [True]))
+    shared = ~(new[1:] & new[:-1])
+    owner, which = owner[shared], np.cumsum(new[:-1][shared]) - 1
     common = np.zeros((len(sets), len(sets)), np.float64)
     for first in range(0, int(which[-1]) + 1 if len(which) else 0, COLUMNS):
         a, b = np.searchsorted(which, (first, first + COLUMNS))
@@ -120,51 +126,87 @@ def overlaps(sets: list[np.ndarray]) -> np.ndarray:
     return common
 
 
-def links_within(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Links among the sets, one for each member of a linked group but its first: enough
-    to join what is joined, without listing all pairs of a large group."""
-    sizes = np.array([len(s) for s in sets], float)
-    common = overlaps(sets)
-    near = 100 * common >= percent * (sizes[:, None] + sizes - common)
-    found, free = [], np.ones(len(sets), bool)
-    for start in range(len(sets)):
+def spanning(near: np.ndarray) -> list[tuple[int, int]]:
+    """Links that join what the square matrix ``near`` joins, one for each member of a group
+    but its first: a large group is never listed pair by pair."""
+    found, free = [], np.ones(len(near), bool)
+    for start in np.flatnonzero(near.sum(axis=0) > 1):
         if free[start]:
             free[start], reached = False, [start]
             while reached:
                 more = np.flatnonzero(near[reached.pop()] & free)
                 free[more] = False
                 reached += more.tolist()
-                found += [(start, int(x)) for x in more]
+                found += [(start, x) for x in more]
     return found
 
 
+def possible(rare: list[np.ndarray], sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Which sets can be alike enough, going by their rarest shingles alone.
+
+    All lists follow one order. Of two partners' lists, all that the one which ends earlier in
+    that order shares with the other set is also in the other's list, and it lacks little.
+    """
+    least = np.array([len(r) for r in rare]) - spare(sizes, percent)
+    return overlaps(rare) >= np.minimum(least[:, None], least)
+
+
+def alike(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """Which sets have a Jaccard similarity of at least ``percent`` / 100."""
+    sizes, common = np.array([len(s) for s in sets], float), overlaps(sets)
+    return 100 * common >= percent * (sizes[:, None] + sizes - common)
+
+
+def in_blocks(members: DataFrame, group: str) -> DataFrame:
+    """Deal the ``n`` members of each group to pairs of blocks ``x``, ``y`` of about ``BLOCK``
+    each, such that any two members meet and no task holds more than two blocks."""
+    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
+    own = F.pmod(F.xxhash64("doc_id", group), blocks).cast("int")
+    other = F.explode(F.sequence(F.lit(0), blocks - 1))
+    return (members.select("doc_id", group, own.alias("own"), other.alias("other"))
+            .select("doc_id", group, F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y")))
+
+
 def similarity_links(docs: DataFrame, sets: DataFrame, size: int, percent: int, lower: bool) -> DataFrame:
     """Links ``a``, ``b`` between rows of ``sets`` that join all sets joined by likeness.
 
-    Rows that meet at a key are compared in blocks of ``BLOCK``. Every pair of blocks of a
-    large group is a group of its own, so no task holds more than two blocks.
+    Sets that meet at a key are first compared by their rarest shingles. That leaves groups of
+    possible partners, whose texts are then read once and compared in full.
     """
-    keys = meeting_keys(sets, percent)
-    # Near copies meet at many keys; groups with the same members are compared once.
-    groups = (keys.groupBy("key").agg(F.count("*").alias("n"), F.sum(F.xxhash64("doc_id").cast("decimal(38,0)")).alias("who"),
-                                      F.min("doc_id").alias("least")).where("n > 1")
-              .groupBy("n", "who", "least").agg(F.min("key").alias("key")))
-    groups = stored(groups.select("key", "n"))
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("doc_id", "key"), blocks).cast("int")
-    met = (keys.join(groups, "key").select("doc_id", "key", own.alias("own"), blocks.alias("blocks"))
-           .select("doc_id", "key", "own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-           .select("doc_id", "key", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y")))
+    kind = docs.schema["doc_id"].dataType.simpleString()
 
-    def compare(table: pa.Table) -> pa.Table:
+    def links(table: pa.Table, near: np.ndarray) -> pa.Table:
+        found = np.array(spanning(near), np.int64).reshape(-1, 2)
         ids = table["doc_id"].combine_chunks()
-        sets = [shingles(LOWER[x] if lower else x, size) for c in table["text"].chunks for x in utf8(c)]
-        a, b = zip(*links_within(sets, percent)) if len(sets) > 1 and (found := links_within(sets, percent)) else ((), ())
-        return pa.table({"a": ids.take(pa.array(a, pa.int64())), "b": ids.take(pa.array(b, pa.int64()))})
+        return pa.table({"a": ids.take(pa.array(found[:, 0])), "b": ids.take(pa.array(found[:, 1]))})
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return (docs.select("doc_id", "text").join(stored(met), "doc_id")
-            .groupBy("key", "x", "y").applyInArrow(compare, f"a {kind}, b {kind}"))
+    def compare_rare(table: pa.Table) -> pa.Table:
+        rare = [x.values.to_numpy() for x in table["rare"]]
+        return links(table, possible(rare, table["n_shingles"].to_numpy(), percent))
+
+    def compare_texts(table: pa.Table) -> pa.Table:
+        found = [shingles(LOWER[x] if lower else x, size) for c in table["text"].chunks for x in utf8(c)]
+        return links(table, alike(found, percent))
+
+    keys = meeting_keys(sets, percent)
+    # Near copies meet at many keys; keys with the same members are taken together.
+    groups = (keys.groupBy("key").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("doc_id")).alias("who")).where("n > 1")
+              .groupBy("n", "who").agg(F.min("key").alias("key"), F.count("*").alias("times")))
+    met = stored(keys.join(stored(groups.drop("who")), "key"))
+    short = met.where(F.col("n") <= FEW)
+    one, two = (short.select("key", "times", F.col("doc_id").alias(x), F.col("need").alias(f"need_{x}")) for x in "ab")
+    counted = (one.join(two.drop("times"), "key").where("a < b").groupBy("a", "b")
+               .agg(F.sum("times").alias("shared"), F.min(F.least("need_a", "need_b")).alias("need"))
+               .where("shared >= need").select("a", "b"))
+    long = stored(in_blocks(met.where(F.col("n") > FEW), "key"))
+    maybe = (sets.select("doc_id", "n_shingles", "rare").join(long, "doc_id")
+             .groupBy("key", "x", "y").applyInArrow(compare_rare, f"a {kind}, b {kind}")).unionByName(counted)
+    partners = components(maybe).select(F.col("node").alias("doc_id"), "component")
+    counts = partners.groupBy("component").agg(F.count("*").alias("n"))
+    dealt = stored(in_blocks(partners.join(counts, "component"), "component"))
+    # The list of partners grows with the documents, so it is never broadcast.
+    return (docs.select("doc_id", "text").join(dealt.hint("merge"), "doc_id")
+            .groupBy("component", "x", "y").applyInArrow(compare_texts, f"a {kind}, b {kind}"))
 
 
 def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80, lower: bool = True,

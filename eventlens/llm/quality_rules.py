@@ -27,9 +27,12 @@ def measure(data: np.ndarray) -> tuple[int, ...]:
     repeated = 0
     if len(words) >= WINDOW:
         runs = windows(words, WINDOW)
-        _, which, times = np.unique(runs, return_inverse=True, return_counts=True)
+        order = np.argsort(runs, kind="stable")
+        same = runs[order][1:] == runs[order][:-1]
+        starts = np.zeros(len(runs), bool)
+        starts[order[1:][same]] = starts[order[:-1][same]] = True
+        starts = np.flatnonzero(starts)
         change = np.zeros(len(words) + 1, np.int64)
-        starts = np.flatnonzero(times[which] > 1)
         change[starts] += 1
         change[starts + WINDOW] -= 1
         repeated = int(np.count_nonzero(np.cumsum(change)[:-1]))

@@ -95,7 +95,8 @@ def without_repeated_lines(docs: DataFrame, least: int = 150, key: str = "doc_id
     left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "__gone")
     cut = F.when(F.col("__gone").isNull(), F.col(text)).otherwise(
         F.array_join(F.transform(left, lambda i: F.get(lines, i)), "\n"))
-    return (docs.join(stored(gone), F.col(key) == F.col("__key"), "left").withColumn(text, cut)
+    # The list of lines grows with the documents, so it is never broadcast.
+    return (docs.join(stored(gone).hint("merge"), F.col(key) == F.col("__key"), "left").withColumn(text, cut)
             .withColumn("removed_lines", F.coalesce(F.size("__gone"), F.lit(0))).drop("__key", "__gone"))
 
 

@@ -10,11 +10,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm.common import mix, stored, utf8, word_bounds, word_hashes
+from eventlens.llm.common import distinct, range_hashes, stored, utf8, word_bounds, word_hashes
 from eventlens.session import join_path
 
-_BASE = 0x9E3779B97F4A7C15
-_BACK = np.uint64(pow(_BASE, -1, 1 << 64))
 STOPS = np.isin(np.arange(256), list(b".!?"))
 
 
@@ -39,15 +37,12 @@ def runs(data: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarr
     last = len(cuts) - 1
     order = np.arange(len(cuts))
     ahead, behind = after <= last, before >= 0
-    pairs = np.unique(np.concatenate((order[ahead] * len(cuts) + after[ahead], before[behind] * len(cuts) + order[behind])))
+    pairs = distinct(np.concatenate((order[ahead] * len(cuts) + after[ahead], before[behind] * len(cuts) + order[behind])))
     a, b = cuts[pairs // len(cuts)], cuts[pairs % len(cuts)]
-    powers = np.cumprod(np.concatenate(([np.uint64(1)], np.full(n - 1, _BASE, np.uint64))))
-    back = np.cumprod(np.concatenate(([np.uint64(1)], np.full(n - 1, _BACK, np.uint64))))
-    total = np.concatenate(([np.uint64(0)], np.cumsum(word_hashes(data) * powers, dtype=np.uint64)))
-    hashes = mix((total[b] - total[a]) * back[a] + (b - a).astype(np.uint64))
-    _, first = np.unique(hashes, return_index=True)
-    again = np.ones(len(hashes), bool)
-    again[first] = False
+    hashes = range_hashes(word_hashes(data), a, b)
+    order = np.argsort(hashes, kind="stable")
+    again = np.zeros(len(hashes), bool)
+    again[order[1:]] = hashes[order][1:] == hashes[order][:-1]
     return hashes, starts[a], np.append(starts, len(data))[b], again
 
 
