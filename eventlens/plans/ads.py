@@ -9,11 +9,10 @@ the same user are unaffected, and a new day starts a new count.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.columns import to_ts, utc_day
-from eventlens.operators.ranking import top_n
 from eventlens.operators.scan import SUM, ordered_scan, prior_max, seq_block
 from eventlens.operators.windows import sliding_counts
 from eventlens.sources.tables import distinct_rows, read_log
@@ -107,8 +106,8 @@ def province_daily_ranking(spark: SparkSession, root: str) -> DataFrame:
     passed = (F.col("click_no") <= MAX_CLICKS).cast("long")
     daily = ranked.groupBy("day", "province").agg(
         F.sum(passed).alias("passed"), F.sum(1 - passed).alias("dropped"))
-    out = top_n(daily, ["day"], [F.col("passed").desc(), F.col("province").asc()], 1 << 30)
-    return out.select("day", "province", "passed", "dropped", F.col("rank").cast("int"))
+    rank = F.row_number().over(Window.partitionBy("day").orderBy(F.col("passed").desc(), "province"))
+    return daily.select("day", "province", "passed", "dropped", rank.alias("rank"))
 
 
 def fraud_daily_summary(spark: SparkSession, root: str) -> DataFrame:

@@ -32,9 +32,9 @@ MILLISECOND_LOGS = {"marketing_log"}
 def late_rows(rows: DataFrame, name: str, delay: float) -> DataFrame:
     """One row for log ``name``: rows, rows later than the watermark allows,
     and the greatest lateness in seconds (0 when no row is behind)."""
-    t = F.col("ts") / 1000.0 if name in MILLISECOND_LOGS else F.col("ts").cast("double")
-    scanned = prior_max(rows.select("seq", t.alias("t")), "t")
-    lateness = F.col("prior_max") - F.col("t")
+    scanned = prior_max(rows.select("seq", F.col("ts").alias("t")), "t")
+    # Whole units are subtracted before they become seconds, which keeps the result exact.
+    lateness = (F.col("prior_max") - F.col("t")) / (1000.0 if name in MILLISECOND_LOGS else 1.0)
     return scanned.agg(
         F.count("*").alias("rows"),
         F.count(F.when(lateness > delay, 1)).alias("late_rows"),
@@ -51,9 +51,9 @@ def late_row_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 LATE_ROW_REPORT_SQL = " UNION ALL ".join(
-    f"""SELECT '{name}' AS table_name, count(*) AS rows, count(*) FILTER (WHERE m - t > {delay})
-      AS late_rows, coalesce(max(m - t) FILTER (WHERE m - t > 0), 0)::DOUBLE AS max_late_s
+    f"""SELECT '{name}' AS table_name, count(*) AS rows, count(*) FILTER (WHERE (m - t) / {unit} > {delay})
+      AS late_rows, coalesce(max(m - t) FILTER (WHERE m - t > 0), 0) / {unit} AS max_late_s
     FROM (SELECT t, max(t) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS m
-          FROM (SELECT DISTINCT seq, {'ts / 1000.0' if name in MILLISECOND_LOGS else 'ts::DOUBLE'}
-                AS t FROM {name}))"""
-    for name, delay in WATERMARK_DELAY.items())
+          FROM (SELECT DISTINCT seq, ts AS t FROM {name}))"""
+    for name, delay in WATERMARK_DELAY.items()
+    for unit in ("1000::DOUBLE" if name in MILLISECOND_LOGS else "1::DOUBLE",))

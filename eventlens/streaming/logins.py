@@ -26,7 +26,7 @@ WARNING = T.StructType([
     T.StructField("last_fail_ts", T.LongType()), T.StructField("message", T.StringType()),
 ])
 LAST_EVENT = T.StructType([T.StructField("event_type", T.StringType()),
-                           T.StructField("ts", T.LongType())])
+                           T.StructField("ts", T.LongType()), T.StructField("seq", T.LongType())])
 BUFFER = T.StructType([
     T.StructField("ts", T.ArrayType(T.LongType())), T.StructField("seq", T.ArrayType(T.LongType())),
     T.StructField("event_type", T.ArrayType(T.StringType())),
@@ -52,11 +52,16 @@ def _pairs(user: int, events: pd.DataFrame, last_type, last_ts, within: int, str
 
 def _arrival_handler(within: int):
     def handle(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        events = pd.concat(list(batches)).sort_values("seq").reset_index(drop=True)
-        last_type, last_ts = state.get if state.exists else (None, None)
+        last_type, last_ts, last_seq = state.get if state.exists else (None, None, None)
+        events = pd.concat(list(batches)).drop_duplicates("seq").sort_values("seq")
+        if last_seq is not None:  # redelivered rows are not new attempts
+            events = events[events["seq"] > last_seq]
+        events = events.reset_index(drop=True)
+        if not len(events):
+            return
         out, last_type, last_ts = _pairs(int(key[0]), events, last_type, last_ts, within,
                                          lambda t, p, w: t < p + w, ARRIVAL_MESSAGE)
-        state.update((last_type, last_ts))
+        state.update((last_type, last_ts, int(events["seq"].iloc[-1])))
         if len(out):
             yield out
     return handle
@@ -99,10 +104,16 @@ def _pattern_handler(within: int):
         rest = pending[pending["ts"] > watermark]
         out, last_type, last_ts = _pairs(int(key[0]), ready, last_type, last_ts, within,
                                          lambda t, p, w: t - p < w, PATTERN_MESSAGE)
-        state.update((rest["ts"].tolist(), rest["seq"].tolist(), rest["event_type"].tolist(),
-                      last_type, last_ts))
-        if len(rest):
-            state.setTimeoutTimestamp(int(rest["ts"].min()) * 1000 + 1)
+        # A last event that nothing can follow closely enough any more is forgotten.
+        wake = [int(rest["ts"].min())] if len(rest) else []
+        if last_ts is not None and last_ts + within > watermark:
+            wake.append(last_ts + within)
+        if wake:
+            state.update((rest["ts"].tolist(), rest["seq"].tolist(), rest["event_type"].tolist(),
+                          last_type, last_ts))
+            state.setTimeoutTimestamp(max(min(wake) * 1000, state.getCurrentWatermarkMs()) + 1)
+        elif state.exists:
+            state.remove()
         if len(out):
             yield out
     return handle

@@ -4,8 +4,11 @@ deadlines kept in the state store.
 ``start_order_status_job`` gives each order one status as soon as it is
 known: paid or paid late once both a create and a pay were seen; timed out,
 or paid without a create, when the watermark passes the first event's time
-plus 15 minutes plus ``grace`` (the wait for a late second event). Paid
-orders go to the main table, the other statuses to a side table.
+plus 15 minutes. The watermark trails the latest event by ``grace``, the wait for
+late events; Spark drops what comes later still. Paid
+orders go to the main table, the other statuses to a side table. An order whose
+second event comes later still gets its final status then, as long as ``memory``
+lasts; ``latest_statuses`` gives each order's last one.
 
 ``start_order_timeout_job`` is the pattern form: events are released in
 ``(ts, seq)`` order once the watermark passes them; each create waits for
@@ -29,54 +32,61 @@ from eventlens.streaming.io import event_time, read_log_stream, start, write_bat
 STATUS = T.StructType([T.StructField("order_id", T.LongType()), T.StructField("status", T.StringType()),
                        T.StructField("known_at", T.LongType())])
 STATUS_STATE = T.StructType([T.StructField("c", T.LongType()), T.StructField("p", T.LongType()),
-                             T.StructField("done", T.BooleanType())])
+                             T.StructField("said", T.StringType())])
 
 
-def _status_handler(within: int, grace: int):
+def _status_handler(within: int, memory: int):
     def handle(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        c, p, done = state.get if state.exists else (None, None, False)
-        order = int(key[0])
-        if state.hasTimedOut:
-            state.remove()
-            if not done and (c is None) != (p is None):
-                status = "timeout" if p is None else "pay_without_create"
-                first = c if p is None else p
-                yield pd.DataFrame({"order_id": [order], "status": [status],
-                                    "known_at": [first + within + grace]})
-            return
-        events = pd.concat(list(batches))
-        creates = events.loc[events["event_type"] == CREATE, "ts"]
-        pays = events.loc[events["event_type"] == PAY, "ts"]
-        if len(creates):
-            c = int(creates.min()) if c is None else min(c, int(creates.min()))
-        if len(pays):
-            p = int(pays.min()) if p is None else min(p, int(pays.min()))
+        c, p, said = state.get if state.exists else (None, None, None)
+        if not state.hasTimedOut:
+            for events in batches:
+                for kind, t in events.groupby("event_type")["ts"].min().items():
+                    if kind == CREATE:
+                        c = int(t) if c is None else min(c, int(t))
+                    elif kind == PAY:
+                        p = int(t) if p is None else min(p, int(t))
         if c is None and p is None:
             return
-        out = None
-        if not done and c is not None and p is not None:
-            done = True
-            status = "paid" if p - c < within else "paid_late"
-            out = pd.DataFrame({"order_id": [order], "status": [status], "known_at": [max(c, p)]})
-        state.update((c, p, done))
+        watermark = state.getCurrentWatermarkMs()
         first = min(x for x in (c, p) if x is not None)
-        state.setTimeoutTimestamp((first + within + grace) * 1000)
-        if out is not None:
-            yield out
+        deadline = first + within
+        status, known = said, deadline
+        if c is not None and p is not None:
+            status, known = ("paid" if p - c < within else "paid_late"), max(c, p)
+        elif deadline * 1000 <= watermark:
+            status = "timeout" if p is None else "pay_without_create"
+        # A deadline that has passed is settled above; waking at it again is not allowed.
+        wake = deadline * 1000 if deadline * 1000 > watermark else (deadline + memory) * 1000
+        if wake > watermark:
+            state.update((c, p, status))
+            state.setTimeoutTimestamp(wake)
+        elif state.exists:
+            state.remove()
+        if status != said:
+            yield pd.DataFrame({"order_id": [int(key[0])], "status": [status], "known_at": [known]})
     return handle
 
 
-def order_status_stream(spark: SparkSession, source: str, within: int = WITHIN, grace: int = 3600,
-                        max_files: int | None = None) -> DataFrame:
-    """The stream of order statuses (``order_id, status, known_at``)."""
+def order_status_stream(spark: SparkSession, source: str, within: int = WITHIN, grace: int = 7200,
+                        max_files: int | None = None, memory: int = 30 * 86400) -> DataFrame:
+    """The stream of order statuses (``order_id, status, known_at``). Redelivered
+    rows need no care: only an order's earliest create and pay count."""
     rows = event_time(read_log_stream(spark, source, "order_log", max_files))
-    rows = (rows.withWatermark("event_time", "1 millisecond").dropDuplicates(["seq", "event_time"])
-            .select("order_id", "event_type", "ts", "event_time"))
+    rows = rows.withWatermark("event_time", f"{grace} seconds").select("order_id", "event_type", "ts", "event_time")
     return rows.groupBy("order_id").applyInPandasWithState(
-        _status_handler(within, grace), STATUS, STATUS_STATE, "append",
+        _status_handler(within, memory), STATUS, STATUS_STATE, "append",
         GroupStateTimeout.EventTimeTimeout)
 
 
+def latest_statuses(spark: SparkSession, *tables: str) -> DataFrame:
+    """The last status written for each order over the job's output tables."""
+    written = spark.read.parquet(tables[0])
+    for table in tables[1:]:
+        written = written.unionByName(spark.read.parquet(table))
+    return (written.groupBy("order_id").agg(F.max_by(F.struct("status", "message", "known_at"), "batch").alias("last"))
+            .select("order_id", "last.*"))
+
+
 def _with_message(df: DataFrame) -> DataFrame:
     msg = None
     for s, text in STATUS_MESSAGES.items():
@@ -86,7 +96,7 @@ def _with_message(df: DataFrame) -> DataFrame:
 
 
 def start_order_status_job(spark: SparkSession, source: str, paid_out: str, other_out: str,
-                           checkpoint: str, within: int = WITHIN, grace: int = 3600,
+                           checkpoint: str, within: int = WITHIN, grace: int = 7200,
                            max_files: int | None = None,
                            trigger: dict | None = None) -> StreamingQuery:
     """Write paid orders to the main table and other outcomes to a side table."""

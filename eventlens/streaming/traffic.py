@@ -4,7 +4,8 @@ Every row, whatever its behaviour, advances the event-time watermark (the
 ascending watermark of an ordered log: the latest time seen, 1 ms delay).
 Page views are therefore counted with a conditional aggregate instead of a
 filter, which Spark would push below the watermark. Redelivered rows are
-dropped on ``(seq, event_time)``; that state expires with the watermark.
+dropped per window and ``seq``: a late row still counts in every window that is
+open when it arrives, and the state of a window goes when it closes.
 """
 
 from __future__ import annotations
@@ -20,10 +21,13 @@ from eventlens.streaming.io import event_time, read_log_stream, start, upsert_pa
 ASCENDING = "1 millisecond"
 
 
-def behaviour_stream(spark: SparkSession, source: str, max_files: int | None = None) -> DataFrame:
-    """Distinct behaviour rows with ``event_time`` and the watermark set."""
+def behaviour_stream(spark: SparkSession, source: str, max_files: int | None = None,
+                     size: str = "1 hour", slide: str | None = None) -> DataFrame:
+    """Distinct behaviour rows of each ``window``, with the watermark set."""
     rows = event_time(read_log_stream(spark, source, "behavior_log", max_files))
-    return rows.withWatermark("event_time", ASCENDING).dropDuplicates(["seq", "event_time"])
+    return (rows.withWatermark("event_time", ASCENDING)
+            .withColumn("window", F.window("event_time", size, slide))
+            .dropDuplicates(["window", "seq"]))
 
 
 def start_hot_items_job(spark: SparkSession, source: str, out: str, checkpoint: str, n: int = 3,
@@ -34,8 +38,8 @@ def start_hot_items_job(spark: SparkSession, source: str, out: str, checkpoint:
     Append mode emits every item count of a window in the micro-batch that
     closes it, so ranking inside the batch sees the whole window.
     """
-    rows = behaviour_stream(spark, source, max_files)
-    counts = (rows.groupBy(F.window("event_time", size, slide), "item_id")
+    rows = behaviour_stream(spark, source, max_files, size, slide)
+    counts = (rows.groupBy("window", "item_id")
               .agg(F.count(F.when(is_page_view("behavior"), 1)).alias("cnt")))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
@@ -52,7 +56,7 @@ def start_page_view_job(spark: SparkSession, source: str, out: str, checkpoint:
                         max_files: int | None = None, trigger: dict | None = None) -> StreamingQuery:
     """Append each closed hour's page views."""
     rows = behaviour_stream(spark, source, max_files)
-    hourly = (rows.groupBy(F.window("event_time", "1 hour"))
+    hourly = (rows.groupBy("window")
               .agg(F.count(F.when(is_page_view("behavior"), 1)).alias("pv")))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
@@ -72,7 +76,7 @@ def start_unique_visitor_job(spark: SparkSession, source: str, out: str, checkpo
     hour. The state is one entry per user and open hour, never a user list.
     """
     rows = behaviour_stream(spark, source, max_files)
-    per_user = (rows.groupBy(F.window("event_time", "1 hour"), "user_id")
+    per_user = (rows.groupBy("window", "user_id")
                 .agg(F.count(F.when(is_page_view("behavior"), 1)).alias("views")))
     hourly = (per_user.groupBy("window")
               .agg(F.count(F.when(F.col("views") > 0, 1)).alias("uv")))
@@ -96,7 +100,7 @@ def start_bitmap_visitor_job(spark: SparkSession, source: str, out: str, checkpo
     holds the latest count and a retried batch writes the same rows again.
     """
     rows = behaviour_stream(spark, source, max_files)
-    slots = (rows.select(F.window("event_time", "1 hour").alias("window"),
+    slots = (rows.select("window",
                          F.when(is_page_view("behavior"), visitor_slot("user_id")).alias("slot"))
              .dropDuplicates(["window", "slot"]))
     counts = slots.groupBy("window").agg(F.count("slot").alias("uv"))
