@@ -1,14 +1,15 @@
 """Web archives in ZIP packages: write pages as WARC records into stored members, and
 read single records back by byte range through the package's own directories.
 
-A package holds ``archive/<n>.warc`` members and one ``indexes/<n>.cdx`` each, all stored
-without compression, so that every record has a fixed place in the file. Entries name
-their record, its offset in the member and its length.
+A package holds ``archive/<n>.warc.gz`` members and one ``indexes/<n>.cdx`` each. Records
+are compressed one by one and members are stored as they are, so every record has a fixed
+place in the file. Index entries name their record, its offset in the member and its length.
 """
 
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import json
 import struct
@@ -20,11 +21,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm.common import new_path, stored
+from eventlens.llm.common import new_path
 from eventlens.session import join_path
 
 MEMBER = 4 << 20  # bytes of records gathered in one member, unless one record is larger
-PACKAGE = 24 << 20  # bytes of page text in one package
 #: ZIP structures: signature and layout after it, all little-endian.
 LOCAL, CENTRAL, END = b"PK\3\4", b"PK\1\2", b"PK\5\6"
 END64, LOCATOR64 = b"PK\6\6", b"PK\6\7"
@@ -148,25 +148,25 @@ def records(read: Callable[[int, int], bytes], size: int) -> Iterator[bytes]:
     members = directory(read, size)
     for name, (at, length) in members.items():
         if name.startswith("indexes/"):
-            start, _ = members[name.replace("indexes/", "archive/").replace(".cdx", ".warc")]
+            start, _ = members[name.replace("indexes/", "archive/").replace(".cdx", ".warc.gz")]
             for line in read(at, length).splitlines():
                 entry = json.loads(line)
-                yield read(start + entry["offset"], entry["length"])
+                yield gzip.decompress(read(start + entry["offset"], entry["length"]))
 
 
 def _members(rows: Iterator[tuple[str, str, bytes, str | None]]) -> Iterator[tuple[str, bytes]]:
     """Records gathered to members of about ``MEMBER`` bytes, each followed by its index."""
     data, index, number = bytearray(), [], 0
     for row in rows:
-        record = warc_record(*row)
+        record = gzip.compress(warc_record(*row), 6, mtime=0)
         index.append(json.dumps({"key": row[0], "offset": len(data), "length": len(record)}))
         data += record
         if len(data) >= MEMBER:
-            yield f"archive/{number}.warc", bytes(data)
+            yield f"archive/{number}.warc.gz", bytes(data)
             yield f"indexes/{number}.cdx", "\n".join(index).encode()
             data, index, number = bytearray(), [], number + 1
     if index:
-        yield f"archive/{number}.warc", bytes(data)
+        yield f"archive/{number}.warc.gz", bytes(data)
         yield f"indexes/{number}.cdx", "\n".join(index).encode()
 
 
@@ -177,7 +177,7 @@ def write_archives(pages: DataFrame, path: str, key: str = "page_id", url: str =
     Of rows with equal payloads of at least ``least`` bytes, the one with the largest key
     is stored in full and the others refer to it. A null payload is empty, a null URL too.
     Packages are written by Spark's text writer, so any file system it knows will do, and
-    a lost task is simply run again.
+    a lost task is simply run again. Each task that the join deals rows to writes one package.
     """
     body = F.coalesce(payload, F.lit(""))
     # The key keeps its own type for the comparison: 10 is larger than 9.
@@ -185,9 +185,7 @@ def write_archives(pages: DataFrame, path: str, key: str = "page_id", url: str =
     first = (slim.where(F.col("size") >= least).groupBy("sum").agg(F.max("key").alias("kept"), F.count("*").alias("n"))
              .where("n > 1").select("sum", "kept"))
     rows = (pages.select(F.col(key).alias("key"), F.col(url).alias("url"), body.alias("body"), F.sha1(body).alias("sum"))
-            .join(first, "sum", "left"))
-    total = slim.agg(F.sum("size")).first()[0] or 0
-    # Repeated rows of the kept key are told apart, so only one of them is the response.
+            .join(first.hint("merge"), "sum", "left"))  # what repeats grows with the pages: never broadcast
     other = (F.octet_length("body") >= least) & (F.col("kept") != F.col("key"))
     ready = rows.select(F.col("key").cast("string"), F.coalesce("url", F.lit("")).alias("url"), "body",
                         F.when(other, F.col("kept").cast("string")).alias("refers_to"))
@@ -199,8 +197,7 @@ def write_archives(pages: DataFrame, path: str, key: str = "page_id", url: str =
             yield pa.RecordBatch.from_arrays([pa.array([chunk], pa.binary())], names=["value"])
 
     # The text writer ends each row with a line feed: the gap that zip_chunks allows for.
-    (ready.repartition(max(1, -(-total // PACKAGE))).mapInArrow(package, "value binary")
-     .select(F.col("value").cast("string")).write.text(path))
+    (ready.mapInArrow(package, "value binary").select(F.col("value").cast("string")).write.text(path))
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:

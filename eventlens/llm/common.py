@@ -63,7 +63,7 @@ def stored(df: DataFrame) -> DataFrame:
     """``df`` written once as Parquet in the shared folder and read back: later
     steps neither recompute it nor depend on any one executor."""
     path = new_path(df.sparkSession)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
