@@ -11,6 +11,7 @@ then compared in full.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -50,7 +51,10 @@ def levels(docs: DataFrame, size: int, lower: bool) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], names=["counts"])
 
     rows = docs.select("text").mapInArrow(count, "counts binary").rdd.map(lambda r: np.frombuffer(r[0], np.uint32).astype(float))
-    total = rows.treeReduce(lambda a, b: a + b) if rows.getNumPartitions() else np.zeros(SLOTS)
+    parts = rows.getNumPartitions()
+    # Eight to one at each level, so that the last step gets a few arrays at any size.
+    depth = max(2, math.ceil(math.log(max(parts, 1), 8)))
+    total = rows.treeReduce(lambda a, b: a + b, depth) if parts else np.zeros(SLOTS)
     return np.rint(4 * np.log2(1 + total / max(total.mean(), 1.0))).astype(np.uint8)
 
 
