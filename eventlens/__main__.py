@@ -11,11 +11,11 @@ from __future__ import annotations
 import argparse
 
 from eventlens.plans import (access, ads, alerts, conversion, feed, logins, marketing, orders,
-                             payments, quality, traffic)
+                             payments, quality, shoppers, traffic)
 from eventlens.session import build_session
 
 MODULES = (access, ads, alerts, conversion, feed, logins, marketing, orders, payments, quality,
-           traffic)
+           shoppers, traffic)
 
 
 def reports() -> dict:

@@ -26,6 +26,8 @@ REPORTS = (
     "province_daily_ranking",
     "fraud_daily_summary",
     "ad_cap_wall_clock_reset",
+    "ad_history_replay",
+    "ad_history_blacklist",
 )
 
 
@@ -139,6 +141,27 @@ def ad_cap_wall_clock_reset(spark: SparkSession, root: str) -> DataFrame:
                                      "counter_day")
 
 
+def ad_history_replay(spark: SparkSession, root: str) -> DataFrame:
+    """Billable clicks of each ad when the whole history runs through the cap
+    at once and counters never reset. How many clicks pass depends only on
+    their number per user and ad, so nothing needs to be ordered."""
+    groups = (clicks(spark, root, "user_id", "ad_id").groupBy("ad_id", "user_id")
+              .agg(F.count("*").alias("n")))
+    return groups.groupBy("ad_id").agg(
+        F.sum("n").alias("clicks"),
+        F.sum(F.least(F.col("n"), F.lit(MAX_CLICKS))).alias("billable"),
+        F.sum(F.greatest(F.col("n") - MAX_CLICKS, F.lit(0))).alias("dropped"),
+        F.count(F.when(F.col("n") > MAX_CLICKS, 1)).alias("capped_users"))
+
+
+def ad_history_blacklist(spark: SparkSession, root: str) -> DataFrame:
+    """The warnings of that replay: one per user and ad, on the first click
+    over the cap."""
+    numbered = ordered_scan(clicks(spark, root, "user_id", "ad_id", "ts"), ["user_id", "ad_id"],
+                            ["seq"], seq_block("seq"), [("click_no", SUM, F.lit(1))], inclusive=True)
+    return blacklist_warnings(numbered.withColumn("day", utc_day("ts"))).drop("day")
+
+
 _CLICKS = ("(SELECT *, CAST(make_timestamp((ts) * 1000000) AS DATE) AS day, row_number() OVER "
            "(PARTITION BY user_id, ad_id, CAST(make_timestamp((ts) * 1000000) AS DATE) ORDER BY seq) AS n "
            "FROM (SELECT DISTINCT * FROM ad_click_log))")
@@ -185,3 +208,17 @@ SELECT day, sum(n) AS clicks, sum(greatest(n - 100, 0)) AS dropped,
        count(DISTINCT user_id) FILTER (WHERE n > 100) AS capped_users
 FROM g GROUP BY day
 """
+
+AD_HISTORY_REPLAY_SQL = """
+WITH g AS (SELECT ad_id, user_id, count(*) AS n FROM (SELECT DISTINCT * FROM ad_click_log) GROUP BY ALL)
+SELECT ad_id, sum(n) AS clicks, sum(least(n, 100)) AS billable, sum(greatest(n - 100, 0)) AS dropped,
+       count(*) FILTER (WHERE n > 100) AS capped_users
+FROM g GROUP BY ad_id
+"""
+
+AD_HISTORY_BLACKLIST_SQL = """
+WITH c AS (SELECT *, row_number() OVER (PARTITION BY user_id, ad_id ORDER BY seq) AS n
+           FROM (SELECT DISTINCT * FROM ad_click_log))
+SELECT user_id, ad_id, seq, make_timestamp(ts * 1000000) AS ts, 'Click over100time today ' AS message
+FROM c WHERE n = 101
+"""

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.columns import floor_div, to_ts_millis
-from eventlens.operators.scan import prior_max
+from eventlens.operators.scan import LAST, ordered_scan, prior_max, time_block
 from eventlens.operators.windows import sliding_counts
 from eventlens.sources.tables import distinct_rows, read_log
 
@@ -21,12 +21,13 @@ REPORTS = (
     "marketing_by_channel_job",
     "marketing_total_job",
     "marketing_channel_share",
+    "install_attribution",
 )
 
 
 HOUR_MS = 3_600_000
 SLIDE_MS = 10_000
-UNINSTALL = "UNINSTALL"
+UNINSTALL, INSTALL, CLICK = "UNINSTALL", "INSTALL", "CLICK"
 TOTAL_CHANNEL, TOTAL_BEHAVIOR = "app marketing", "total"
 
 
@@ -77,6 +78,25 @@ def marketing_channel_share(spark: SparkSession, root: str) -> DataFrame:
                          total.alias("total"), (F.col("cnt") / total).alias("share"))
 
 
+def install_attribution(spark: SparkSession, root: str) -> DataFrame:
+    """Every app install with the same device's last promotion click before
+    it, however long ago; installs without one keep empty click columns.
+
+    The last click is found by a blocked scan, so a device id that many
+    installs share is split by time.
+    """
+    log = read_log(spark, root, "marketing_log").where(F.col("behavior").isin(INSTALL, CLICK))
+    rows = distinct_rows(log, "marketing_log", "user_id", "behavior", "channel", "ts")
+    click = F.when(F.col("behavior") == CLICK, F.struct("seq", "ts", "channel"))
+    found = ordered_scan(rows, ["user_id"], ["ts", "seq"], time_block("ts", 60_000),
+                         [("_click", LAST, click)])
+    return found.where(F.col("behavior") == INSTALL).select(
+        "seq", "user_id", to_ts_millis("ts").alias("install_ts"),
+        F.col("_click.seq").alias("click_seq"), to_ts_millis("_click.ts").alias("click_ts"),
+        F.col("_click.channel").alias("click_channel"))
+
+
+
 _MKT = """(SELECT *, max(ts) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
    AS m FROM (SELECT DISTINCT * FROM marketing_log))"""
 _MKT_WINDOWS = f"""(SELECT channel, behavior, ts // 10000 + g.i AS e FROM {_MKT}
@@ -103,3 +123,13 @@ SELECT make_timestamp(h * 3600000 * 1000) AS window_start, channel, cnt,
        sum(cnt) OVER (PARTITION BY h) AS total, cnt / sum(cnt) OVER (PARTITION BY h) AS share
 FROM c
 """
+
+INSTALL_ATTRIBUTION_SQL = """
+WITH e AS (SELECT DISTINCT * FROM marketing_log WHERE behavior IN ('INSTALL', 'CLICK')),
+c AS (SELECT *, last_value(CASE WHEN behavior = 'CLICK' THEN {'seq': seq, 'ts': ts, 'channel': channel} END
+                           IGNORE NULLS) OVER (PARTITION BY user_id ORDER BY ts, seq
+                           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS k FROM e)
+SELECT seq, user_id, make_timestamp(ts * 1000) AS install_ts, k.seq AS click_seq,
+       make_timestamp(k.ts * 1000) AS click_ts, k.channel AS click_channel
+FROM c WHERE behavior = 'INSTALL'
+"""

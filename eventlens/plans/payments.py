@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.columns import floor_div, to_ts, utc_day
-from eventlens.operators.scan import LAST, SUM, ordered_scan, time_block
+from eventlens.operators.scan import LAST, SUM, ordered_scan, prior_max, time_block
 from eventlens.session import reuse
 from eventlens.sources.tables import distinct_rows, read_log
 
@@ -30,6 +30,7 @@ REPORTS = (
     "payment_offset_distribution",
     "reconcile_payments_any_time",
     "reconcile_payments_latest",
+    "live_payment_match_job",
 )
 
 
@@ -183,7 +184,8 @@ def reconcile_payments_any_time(spark: SparkSession, root: str) -> DataFrame:
     return reconcile_on_id(payments(spark, root), receipts(spark, root))
 
 
-def reconcile_latest(pays: DataFrame, rcpts: DataFrame, tolerance: int = TOLERANCE) -> DataFrame:
+def reconcile_latest(pays: DataFrame, rcpts: DataFrame, tolerance: int = TOLERANCE,
+                     clock: str = "ts") -> DataFrame:
     """Reconcile holding at most one waiting record per side and transaction.
 
     Per ``tx_id``, records are walked by time (payments first on ties, then
@@ -195,22 +197,26 @@ def reconcile_latest(pays: DataFrame, rcpts: DataFrame, tolerance: int = TOLERAN
     not itself pair with the one before. Along a chain of such links records
     pair off from the start, so the state machine reduces to the parity of
     the position within the chain: two blocked scans, no per-key loop.
+
+    ``clock`` names the column that orders the records and against which
+    waiting ones expire, if that isn't their own time.
     """
-    recs = (pays.select("tx_id", F.lit(0).alias("side"), "seq", "ts")
-            .unionByName(rcpts.select("tx_id", F.lit(1).alias("side"), "seq", "ts")))
-    order = ["ts", "side", "seq"]
+    now = F.col(clock).alias("clock")
+    recs = (pays.select("tx_id", F.lit(0).alias("side"), "seq", "ts", now)
+            .unionByName(rcpts.select("tx_id", F.lit(1).alias("side"), "seq", "ts", now)))
+    order = ["clock", "side", "seq"]
     # First pass: the previous record and each record's position.
     prev_rec = F.struct(F.col("side"), F.col("seq"), F.col("ts"))
-    first = ordered_scan(recs, ["tx_id"], order, time_block("ts"),
+    first = ordered_scan(recs, ["tx_id"], order, time_block("clock"),
                          [("_prev", LAST, prev_rec), ("_pos", SUM, F.lit(1))])
     link = (F.col("_prev").isNotNull() & (F.col("_prev.side") != F.col("side"))
-            & (F.col("ts") - F.col("_prev.ts") <= tolerance))
-    linked = first.select("tx_id", "side", "seq", "ts", (F.col("_pos") + 1).alias("_pos"),
+            & (F.col("clock") - F.col("_prev.ts") <= tolerance))
+    linked = first.select("tx_id", "side", "seq", "clock", (F.col("_pos") + 1).alias("_pos"),
                           F.col("_prev.side").alias("prev_side"),
                           F.col("_prev.seq").alias("prev_seq"),
                           F.coalesce(link, F.lit(False)).alias("_link"))
     # Second pass: position of the latest chain start at or before each record.
-    starts = reuse(ordered_scan(linked, ["tx_id"], order, time_block("ts"),
+    starts = reuse(ordered_scan(linked, ["tx_id"], order, time_block("clock"),
                                 [("_start_pos", LAST, F.when(~F.col("_link"), F.col("_pos")))],
                                 inclusive=True))
     second = starts.where(F.col("_link") & (F.pmod(F.col("_pos") - F.col("_start_pos"), 2) == 1))
@@ -235,6 +241,16 @@ def reconcile_payments_latest(spark: SparkSession, root: str) -> DataFrame:
     return reconcile_latest(payments(spark, root), receipts(spark, root))
 
 
+def live_payment_match_job(spark: SparkSession, root: str) -> DataFrame:
+    """The same as the logs arrive: each side's clock is the latest time it has
+    seen, and records meet in the order of those clocks, late ones included."""
+    def arriving(rows: DataFrame) -> DataFrame:
+        seen = prior_max(rows.select("tx_id", "seq", "ts"), "ts")
+        return seen.withColumn("clock", F.greatest("prior_max", "ts"))
+
+    return reconcile_latest(arriving(payments(spark, root)), arriving(receipts(spark, root)), clock="clock")
+
+
 _PAY = "(SELECT DISTINCT seq, order_id, tx_id, ts FROM order_log WHERE tx_id <> '')"
 _RCPT = "(SELECT DISTINCT seq, tx_id, pay_channel, ts FROM receipt_log)"
 _PAIRS = f"""(SELECT p.tx_id, p.order_id, p.seq AS pay_seq, p.ts AS pay_ts, r.seq AS receipt_seq,

@@ -36,6 +36,7 @@ REPORTS = (
     "page_view_job",
     "unique_visitor_job",
     "bitmap_visitor_job",
+    "live_visitor_count_job",
     "feed_publish_job",
 )
 
@@ -196,7 +197,11 @@ def running_unique_visitors(spark: SparkSession, root: str) -> DataFrame:
     running count of first views per hour is a blocked scan, so an hour with
     a huge number of views is still split across tasks.
     """
-    views = page_views(spark, root, "user_id", "ts")
+    return running_slots(page_views(spark, root, "user_id", "ts"))
+
+
+def running_slots(views: DataFrame) -> DataFrame:
+    """For each of the page ``views``, its hour's distinct slots up to it."""
     hour = floor_div("ts", HOUR)
     keyed = views.select("seq", hour.alias("hour"), visitor_slot("user_id").alias("slot"))
     firsts = keyed.groupBy("hour", "slot").agg(F.min("seq").alias("seq")) \
@@ -221,6 +226,17 @@ def page_view_job(spark: SparkSession, root: str) -> DataFrame:
                     to_ts(F.col("_start") + HOUR).alias("window_end"), "pv"))
 
 
+def live_visitor_count_job(spark: SparkSession, root: str) -> DataFrame:
+    """The visitor count a live dashboard shows after every page view: as
+    ``running_unique_visitors``, without views whose hour had closed when they
+    arrived. An hour's last count is the one ``bitmap_visitor_job`` keeps."""
+    rows = with_arrival_watermark(spark, root, "user_id")
+    hour_end = (floor_div("ts", HOUR) + 1) * HOUR
+    counted = rows.where(is_page_view("behavior")).where(
+        F.col("prior_max").isNull() | (hour_end > F.col("prior_max")))
+    return running_slots(counted.select("seq", "user_id", "ts"))
+
+
 def _counted_hourly_views(spark: SparkSession, root: str) -> DataFrame:
     rows = with_arrival_watermark(spark, root, "user_id")
     start = floor_div("ts", HOUR) * HOUR
@@ -375,6 +391,14 @@ SELECT make_timestamp((h + 1) * 3600 * 1000000) AS window_end, count(DISTINCT {_
 FROM {_COUNTED_HOURS} GROUP BY h
 """
 
+LIVE_VISITOR_COUNT_JOB_SQL = f"""
+WITH r AS (SELECT *, {_PRIOR_MAX} AS m FROM (SELECT DISTINCT * FROM behavior_log))
+SELECT seq, make_timestamp((ts // 3600 + 1) * 3600 * 1000000) AS window_end,
+       count(DISTINCT {_SLOT}) OVER (PARTITION BY ts // 3600 ORDER BY seq
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS uv
+FROM r WHERE trim(behavior) = 'pv' AND (m IS NULL OR (ts // 3600 + 1) * 3600 > m)
+"""
+
 FEED_PUBLISH_JOB_SQL = """
 SELECT concat_ws(',', user_id, item_id, coalesce(CAST(category_id AS VARCHAR), ''), behavior, ts)
        AS value

@@ -12,11 +12,11 @@ import os
 import pytest
 
 from eventlens.plans import (access, ads, alerts, conversion, feed, logins, marketing, orders,
-                             payments, quality, traffic)
+                             payments, quality, shoppers, traffic)
 from tests.helpers import assert_same, duck
 
 MODULES = [access, ads, alerts, conversion, feed, logins, marketing, orders, payments, quality,
-           traffic]
+           shoppers, traffic]
 CASES = sorted(
     (m.__name__.rsplit(".", 1)[1], attr[:-4].lower())
     for m in MODULES for attr in dir(m)

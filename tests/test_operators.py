@@ -13,7 +13,7 @@ from eventlens.functions.columns import utc_text, visitor_slot
 from eventlens.operators.ranking import top_n
 from eventlens.operators.scan import LAST, MAX, SUM, ordered_scan, prior_max
 from eventlens.operators.windows import sliding_counts
-from tests.helpers import rows
+from tests.helpers import rows, write_logs
 
 
 @pytest.mark.parametrize("size,slide,ends_per_bucket",
@@ -96,20 +96,20 @@ def test_utc_text(spark):
 def _simulate_latest(pays, rcpts, tol):
     """Walk each transaction's records in order, holding at most one
     waiting record per side, as the latest-record reconciliation defines."""
-    recs = sorted([(tx, ts, 0, seq) for seq, tx, ts in pays] +
-                  [(tx, ts, 1, seq) for seq, tx, ts in rcpts])
+    recs = sorted([(tx, clock, 0, seq, ts) for seq, tx, ts, clock in pays] +
+                  [(tx, clock, 1, seq, ts) for seq, tx, ts, clock in rcpts])
     out, waiting, current = [], {}, None
 
     def leave(side, seq):
         out.append(("unmatched_pay", seq, None) if side == 0 else ("unmatched_receipt", None, seq))
 
-    for tx, ts, side, seq in recs:
+    for tx, clock, side, seq, ts in recs:
         if tx != current:
             for s, (_, wseq) in waiting.items():
                 leave(s, wseq)
             waiting, current = {}, tx
         for s in list(waiting):
-            if ts - waiting[s][0] > tol:
+            if clock - waiting[s][0] > tol:
                 leave(s, waiting.pop(s)[1])
         if 1 - side in waiting:
             other = waiting.pop(1 - side)[1]
@@ -133,7 +133,27 @@ def test_latest_reconciliation_equals_simulation(spark):
     r = spark.createDataFrame(rcpts, "seq long, tx_id string, ts long")
     got = sorted(((row.status, row.pay_seq, row.receipt_seq)
                   for row in reconcile_latest(p, r, 5).collect()), key=str)
-    assert got == _simulate_latest(pays, rcpts, 5)
+    assert got == _simulate_latest([(*x, x[2]) for x in pays], [(*x, x[2]) for x in rcpts], 5)
+
+
+def test_live_reconciliation_equals_simulation(spark, tmp_path):
+    from eventlens.plans.payments import live_payment_match_job, reconcile_payments_latest
+
+    def clocked(side):
+        return [(seq, tx, ts, max(t for _, _, t in side[:seq + 1])) for seq, tx, ts in side]
+
+    def found(job, pays, rcpts, name):
+        root = write_logs(spark, f"{tmp_path}/{name}", {
+            "order_log": [(seq, seq, "pay", tx, ts) for seq, tx, ts in pays + pays[:9]] + [(999, 1, "create", "", 900)],
+            "receipt_log": [(seq, tx, "wechat", ts) for seq, tx, ts in rcpts]})
+        return sorted(((r.status, r.pay_seq, r.receipt_seq) for r in job(spark, root).collect()), key=str)
+
+    rnd = random.Random(6)
+    # Records arrive up to 8 s out of order.
+    pays, rcpts = ([(i, f"t{rnd.randrange(4)}", i // 2 + rnd.randrange(8)) for i in range(150)] for _ in "pr")
+    assert found(live_payment_match_job, pays, rcpts, "late") == _simulate_latest(clocked(pays), clocked(rcpts), 5)
+    pays, rcpts = ([(i, tx, i // 2) for i, tx, _ in side] for side in (pays, rcpts))
+    assert found(live_payment_match_job, pays, rcpts, "live") == found(reconcile_payments_latest, pays, rcpts, "latest")
 
 
 def test_reuse_checkpoints_into_the_session_folder(spark):
