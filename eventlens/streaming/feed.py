@@ -3,10 +3,12 @@
 ``start_feed_ingest_job`` splits each micro-batch by topic, writes every
 topic's accepted events to its own typed table and the rejected messages to
 the quarantine table. Redelivered messages (same topic, partition and
-offset) are dropped within the ingest-time watermark.
+offset) are dropped for a day after the first arrived. No message is late: one
+ingested long ago is written like any other.
 
 ``start_hot_items_from_feed_job`` ranks the most viewed items per sliding
-hour straight from the ``user_behavior`` topic.
+hour straight from the ``user_behavior`` topic; run ``start_feed_quarantine_job``
+beside it to keep the messages that it can't parse.
 """
 
 from __future__ import annotations
@@ -23,12 +25,17 @@ from eventlens.streaming.io import read_log_stream, start, write_batch
 IDENTITY = ["topic", "kafka_partition", "kafka_offset"]
 
 
-def feed_stream(spark: SparkSession, source: str, redelivery_window: str = "1 hour",
+def feed_stream(spark: SparkSession, source: str, redelivery_window: str = "1 day",
                 max_files: int | None = None) -> DataFrame:
-    """Distinct feed messages as a stream."""
+    """Distinct feed messages as a stream.
+
+    The watermark runs on the time of the micro-batch, which no message can be
+    behind; on ``ingest_ts`` it would drop those of a backlog.
+    """
     msgs = read_log_stream(spark, source, "feed_messages", max_files)
-    return (msgs.withWatermark("ingest_ts", redelivery_window)
-            .dropDuplicatesWithinWatermark(IDENTITY))
+    return (msgs.withColumn("_arrived", F.current_timestamp())
+            .withWatermark("_arrived", redelivery_window)
+            .dropDuplicatesWithinWatermark(IDENTITY).drop("_arrived"))
 
 
 def start_feed_ingest_job(spark: SparkSession, source: str, out: str, checkpoint: str,
@@ -55,6 +62,17 @@ def ingest_feed_stream(msgs: DataFrame, out: str, checkpoint: str,
     return start(msgs, checkpoint, publish, "append", trigger, "feed_ingest")
 
 
+def start_feed_quarantine_job(spark: SparkSession, source: str, out: str, checkpoint: str,
+                              max_files: int | None = None,
+                              trigger: dict | None = None) -> StreamingQuery:
+    """Write only the messages that their topic's parser rejects, raw, with the reason."""
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        write_batch(feed_parser.rejected(batch), out, batch_id)
+
+    return start(feed_stream(spark, source, max_files=max_files), checkpoint, publish, "append",
+                 trigger, "feed_quarantine")
+
+
 def start_hot_items_from_feed_job(spark: SparkSession, source: str, out: str, checkpoint: str,
                                   n: int = 3, delay: str = "1 hour", max_files: int | None = None,
                                   trigger: dict | None = None) -> StreamingQuery:

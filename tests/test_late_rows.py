@@ -10,7 +10,7 @@ import shutil
 import pandas as pd
 
 from eventlens.sources.tables import SCHEMAS
-from eventlens.streaming import logins, orders, traffic
+from eventlens.streaming import feed, logins, orders, traffic
 
 ONCE = {"availableNow": True}
 START = 1_772_323_200  # a full hour
@@ -75,3 +75,27 @@ def test_a_redelivered_failure_is_no_second_failure(spark, tmp_path):
     run(logins.start_login_fail_job(spark, source, out, f"{tmp_path}/state", trigger=ONCE))
     warned = spark.read.parquet(out).collect()
     assert [(r.user_id, r.last_fail_ts.replace(tzinfo=dt.timezone.utc).timestamp()) for r in warned] == [(2, START + 1)]
+
+
+def test_every_feed_message_is_written_once_however_old(spark, tmp_path):
+    def message(offset, value, hours):
+        return "logins", 0, offset, pd.Timestamp("2026-03-01", tz="UTC") + pd.Timedelta(hours=hours), value
+
+    good, bad = "1,192.0.2.1,fail,1772323200", "1,192.0.2.1,fail"
+    source = arrive(spark, tmp_path, "feed_messages", [
+        [message(1, good, 50), message(2, bad, 50)], [message(3, good, 0), message(4, bad, 1), message(1, good, 50)]])
+    out, rejects = f"{tmp_path}/typed", f"{tmp_path}/rejects"
+
+    def offsets(path):
+        return sorted(r.kafka_offset for r in spark.read.parquet(path).collect())
+
+    def ingest():
+        run(feed.start_feed_ingest_job(spark, source, out, f"{tmp_path}/state", max_files=1, trigger=ONCE))
+        run(feed.start_feed_quarantine_job(spark, source, rejects, f"{tmp_path}/state2", max_files=1, trigger=ONCE))
+
+    ingest()
+    assert (offsets(f"{out}/logins"), offsets(f"{out}/quarantine"), offsets(rejects)) == ([1, 3], [2, 4], [2, 4])
+    # After a restart, copies of earlier messages are still known.
+    arrive(spark, tmp_path, "feed_messages", [[message(3, good, 0), message(4, bad, 1), message(5, good, 2)]])
+    ingest()
+    assert (offsets(f"{out}/logins"), offsets(f"{out}/quarantine"), offsets(rejects)) == ([1, 3, 5], [2, 4], [2, 4])
