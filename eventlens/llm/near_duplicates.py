@@ -221,27 +221,30 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80, low
     Returns for each row of ``docs`` its key, ``n_shingles`` and ``component_id``, the smallest
     key in its group. A text shorter than a shingle counts as one shingle; a text without
     words has none and joins nothing. The join is exact. Texts with equal sets are compared
-    once. Keys should be unique; rows with the same key count as linked.
+    once. Keys should be unique; rows with the same key count as linked. Rows without a key
+    join nothing and have no ``component_id``.
     """
     docs = docs.select(F.col(key).alias("doc_id"), F.col(text).alias("text"))
     sets = stored(shingle_sets(docs, size, percent, lower))
-    classes = stored(sets.where("n_shingles > 0").groupBy("h1", "h2", "n_shingles")
+    classes = stored(sets.where("n_shingles > 0 and doc_id is not null").groupBy("h1", "h2", "n_shingles")
                      .agg(F.min(F.struct("doc_id", "rare")).alias("first"))
                      .select("h1", "h2", "n_shingles", "first.*"))
     joined = components(similarity_links(docs, classes, size, percent, lower))
     group = (classes.select("h1", "h2", "n_shingles", F.col("doc_id").alias("node"))
              .join(joined, "node", "left")
              .select("h1", "h2", "n_shingles", F.coalesce("component", "node").alias("component")))
+    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
     return (sets.select("doc_id", "n_shingles", "h1", "h2").join(group, ["h1", "h2", "n_shingles"], "left")
-            .select(F.col("doc_id").alias(key), "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))
+            .select(F.col("doc_id").alias(key), "n_shingles", component.alias("component_id")))
 
 
 def without_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, key: str = "doc_id",
                             text: str = "text") -> DataFrame:
-    """The rows of ``docs`` that come first in their group, with their own columns."""
+    """The rows of ``docs`` that come first in their group, with their own columns. Rows
+    without a key stay."""
     groups = near_duplicate_groups(docs, size, percent, True, key, text)
-    first = groups.where(F.col(key) == F.col("component_id")).select(F.col(key).alias("__first")).distinct()
-    return docs.join(first, F.col(key) == F.col("__first"), "left_semi")
+    first = groups.where(F.col(key).eqNullSafe(F.col("component_id"))).select(F.col(key).alias("__first")).distinct()
+    return docs.join(first, F.col(key).eqNullSafe(F.col("__first")), "left_semi")
 
 
 def linked_documents(spark: SparkSession, root: str) -> DataFrame:

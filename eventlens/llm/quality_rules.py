@@ -102,9 +102,10 @@ def judged(docs: DataFrame, key: str = "doc_id", host: str = "source", text: str
 
 
 def kept_documents(docs: DataFrame, key: str = "doc_id", host: str = "source", text: str = "text") -> DataFrame:
-    """The rows of ``docs`` that the rules keep, with their own columns."""
+    """The rows of ``docs`` that the rules keep, with their own columns. Rows with the same
+    key, or all those without one, stay together if any of them is kept."""
     kept = judged(docs, key, host, text).where("kept").select(F.col(key).alias("__kept")).distinct()
-    return docs.join(kept, F.col(key) == F.col("__kept"), "left_semi")
+    return docs.join(kept, F.col(key).eqNullSafe(F.col("__kept")), "left_semi")
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:

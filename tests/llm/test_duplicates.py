@@ -60,10 +60,10 @@ def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
 
 
 def test_first_of_each_group_stays_with_its_columns(spark):
-    rows = [(1, "a b c d e f g", "x"), (2, "A b c d e f g", "y"), (3, None, "z"), (4, None, "z")]
+    rows = [(1, "a b c d e f g", "x"), (2, "A b c d e f g", "y"), (3, None, "z"), (4, None, "z"), (None, "a b c d e f g", "x")]
     docs = frame(spark, rows, "doc_id long, text string, component_id string")
     kept = near_duplicates.without_near_duplicates(docs)
-    assert sorted(tuple(r) for r in kept.collect()) == [rows[0], rows[2], rows[3]]
+    assert {tuple(r) for r in kept.collect()} == {rows[0], *rows[2:]}
 
 
 def test_components_of_a_long_chain(spark):

@@ -148,6 +148,12 @@ def test_style_failures_go_only_on_distrusted_hosts(spark):
     assert kept == {i for i, host, text in rows if host == "good" or text == clean}
 
 
+def test_clean_rows_without_a_key_or_host_stay(spark):
+    clean = " ".join(f"word{i}" for i in range(40))
+    docs = frame(spark, [(1, clean, "s"), (None, clean, None), (2, "too short", "s")], "doc_id long, text string, source string")
+    assert {r.doc_id for r in quality_rules.kept_documents(docs).collect()} == {1, None}
+
+
 def test_rates_of_small_hosts_are_shrunk(spark):
     rows = [(f"h{i}", j < 2 * (i % 2)) for i in range(20) for j in range(100)] + [("one", True)]
     rate = {r.host: r.rate for r in quality_rules.host_verdicts(spark.createDataFrame(rows, "host string, failed boolean")).collect()}
