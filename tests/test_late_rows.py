@@ -5,12 +5,14 @@ from __future__ import annotations
 import datetime as dt
 import glob
 import os
+import random
 import shutil
 
 import pandas as pd
 
+from eventlens.plans.payments import reconcile_latest
 from eventlens.sources.tables import SCHEMAS
-from eventlens.streaming import feed, logins, orders, traffic
+from eventlens.streaming import feed, logins, orders, payments, traffic
 
 ONCE = {"availableNow": True}
 START = 1_772_323_200  # a full hour
@@ -99,3 +101,24 @@ def test_every_feed_message_is_written_once_however_old(spark, tmp_path):
     arrive(spark, tmp_path, "feed_messages", [[message(3, good, 0), message(4, bad, 1), message(5, good, 2)]])
     ingest()
     assert (offsets(f"{out}/logins"), offsets(f"{out}/quarantine"), offsets(rejects)) == ([1, 3, 5], [2, 4], [2, 4])
+
+
+def test_one_waiting_record_per_transaction_also_after_a_restart(spark, tmp_path):
+    rng = random.Random(5)
+    pays = [(i, i, "pay", f"t{rng.randrange(4)}", START + 2 * i + rng.randrange(2)) for i in range(60)]
+    receipts = [(i, f"t{rng.randrange(4)}", "card", START + 2 * i + rng.randrange(2)) for i in range(60)]
+    folders = tmp_path / "pays", tmp_path / "receipts"
+    for folder in folders:
+        folder.mkdir()
+    outs = [f"{tmp_path}/{x}" for x in ("matched", "pay", "receipt")]
+    end = [(900, 900, "pay", "end", FAR)], [(900, "end", "card", FAR)]
+    # The logs are cut at different times, and the job starts anew for the second half.
+    for a, b in (([pays[:20], pays[15:30]], [receipts[:10], receipts[10:35]]), ([pays[30:], end[0]], [receipts[35:], end[1]])):
+        sources = arrive(spark, folders[0], "order_log", a), arrive(spark, folders[1], "receipt_log", b)
+        run(payments.start_latest_match_job(spark, *sources, *outs, f"{tmp_path}/state", delay="1 second",
+                                            max_files=1, trigger=ONCE))
+    found = [tuple(r) for out in outs for r in spark.read.parquet(out).select("status", "tx_id", "pay_seq", "receipt_seq").collect()]
+    expected = reconcile_latest(
+        spark.createDataFrame([(s, o, x, t) for s, o, _, x, t in pays], "seq long, order_id long, tx_id string, ts long"),
+        spark.createDataFrame(receipts, "seq long, tx_id string, pay_channel string, ts long"))
+    assert sorted(found, key=str) == sorted((tuple(r) for r in expected.select("status", "tx_id", "pay_seq", "receipt_seq").collect()), key=str)
