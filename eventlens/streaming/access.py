@@ -7,9 +7,10 @@ counted per URL in 10-minute windows sliding by 5 s with a watermark of
 the lateness updates its windows' counts, and each update re-ranks the
 windows it touched.
 
-Counts and rankings are append-only version tables (one folder per
-micro-batch); the current ranking of a window is its latest version. The
-count versions are the stream of revisions.
+Counts and rankings are append-only version tables; the current ranking of a
+window is its latest version. The count versions are the stream of revisions.
+They lie by the hour of their window and by micro-batch, so re-ranking reads
+the hours that a batch touched, however long the job has run.
 """
 
 from __future__ import annotations
@@ -19,8 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventlens.operators.ranking import top_n
+from eventlens.session import join_path
 from eventlens.sources.access_log import parse_lines
-from eventlens.streaming.io import read_log_stream, start, write_batch
+from eventlens.streaming.io import read_log_stream, start, upsert_partitions, write_batch
 
 
 def start_access_log_quarantine_job(spark: SparkSession, source: str, out: str, checkpoint: str,
@@ -33,9 +35,8 @@ def start_access_log_quarantine_job(spark: SparkSession, source: str, out: str,
                  "append", trigger, "access_log_quarantine")
 
 
-def latest_versions(path: str, spark: SparkSession, keys: list[str]) -> DataFrame:
-    """The newest version of each ``keys`` in a version table."""
-    versions = spark.read.parquet(path)
+def latest_versions(versions: DataFrame, keys: list[str]) -> DataFrame:
+    """The newest version of each ``keys`` in rows of a version table."""
     w = Window.partitionBy(*keys).orderBy(F.col("batch").desc())
     return versions.withColumn("_v", F.row_number().over(w)).where("_v = 1").drop("_v")
 
@@ -53,12 +54,19 @@ def start_hot_urls_job(spark: SparkSession, source: str, counts_out: str, rankin
     counts = valid.groupBy(F.window("event_time", "10 minutes", "5 seconds"), "url").count()
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        updates = batch.select(F.unix_seconds(F.col("window.end")).alias("window_end_s"), "url",
-                               F.col("count").alias("cnt"))
-        write_batch(updates, counts_out, batch_id)
-        touched = updates.select("window_end_s").distinct()
-        current = latest_versions(counts_out, spark, ["window_end_s", "url"]).join(
-            touched, "window_end_s")
+        end = F.unix_seconds(F.col("window.end"))
+        updates = batch.select(end.alias("window_end_s"), "url", F.col("count").alias("cnt"),
+                               F.floor(end / 3600).alias("hour"), F.lit(batch_id).alias("batch")).persist()
+        hours = [r.hour for r in updates.select("hour").distinct().collect()]
+        if hours:
+            upsert_partitions(updates, counts_out, "hour", "batch")
+            versions = spark.read.option("basePath", counts_out).parquet(
+                *(join_path(counts_out, f"hour={h}") for h in hours))
+            rank(versions, updates.select("window_end_s").distinct(), batch_id)
+        updates.unpersist()
+
+    def rank(versions: DataFrame, touched: DataFrame, batch_id: int) -> None:
+        current = latest_versions(versions, ["window_end_s", "url"]).join(touched, "window_end_s")
         ranked = top_n(current, ["window_end_s"], [F.col("cnt").desc(), F.col("url").asc()], n)
         write_batch(ranked.select(F.timestamp_seconds("window_end_s").alias("window_end"),
                                   F.col("rank").cast("int"), "url", "cnt"), rankings_out, batch_id)
