@@ -50,8 +50,10 @@ def start_hot_urls_job(spark: SparkSession, source: str, counts_out: str, rankin
     valid = (parsed.where(F.col("reason").isNull())
              .withColumn("event_time", F.timestamp_seconds("t"))
              .withWatermark("event_time", f"{delay + lateness} seconds")
-             .dropDuplicates(["line_id", "event_time"]))
-    counts = valid.groupBy(F.window("event_time", "10 minutes", "5 seconds"), "url").count()
+             .withColumn("window", F.window("event_time", "10 minutes", "5 seconds"))
+             # Per window: a late line still counts in those of its windows that are open.
+             .dropDuplicates(["window", "line_id"]))
+    counts = valid.groupBy("window", "url").count()
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         end = F.unix_seconds(F.col("window.end"))

@@ -252,7 +252,7 @@ def test_bus_record_shapes(spark):
     assert [tuple(r) for r in out.collect()] == [(None, "a,b")]
 
 
-def test_late_lines_revise_within_lateness_and_are_dropped_after(spark, work):
+def test_late_lines_count_in_windows_that_are_open(spark, work):
     # Made-up access-log lines for the test.
     def line(i, t, url):
         stamp = {0: "01/03/2026:00:10:00", 1: "01/03/2026:00:20:00", 41: "01/03/2026:00:19:19",
@@ -272,9 +272,9 @@ def test_late_lines_revise_within_lateness_and_are_dropped_after(spark, work):
     # Newest time 00:20:00, so the watermark is 00:18:50 (10 s delay plus 60 s
     # lateness). The line 41 s behind revises a window already emitted
     # (ending 00:19:20, before 00:19:50). The line 80 s behind is older than
-    # the watermark, and the stream drops such a row before the aggregate.
+    # the watermark and counts only in its windows that end after it.
     assert 1160 in ends[2]
-    assert ends[3] == set()
+    assert ends[3] == set(range(1135, 1721, 5))
 
 
 def test_hot_items_from_feed_stream(spark, data_dir, work):
