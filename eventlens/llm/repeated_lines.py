@@ -80,12 +80,13 @@ def repeated_runs(docs: DataFrame, least: int) -> DataFrame:
     return later if later is not None else waiting.select(*PLACE, F.col("length").cast("int").alias("length"))
 
 
-def without_repeated_lines(docs: DataFrame, least: int = 150, key: str = "doc_id", text: str = "text") -> DataFrame:
+def without_repeated_lines(docs: DataFrame, least: int = 10, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with all its columns, ``text`` without later copies of repeated line runs.
 
-    A run counts from ``least`` characters on; its first copy, by key and line, stays. A
-    null text stays null; a text that loses every line becomes empty. Rows with the same key
-    count as one document. ``removed_lines`` is added.
+    A run counts from ``least`` characters on, each line's feed included, so that single
+    template lines go too; its first copy, by key and line, stays. A null text stays null; a
+    text that loses every line becomes empty. Rows with the same key count as one document.
+    ``removed_lines`` is added.
     """
     slim = docs.select(F.col(key).alias("doc_id"), F.col(text).alias("text"))
     runs = repeated_runs(slim, least)

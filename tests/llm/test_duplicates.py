@@ -132,3 +132,9 @@ def test_lines_equal_those_of_all_runs(spark, seed, least):
                             lambda run: sum(len(p[2]) + 1 for p in run) >= least, join)
     found = repeated_lines.without_repeated_lines(frame(spark, rows), least).collect()
     assert {r.doc_id: r.text for r in found} == {k: None for k, t in rows if t is None} | expected
+
+
+def test_single_template_lines_stay_only_once(spark):
+    rows = [(1, "one\nRead more\n\nAll rights reserved."), (2, "two\n\nRead more\nyes"), (3, "All rights reserved.\n\nyes")]
+    found = {r.doc_id: r.text for r in repeated_lines.without_repeated_lines(frame(spark, rows)).collect()}
+    assert found == {1: rows[0][1], 2: "two\n\nyes", 3: "\nyes"}
