@@ -81,11 +81,12 @@ def without(data: bytes, spans: list[dict]) -> tuple[bytes, int]:
     return b"".join([*kept, data[at:]]), parts
 
 
-def without_repeated_passages(docs: DataFrame, least: int = 25, key: str = "doc_id", text: str = "text") -> DataFrame:
+def without_repeated_passages(docs: DataFrame, least: int = 12, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Each row of ``docs`` (``key`` and ``text``) without the sentences that repeat.
 
     Sentences go where a run of them with at least ``least`` words also occurs in a document
-    with a smaller key, or earlier in the same one. ``removed_parts`` and ``removed_chars``
+    with a smaller key, or earlier in the same one. ``least`` is far below the length of a
+    passage, as edits may cut its first and last sentence. ``removed_parts`` and ``removed_chars``
     tell what went. A null text stays null. Rows with the same key count as one document.
     """
     docs = docs.select(F.col(key).alias("doc_id"), F.col(text).alias("text"))

@@ -138,3 +138,12 @@ def test_single_template_lines_stay_only_once(spark):
     rows = [(1, "one\nRead more\n\nAll rights reserved."), (2, "two\n\nRead more\nyes"), (3, "All rights reserved.\n\nyes")]
     found = {r.doc_id: r.text for r in repeated_lines.without_repeated_lines(frame(spark, rows)).collect()}
     assert found == {1: rows[0][1], 2: "two\n\nyes", 3: "\nyes"}
+
+
+def test_a_passage_goes_also_if_edits_cut_its_first_and_last_sentence(spark):
+    long = " ".join(f"word{i}" for i in range(20))
+    whole = "This sentence stands in both of the texts. So does this other one. "
+    rows = [(1, f"First {long}. {whole}Then {long} ends."), (2, f"Second {long}. {whole}Then {long} stops."),
+            (3, "So does this other one. It shares a short sentence only.")]
+    found = {r.doc_id: r.text for r in repeated_passages.without_repeated_passages(frame(spark, rows)).collect()}
+    assert found == dict(rows) | {2: f"Second {long}. Then {long} stops."}
