@@ -16,8 +16,10 @@ import struct
 import uuid
 import zlib
 from collections.abc import Callable, Iterator
+from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -143,15 +145,29 @@ def directory(read: Callable[[int, int], bytes], size: int) -> dict[str, tuple[i
     return found
 
 
-def records(read: Callable[[int, int], bytes], size: int) -> Iterator[bytes]:
-    """Every record that the package's indexes list, each read by its own range."""
+def indexed(read: Callable[[int, int], bytes], size: int) -> Iterator[tuple[int, int, int]]:
+    """For each index of a package: where its member's data begins, and the index's offset and length."""
     members = directory(read, size)
     for name, (at, length) in members.items():
         if name.startswith("indexes/"):
             start, _ = members[name.replace("indexes/", "archive/").replace(".cdx", ".warc.gz")]
-            for line in read(at, length).splitlines():
-                entry = json.loads(line)
-                yield gzip.decompress(read(start + entry["offset"], entry["length"]))
+            yield start, at, length
+
+
+def records(read: Callable[[int, int], bytes], start: int, at: int, length: int) -> Iterator[bytes]:
+    """Every record that the index at ``at`` lists, each read by its own range."""
+    for line in read(at, length).splitlines():
+        entry = json.loads(line)
+        yield gzip.decompress(read(start + entry["offset"], entry["length"]))
+
+
+def opened(path: str) -> pa.NativeFile:
+    """The file at a path as Spark names it, for reads at any offset."""
+    scheme, colon, rest = path.partition(":")
+    if not colon or scheme == "file":
+        return fs.LocalFileSystem().open_input_file("/" + (rest if colon else path).lstrip("/"))
+    store, name = fs.FileSystem.from_uri(("s3" if scheme == "s3a" else scheme) + ":" + quote(rest))
+    return store.open_input_file(name)
 
 
 def _members(rows: Iterator[tuple[str, str, bytes, str | None]]) -> Iterator[tuple[str, bytes]]:
@@ -202,28 +218,43 @@ def write_archives(pages: DataFrame, path: str, key: str = "page_id", url: str =
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """The records in the ZIP packages under ``path``: ``key``, ``url``, ``record_type``,
-    ``refers_to``, ``payload_digest``, ``payload_bytes`` and ``payload`` (null for revisits)."""
+    ``refers_to``, ``payload_digest``, ``payload_bytes`` and ``payload`` (null for revisits).
+
+    Packages may have any size: tasks share their members and read each record by its own
+    range, through Arrow's file systems (local or mounted folders, HDFS, S3, GCS, Azure).
+    """
+    def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name, size in zip(*(c.to_pylist() for c in batch.columns)):
+                with opened(name) as file:
+                    found = [(name, *x) for x in indexed(lambda at, n: file.read_at(n, at), size)]
+                yield pa.RecordBatch.from_pylist([dict(zip(places.names, x)) for x in found], places)
+
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for content in batch.column(0):
-                data = memoryview(content.as_buffer())
+            for name, *place in zip(*(c.to_pylist() for c in batch.columns)):
                 out, held = [], 0
-                for record in records(lambda at, n: bytes(data[at:at + n]), len(data)):
-                    warc, http, payload = parse_record(record)
-                    kind = warc["WARC-Type"]
-                    out.append((warc["X-Page-Key"], warc["WARC-Target-URI"], kind, warc.get("X-Refers-To-Key"),
-                                warc["WARC-Payload-Digest"].removeprefix("sha1:"), int(http["Content-Length"]),
-                                payload if kind == "response" else None))
-                    held += len(record)
-                    if held >= MEMBER:
-                        yield pa.RecordBatch.from_pylist([dict(zip(schema.names, x)) for x in out], schema)
-                        out, held = [], 0
+                with opened(name) as file:
+                    for record in records(lambda at, n: file.read_at(n, at), *place):
+                        warc, http, payload = parse_record(record)
+                        kind = warc["WARC-Type"]
+                        out.append((warc["X-Page-Key"], warc["WARC-Target-URI"], kind, warc.get("X-Refers-To-Key"),
+                                    warc["WARC-Payload-Digest"].removeprefix("sha1:"), int(http["Content-Length"]),
+                                    payload if kind == "response" else None))
+                        held += len(record)
+                        if held >= MEMBER:
+                            yield pa.RecordBatch.from_pylist([dict(zip(schema.names, x)) for x in out], schema)
+                            out, held = [], 0
                 yield pa.RecordBatch.from_pylist([dict(zip(schema.names, x)) for x in out], schema)
 
+    places = pa.schema([("path", pa.string()), *((n, pa.int64()) for n in ("start", "at", "length"))])
     text = ("key", "url", "record_type", "refers_to", "payload_digest")
     schema = pa.schema([*((n, pa.string()) for n in text), ("payload_bytes", pa.int64()), ("payload", pa.binary())])
-    return (spark.read.format("binaryFile").load(path).select("content").mapInArrow(
-        unpack, ", ".join(f"{n} string" for n in text) + ", payload_bytes long, payload binary"))
+    # Only names and lengths are listed here. A fixed count keeps the short list of members spread out.
+    listed = spark.read.format("binaryFile").load(path).select("path", "length")
+    spread = (listed.mapInArrow(members, "path string, start long, at long, length long")
+              .repartition(int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    return spread.mapInArrow(unpack, ", ".join(f"{n} string" for n in text) + ", payload_bytes long, payload binary")
 
 
 def archived_pages(spark: SparkSession, root: str) -> DataFrame:

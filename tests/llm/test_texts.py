@@ -128,6 +128,17 @@ def test_archives_give_back_every_page(spark, tmp_path, monkeypatch, least, memb
     assert archives.read_archives(spark, f"{tmp_path}/none").count() == 0
 
 
+def test_reads_records_beyond_four_gigabytes(spark, tmp_path):
+    path = tmp_path / "a large #1%20.zip"
+    with open(path, "wb") as f:
+        f.truncate(5 << 30)  # a hole, which takes no disk space
+    with zipfile.ZipFile(path, "a") as z:
+        for name, data in archives._members(iter([("1", "http://a.example/", b"<p>one", None), ("2", "", b"two", None)])):
+            z.writestr(name, data)
+    found = archives.read_archives(spark, str(tmp_path)).collect()
+    assert [(r.key, r.url, bytes(r.payload)) for r in found] == [("1", "http://a.example/", b"<p>one"), ("2", "", b"two")]
+
+
 def test_measures_equal_plain_counts(spark):
     rows = [(i, None if i % 7 else "s", t) for i, t in corpus(8)] + [(99, "s", "a b c d e f g h i " * 3), (98, "s", "x y\nx y\n\n#$ x")]
     for r in quality_rules.judged(frame(spark, rows, "doc_id long, source string, text string")).collect():
