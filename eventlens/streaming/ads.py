@@ -5,10 +5,12 @@ The cap keeps one counter per user, ad and day in the state store
 table; the first click over it goes to the blacklist table. A counter is
 dropped once the watermark passes the end of its day (event-time days), or
 at the next real UTC midnight when ``reset="processing"`` (a live
-deployment, where replayed history would otherwise never reset).
+deployment, where replayed history would otherwise never reset). Redelivered
+clicks are dropped per day and ``seq``, so late clicks of an open day count.
 
 Province counts are a second query reading the passed-clicks table as a
-stream: one hour windows sliding by 5 s, from 5-second panes.
+stream: one hour windows sliding by 5 s. A late click counts in every window
+that is open when it arrives.
 """
 
 from __future__ import annotations
@@ -52,7 +54,8 @@ def _cap_handler(max_clicks: int, reset: str):
             now = state.getCurrentProcessingTimeMs()
             state.setTimeoutDuration(max(1, (now // DAY_MS + 1) * DAY_MS - now))
         else:
-            state.setTimeoutTimestamp((day + 1) * DAY_MS)
+            # A late click can arrive in the batch that closes its day.
+            state.setTimeoutTimestamp(max((day + 1) * DAY_MS, state.getCurrentWatermarkMs() + 1))
         out = rows.assign(day=day, kind=None)
         out.loc[number <= max_clicks, "kind"] = "pass"
         out.loc[number == max_clicks + 1, "kind"] = "warn"
@@ -72,7 +75,10 @@ def start_ad_cap_job(spark: SparkSession, source: str, passed_out: str, blacklis
     ``availableNow`` run would keep checking those deadlines and not end.
     """
     rows = event_time(read_log_stream(spark, source, "ad_click_log", max_files))
-    rows = rows.withWatermark("event_time", "1 millisecond").dropDuplicates(["seq", "event_time"])
+    # Without the click's own time, only the end of its day decides whether it is too late.
+    rows = (rows.withWatermark("event_time", "1 millisecond")
+            .withColumn("window", F.window("event_time", "1 day")).drop("event_time")
+            .dropDuplicates(["window", "seq"]))
     if reset == "processing":
         day = F.floor(F.unix_millis(F.current_timestamp()) / DAY_MS)
         timeout = GroupStateTimeout.ProcessingTimeTimeout
@@ -107,9 +113,8 @@ def start_province_counts_job(spark: SparkSession, passed: str, out: str, checkp
     # The cap job writes one folder per micro-batch; each new folder is picked up.
     rows = event_time(reader.parquet(join_path(passed, "batch=*")))
     rows = rows.withWatermark("event_time", "1 millisecond")
-    panes = rows.groupBy(F.window("event_time", "5 seconds"), "province").count()
-    counts = (panes.groupBy(F.window(F.window_time("window"), "1 hour", "5 seconds"), "province")
-              .agg(F.sum("count").alias("cnt")))
+    counts = (rows.groupBy(F.window("event_time", "1 hour", "5 seconds"), "province")
+              .agg(F.count("*").alias("cnt")))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch.select(F.col("window.start").alias("window_start"),

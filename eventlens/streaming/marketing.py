@@ -1,9 +1,9 @@
 """Streaming app-marketing counts over ``marketing_log`` files.
 
-One hour sliding by 10 s puts every event in 360 windows. Events are first
-counted in 10-second panes; the pane counts are then summed into the hour
-windows that contain them (a chained window aggregate in append mode), so
-the stream keeps one state row per pane and key instead of 360 per event.
+One hour sliding by 10 s puts every event in 360 windows. Redelivered events
+are dropped per window and ``seq``: a late event still counts in every window
+that is open when it arrives. The price is 360 small state rows per event,
+each of which goes when its window closes.
 """
 
 from __future__ import annotations
@@ -16,13 +16,13 @@ from eventlens.plans.marketing import TOTAL_BEHAVIOR, TOTAL_CHANNEL, UNINSTALL
 from eventlens.streaming.io import event_time, read_log_stream, start, write_batch
 
 
-def _panes(spark: SparkSession, source: str, keys: list[str], max_files: int | None) -> DataFrame:
+def _counts(spark: SparkSession, source: str, keys: list[str], max_files: int | None) -> DataFrame:
     rows = event_time(read_log_stream(spark, source, "marketing_log", max_files), unit="ms")
-    rows = rows.withWatermark("event_time", "1 millisecond").dropDuplicates(["seq", "event_time"])
+    rows = (rows.withWatermark("event_time", "1 millisecond")
+            .withColumn("window", F.window("event_time", "1 hour", "10 seconds"))
+            .dropDuplicates(["window", "seq"]))
     kept = F.when(F.col("behavior") != UNINSTALL, 1)
-    panes = rows.groupBy(F.window("event_time", "10 seconds"), *keys).agg(F.count(kept).alias("n"))
-    return (panes.groupBy(F.window(F.window_time("window"), "1 hour", "10 seconds"), *keys)
-            .agg(F.sum("n").alias("cnt")))
+    return rows.groupBy("window", *keys).agg(F.count(kept).alias("cnt"))
 
 
 def _writer(out: str, label_cols: list):
@@ -37,7 +37,7 @@ def start_marketing_by_channel_job(spark: SparkSession, source: str, out: str, c
                                    max_files: int | None = None,
                                    trigger: dict | None = None) -> StreamingQuery:
     """Append closed hour windows of non-uninstall events per channel and behaviour."""
-    counts = _panes(spark, source, ["channel", "behavior"], max_files)
+    counts = _counts(spark, source, ["channel", "behavior"], max_files)
     return start(counts, checkpoint, _writer(out, ["channel", "behavior"]), "append", trigger,
                  "marketing_by_channel")
 
@@ -46,6 +46,6 @@ def start_marketing_total_job(spark: SparkSession, source: str, out: str, checkp
                               max_files: int | None = None,
                               trigger: dict | None = None) -> StreamingQuery:
     """Append closed hour windows of all non-uninstall events."""
-    counts = _panes(spark, source, [], max_files)
+    counts = _counts(spark, source, [], max_files)
     labels = [F.lit(TOTAL_CHANNEL).alias("channel"), F.lit(TOTAL_BEHAVIOR).alias("behavior")]
     return start(counts, checkpoint, _writer(out, labels), "append", trigger, "marketing_total")

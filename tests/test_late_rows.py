@@ -12,7 +12,7 @@ import pandas as pd
 
 from eventlens.plans.payments import reconcile_latest
 from eventlens.sources.tables import SCHEMAS
-from eventlens.streaming import feed, logins, orders, payments, traffic
+from eventlens.streaming import ads, feed, logins, marketing, orders, payments, traffic
 
 ONCE = {"availableNow": True}
 START = 1_772_323_200  # a full hour
@@ -50,6 +50,48 @@ def test_late_views_count_while_their_hour_is_open(spark, tmp_path):
         assert [r[column] for r in hour.collect()] == [expected]
 
 
+def counts_by_start(spark, path):
+    found = spark.read.parquet(path).selectExpr(f"unix_seconds(window_start) - {START} as start", "cnt").collect()
+    return {r.start: r.cnt for r in found if r.start < 100_000}
+
+
+def test_late_clicks_are_capped_and_counted_while_their_windows_are_open(spark, tmp_path):
+    def click(seq, t):
+        return seq, 5, 9, "north", None, START + t
+
+    source = arrive(spark, tmp_path, "ad_click_log", [
+        [click(1, 100), click(2, 130)], [click(3, 110), click(2, 130)], [click(4, 105)], [click(5, 90_000)],
+        [click(6, 120)], [click(7, FAR - START)]])
+    passed, black, out = (f"{tmp_path}/{x}" for x in ("passed", "black", "counts"))
+    run(ads.start_ad_cap_job(spark, source, passed, black, f"{tmp_path}/state", max_clicks=2, max_files=1, trigger=ONCE))
+    assert sorted(r.seq for r in spark.read.parquet(passed).collect()) == [1, 2, 5, 7]
+    assert [r.seq for r in spark.read.parquet(black).collect()] == [3]
+
+    late = tmp_path / "late"
+    late.mkdir()
+    source = arrive(spark, late, "ad_click_log", [[click(1, 100), click(2, 130)], [click(8, 180)], [click(3, 110)], [click(7, FAR - START)]])
+    for k in range(4):
+        (late / f"batch={k}").mkdir()
+        shutil.copy2(f"{source}/{k:03d}.parquet", late / f"batch={k}")
+    run(ads.start_province_counts_job(spark, str(late), out, f"{tmp_path}/state2", max_files=1, trigger=ONCE))
+    assert counts_by_start(spark, out)[0] == 4
+
+
+def test_late_marketing_events_count_while_their_windows_are_open(spark, tmp_path):
+    columns = [f.name for f in SCHEMAS["marketing_log"].fields]
+
+    def event(seq, t):
+        known = {"seq": seq, "ts": (START + t) * 1000, "behavior": "CLICK", "channel": "web", "user_id": "u"}
+        return tuple(known[c] for c in columns)
+
+    source = arrive(spark, tmp_path, "marketing_log", [
+        [event(1, 100), event(2, 130)], [event(4, 180)], [event(3, 110), event(2, 130)], [event(5, FAR - START)]])
+    for job in (marketing.start_marketing_by_channel_job, marketing.start_marketing_total_job):
+        out = f"{tmp_path}/{job.__name__}"
+        run(job(spark, source, out, f"{out}-state", max_files=1, trigger=ONCE))
+        assert counts_by_start(spark, out)[0] == 4
+
+
 def test_orders_end_with_one_status_also_after_their_deadline(spark, tmp_path):
     def event(seq, order, kind, t):
         return seq, order, kind, "tx" if kind == "pay" else "", START + t
