@@ -123,7 +123,8 @@ def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np
     power, back = powers(len(values) + 1)
     total = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(values * power[:len(values)], out=total[1:])
-    return mix((total[ends] - total[starts]) * back[starts] + (ends - starts).astype(np.uint64))
+    # The length is spread before it is added: zeros at the end count too.
+    return mix((total[ends] - total[starts]) * back[starts] + (ends - starts).astype(np.uint64) * _BASE)
 
 
 def windows(words: np.ndarray, size: int) -> np.ndarray:
