@@ -5,6 +5,7 @@ distinct shingles without the texts."""
 from __future__ import annotations
 
 import base64
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -125,10 +126,24 @@ def merged_fingerprints(df: DataFrame, by: str, column: str = "fingerprint", k:
 def compared_texts(pairs: DataFrame, text: str = "text", edited: str = "edited",
                    following: str = "following") -> DataFrame:
     """Fingerprint a text and its edited form, and estimate how alike the text is to
-    that form and to the ``following`` text. Replaces the three text columns."""
-    made = (pairs.withColumn("fingerprint", fingerprint(text))
-            .withColumn("edited_fingerprint", fingerprint(edited))
-            .withColumn("following_fingerprint", fingerprint(following)))
-    return (made.withColumn("near_edited", estimated_resemblance("fingerprint", "edited_fingerprint"))
-            .withColumn("near_next", estimated_resemblance("fingerprint", "following_fingerprint"))
-            .drop(text, edited, following, "following_fingerprint"))
+    that form and to the ``following`` text. Replaces the three text columns.
+
+    One step does it all, so that texts go to Python once and only sketches come back.
+    """
+    texts = (text, edited, following)
+    kept = pairs.drop(*texts).schema
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            made = [[], [], [], []]
+            for own in zip(*(utf8(batch.column(c)) for c in texts)):
+                a, b, c = (sketch(shingles(x, SHINGLE)) for x in own)
+                for column, value in zip(made, (encode(a), encode(b), resemblance(a, b), resemblance(a, c))):
+                    column.append(value)
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(c) for c in kept.names), *map(pa.array, made, (pa.string(), pa.string(), pa.float64(), pa.float64()))],
+                names=[*kept.names, "fingerprint", "edited_fingerprint", "near_edited", "near_next"])
+
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.fields)
+    return pairs.select(*kept.names, *texts).mapInArrow(
+        compare, f"{schema}, fingerprint string, edited_fingerprint string, near_edited double, near_next double")

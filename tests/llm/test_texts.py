@@ -251,3 +251,23 @@ def test_shared_lines_are_a_longest_common_subsequence():
         places = sorted(page_text.shared_lines(a, b))
         rest = iter(b)
         assert len(places) == best[-1][-1] and all(a[i] in rest for i in places)
+
+
+def test_compared_texts_equal_a_plain_comparison(spark):
+    texts = [t or "" for _, t in corpus(12, 50)]
+    rows = [(i, t, t[:len(t) // 2] + "changed end", texts[i - 1]) for i, t in enumerate(texts)]
+    found = {r.doc_id: r for r in fingerprints.compared_texts(
+        frame(spark, rows, "doc_id long, text string, edited string, following string")).collect()}
+
+    def shingles(text):
+        words = WORD.findall(text)
+        return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
+
+    def likeness(a, b):
+        a, b = shingles(a), shingles(b)
+        return len(a & b) / len(a | b) if a | b else 1.0
+
+    for i, text, edited, following in rows:
+        assert found[i].near_edited == pytest.approx(likeness(text, edited))
+        assert found[i].near_next == pytest.approx(likeness(text, following))
+        assert (found[i].fingerprint == found[i - 1 if i else len(rows) - 1].fingerprint) == (shingles(text) == shingles(following))
