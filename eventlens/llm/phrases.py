@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 from eventlens.llm.common import LOWER, mix, range_hashes, stored, utf8
 from eventlens.session import join_path
 
-CHUNK = 1 << 22  # bytes of text taken at once; a longer text is taken whole
+CHUNK = 1 << 20  # bytes of text taken at once; a longer text is taken whole
 SLICE = 1 << 18  # bytes hashed at once
-HELD = 1 << 22  # counts of different sequences that a task holds before it passes them on
+HELD = 1 << 21  # counts of different sequences that a task holds before it passes them on
 CAPACITY = 1 << 20  # counters of a summary
 MARKS = 27  # the bitmap has 2 ** 27 bits: 16 MB
 _BASE = np.uint64(0xD1342543DE82EF95)
@@ -86,7 +86,7 @@ def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray
     order = np.argsort(keys, kind="stable")
     keys, counts = keys[order], counts[order]
     first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
-    return keys[first], np.add.reduceat(counts, first)
+    return keys[first], np.add.reduceat(counts, first, dtype=counts.dtype)
 
 
 class Summary:
@@ -113,7 +113,7 @@ class Summary:
         self.keys, self.counts = summed(np.concatenate(keys), np.concatenate(counts))
         self.waiting = []
         over = len(self.keys) - self.capacity
-        if over > 0:
+        if over > 0:  # the smallest counters go, and all others fall by as much
             off = min(int(np.partition(self.counts, over - 1)[over - 1]), self.threshold - 1 - self.lost)
             left = self.counts > off
             self.keys, self.counts, self.lost = self.keys[left], self.counts[left] - off, self.lost + off
@@ -123,11 +123,15 @@ class Summary:
         return self.keys[self.counts + self.lost >= self.threshold]
 
 
+def part_bits(spark: SparkSession) -> int:
+    """Hashes are dealt to 2 to this power parts, each added up in one task."""
+    return min(max(6, int(spark.conf.get("spark.sql.shuffle.partitions")).bit_length() + 1), 16)
+
+
 def marked_sequences(texts: DataFrame, longest: int, threshold: int, capacity: int = CAPACITY) -> np.ndarray:
     """A bitmap that has the mark of every word sequence with ``threshold`` occurrences in its
     language. Nothing else reaches the driver."""
-    shuffled = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    bits = min(max(6, (shuffled - 1).bit_length()), 16)  # 2 ** bits parts
+    bits = part_bits(texts.sparkSession)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def parts() -> pa.RecordBatch:
@@ -135,7 +139,7 @@ def marked_sequences(texts: DataFrame, longest: int, threshold: int, capacity: i
             part = (keys >> np.uint64(64 - bits)).astype(np.int64)
             cuts = np.searchsorted(part, np.arange((1 << bits) + 1)).tolist()
             low = (keys >> np.uint64(32 - bits)).astype(np.uint32)
-            rows = [(p, low[a:b].tobytes(), counts[a:b].astype(np.uint32).tobytes())
+            rows = [(p, low[a:b].tobytes(), counts[a:b].tobytes())
                     for p, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
             return pa.RecordBatch.from_pylist([dict(zip(("part", "keys", "counts"), r)) for r in rows], schema=schema)
 
@@ -145,7 +149,8 @@ def marked_sequences(texts: DataFrame, longest: int, threshold: int, capacity: i
             for lang, data in texts_by_language(batch):
                 hashes, _, _, pieces = words(data, lang)
                 for _, _, found in sequences(hashes, pieces, longest):
-                    held.append(np.unique(found, return_counts=True))
+                    keys, counts = np.unique(found, return_counts=True)
+                    held.append((keys, counts.astype(np.uint32)))
                 if sum(len(k) for k, _ in held) > HELD:
                     yield parts()
                     held = []
@@ -153,26 +158,19 @@ def marked_sequences(texts: DataFrame, longest: int, threshold: int, capacity: i
             yield parts()
 
     def survivors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def marks() -> pa.RecordBatch:
+        summary, part = Summary(threshold, capacity), None
+        for batch in batches:
+            part = batch.column(0)[:1]
+            for keys, counts in zip(batch.column(1), batch.column(2)):
+                summary.add(np.frombuffer(keys.as_buffer(), np.uint32), np.frombuffer(counts.as_buffer(), np.uint32))
+        if part:
             found = np.zeros(1 << (MARKS - bits), np.uint8)
             found[summary.frequent() >> np.uint32(32 - MARKS + bits)] = 1
-            return pa.RecordBatch.from_arrays([pa.array([at], pa.int32()), pa.array([np.packbits(found).tobytes()])],
-                                              names=["part", "marks"])
-
-        at, summary = None, None
-        for batch in batches:
-            for part, keys, counts in zip(*(c.to_pylist() for c in batch.columns)):
-                if part != at:
-                    if summary:
-                        yield marks()
-                    at, summary = part, Summary(threshold, capacity)
-                summary.add(np.frombuffer(keys, np.uint32), np.frombuffer(counts, np.uint32).astype(np.int64))
-        if summary:
-            yield marks()
+            yield pa.RecordBatch.from_arrays([part, pa.array([np.packbits(found).tobytes()])], names=["part", "marks"])
 
     found = np.zeros((1 << bits, 1 << (MARKS - bits - 3)), np.uint8)
     rows = (texts.mapInArrow(count, "part int, keys binary, counts binary")
-            .repartition("part").sortWithinPartitions("part").mapInArrow(survivors, "part int, marks binary"))
+            .repartitionById(1 << bits, "part").mapInArrow(survivors, "part int, marks binary"))
     for part, marks in rows.collect():
         found[part] = np.frombuffer(marks, np.uint8)
     return found.ravel()
@@ -185,32 +183,81 @@ def gathered(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array
     return pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data[places])).cast(pa.string())
 
 
+COUNTED = pa.schema([("part", pa.int32()), ("lang", pa.string()), ("size", pa.int32()), ("phrase", pa.string()), ("f", pa.int64())])
+
+
+class Counts:
+    """Exact counts of phrases; equal ones are added up whenever many have come together."""
+
+    def __init__(self):
+        self.tables, self.rows = [COUNTED.empty_table()], 0
+
+    def add(self, table: pa.Table) -> None:
+        self.tables.append(table)
+        self.rows += len(table)
+        if self.rows > HELD:
+            self.tables = [self.total()]
+            self.rows = len(self.tables[0])
+
+    def total(self) -> pa.Table:
+        added = pa.concat_tables(self.tables).group_by(COUNTED.names[:4], use_threads=False).aggregate([("f", "sum")])
+        return added.rename_columns([*COUNTED.names[:4], "f"])
+
+
 def frequent_sequences(docs: DataFrame, longest: int = 5, threshold: int = 100, capacity: int = CAPACITY) -> DataFrame:
     """Exact counts of all word sequences of up to ``longest`` words that occur ``threshold``
-    times in their language: ``lang, size, phrase, f``. The row with size 0 counts all words."""
+    times in their language: ``lang, size, phrase, f``. The row with size 0 counts all words.
+
+    Each task sends what it has counted as one packed table to each part of the hashes.
+    """
     texts = docs.select(F.col("lang").cast("string").alias("lang"), "text")
     marks = docs.sparkSession.sparkContext.broadcast(marked_sequences(texts, longest, threshold, capacity))
-    schema = pa.schema([("lang", pa.string()), ("size", pa.int32()), ("phrase", pa.string()), ("f", pa.int64())])
-
-    def rows(lang: str, size: int, phrases: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.repeat(lang, len(counts)), pa.repeat(pa.scalar(size, pa.int32()), len(counts)),
-                                           phrases, pa.array(counts, pa.int64())], schema=schema)
+    bits = part_bits(docs.sparkSession)
+
+    def packed(table: pa.Table) -> pa.RecordBatch:
+        table = table.sort_by("part")
+        cuts = np.searchsorted(table["part"].to_numpy(), np.arange((1 << bits) + 1)).tolist()
+        rows = []
+        for part, (a, b) in enumerate(zip(cuts, cuts[1:])):
+            if b > a:
+                out = pa.BufferOutputStream()
+                with pa.ipc.new_stream(out, COUNTED) as writer:
+                    writer.write_table(table.slice(a, b - a).combine_chunks())
+                rows.append((part, out.getvalue().to_pybytes()))
+        return pa.RecordBatch.from_arrays([pa.array([p for p, _ in rows], pa.int32()), pa.array([t for _, t in rows], pa.binary())],
+                                          names=["part", "counts"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = Counts()
         for batch in batches:
             for lang, data in texts_by_language(batch):
                 hashes, starts, ends, pieces = words(data, lang)
-                yield rows(lang, 0, pa.array([""]), np.array([len(hashes)]))
+                held.add(pa.table([[0], [lang], [0], [""], [len(hashes)]], schema=COUNTED))
                 for size, first, found in sequences(hashes, pieces, longest):
                     at = (found >> np.uint64(64 - MARKS)).astype(np.int64)
                     kept = np.flatnonzero(marks.value[at >> 3] >> (7 - (at & 7)).astype(np.uint8) & 1)
-                    _, which, counts = np.unique(found[kept], return_index=True, return_counts=True)
+                    keys, which, counts = np.unique(found[kept], return_index=True, return_counts=True)
                     begin = first[kept[which]]
-                    yield rows(lang, size, gathered(data, starts[begin], ends[begin + size - 1]), counts)
-
-    return (texts.mapInArrow(count, "lang string, size int, phrase string, f long")
-            .groupBy("lang", "size", "phrase").agg(F.sum("f").alias("f"))
-            .where((F.col("f") >= threshold) | (F.col("size") == 0)))
+                    held.add(pa.table([
+                        pa.array((keys >> np.uint64(64 - bits)).astype(np.int32)), pa.repeat(lang, len(keys)),
+                        pa.repeat(pa.scalar(size, pa.int32()), len(keys)),
+                        gathered(data, starts[begin], ends[begin + size - 1]), pa.array(counts)], schema=COUNTED))
+            if held.rows > HELD // 2:
+                yield packed(held.total())
+                held = Counts()
+        yield packed(held.total())
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = Counts()
+        for batch in batches:
+            for counts in batch.column(1):
+                held.add(pa.ipc.open_stream(counts.as_buffer()).read_all())
+        total = held.total()
+        often = pc.or_(pc.greater_equal(total["f"], threshold), pc.equal(total["size"], 0))
+        yield from total.filter(often).drop_columns("part").to_batches()
+
+    return (texts.mapInArrow(count, "part int, counts binary").repartitionById(1 << bits, "part")
+            .mapInArrow(add, "lang string, size int, phrase string, f long"))
 
 
 def _part(first: Column | int, size: Column) -> Column:
