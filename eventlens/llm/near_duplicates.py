@@ -11,7 +11,6 @@ then compared in full.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,6 +23,7 @@ from eventlens.llm.graphs import components
 from eventlens.session import join_path
 
 SLOTS = 1 << 20  # counters that tell common from rare shingles; their memory is fixed
+SEGMENTS = 64  # parts in which the counters are added up
 BLOCK = 256  # sets compared with each other in one task
 SURE = 8  # shingles that sets must share among their rarest before texts are compared
 FEW = 8  # members of an inverted list that are paired as rows; longer lists go in blocks
@@ -38,24 +38,37 @@ def spare(sizes, percent: int):
 def levels(docs: DataFrame, size: int, lower: bool) -> np.ndarray:
     """How common the shingles of each hash slot are in the whole corpus, as small numbers.
 
-    Every text is counted into ``SLOTS`` counters, added up in a tree; nothing else is
-    gathered. The result only orders shingles: a slot that looks more common than it is
-    costs time, never a link.
+    Every text is counted into ``SLOTS`` counters. Tasks deal theirs out in ``SEGMENTS``, each
+    of which is added up in one task, so the driver gets one finished table of fixed size. It
+    only orders shingles: a slot that looks more common than it is costs time, never a link.
     """
+    width = SLOTS // SEGMENTS
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(SLOTS, np.uint32)
         for batch in batches:
             found = [shingles(LOWER[x] if lower else x, size) >> np.uint64(44) for x in utf8(batch.column(0))]
             for at in range(0, len(found), 1000):
                 total += np.bincount(np.concatenate(found[at:at + 1000]).astype(np.int64), minlength=SLOTS).astype(np.uint32)
-        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], names=["counts"])
+        if total.any():
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(SEGMENTS, dtype=np.int32)),
+                                              pa.array([x.tobytes() for x in total.reshape(-1, width)], pa.binary())],
+                                             names=["segment", "counts"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, segment = np.zeros(width, np.float32), None
+        for batch in batches:
+            segment = batch.column(0)[:1]
+            for counts in batch.column(1):
+                total += np.frombuffer(counts.as_buffer(), np.uint32)
+        if segment:
+            yield pa.RecordBatch.from_arrays([segment, pa.array([total.tobytes()], pa.binary())], names=["segment", "counts"])
 
-    rows = docs.select("text").mapInArrow(count, "counts binary").rdd.map(lambda r: np.frombuffer(r[0], np.uint32).astype(float))
-    parts = rows.getNumPartitions()
-    # Eight to one at each level, so that the last step gets a few arrays at any size.
-    depth = max(2, math.ceil(math.log(max(parts, 1), 8)))
-    total = rows.treeReduce(lambda a, b: a + b, depth) if parts else np.zeros(SLOTS)
-    return np.rint(4 * np.log2(1 + total / max(total.mean(), 1.0))).astype(np.uint8)
+    total = np.zeros((SEGMENTS, width), np.float32)
+    for segment, counts in (docs.select("text").mapInArrow(count, "segment int, counts binary")
+                            .repartitionById(SEGMENTS, "segment").mapInArrow(add, "segment int, counts binary").collect()):
+        total[segment] = np.frombuffer(counts, np.float32)
+    return np.rint(4 * np.log2(1 + total.ravel() / max(total.mean(dtype=float), 1.0))).astype(np.uint8)
 
 
 def shingle_sets(docs: DataFrame, size: int, percent: int, lower: bool) -> DataFrame:
@@ -79,8 +92,10 @@ def shingle_sets(docs: DataFrame, size: int, percent: int, lower: bool) -> DataF
                 names=["doc_id", "n_shingles", "h1", "h2", "rare"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(
-        describe, f"doc_id {kind}, n_shingles long, h1 long, h2 long, rare array<long>")
+    sets = stored(docs.select("doc_id", "text").mapInArrow(
+        describe, f"doc_id {kind}, n_shingles long, h1 long, h2 long, rare array<long>"))
+    order.destroy()
+    return sets
 
 
 def boundary(sets: DataFrame, percent: int) -> int:
@@ -106,10 +121,12 @@ def meeting_keys(sets: DataFrame, percent: int) -> DataFrame:
     # above it list pairs too, for their partners just above.
     small = F.when(F.col("n_shingles") * percent < 100 * limit, pairs)
     large = F.when(F.col("n_shingles") >= limit, F.col("rare"))
-    none = F.array().cast("array<long>")
     need = F.when(small.isNull(), F.size("rare") - lacks).otherwise(1)
-    return (sets.where("n_shingles > 1")
-            .select("doc_id", need.alias("need"), F.explode(F.concat(F.coalesce(small, none), F.coalesce(large, none))).alias("key")))
+    keys = F.concat(*(F.coalesce(x, F.array().cast("array<long>")) for x in (small, large)))
+    if percent <= 50:
+        # Sets so small that one shared shingle can be enough have no pair in common.
+        keys = F.array_distinct(F.when(F.col("n_shingles") * percent <= 100, F.concat(keys, "rare")).otherwise(keys))
+    return sets.select("doc_id", need.alias("need"), F.explode(keys).alias("key"))
 
 
 def overlaps(sets: list[np.ndarray]) -> np.ndarray:
@@ -225,7 +242,7 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80, low
     join nothing and have no ``component_id``.
     """
     docs = docs.select(F.col(key).alias("doc_id"), F.col(text).alias("text"))
-    sets = stored(shingle_sets(docs, size, percent, lower))
+    sets = shingle_sets(docs, size, percent, lower)
     classes = stored(sets.where("n_shingles > 0 and doc_id is not null").groupBy("h1", "h2", "n_shingles")
                      .agg(F.min(F.struct("doc_id", "rare")).alias("first"))
                      .select("h1", "h2", "n_shingles", "first.*"))

@@ -59,6 +59,14 @@ def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
     assert {r.component_id for r in found} == {0}
 
 
+@pytest.mark.parametrize("percent", [20, 33, 50])
+def test_tiny_sets_link_by_one_shingle(spark, percent):
+    texts = ["a b c", "a b c d", "a b c d e", "x y z", "w x y z", "x y z v w", "p q r s", "q r s t", "one two"]
+    rows = list(enumerate(texts))
+    found = near_duplicates.near_duplicate_groups(frame(spark, rows), 3, percent)
+    assert {r.doc_id: r.component_id for r in found.collect()} == groups_of(sets_of(rows, 3), percent)
+
+
 def test_first_of_each_group_stays_with_its_columns(spark):
     rows = [(1, "a b c d e f g", "x"), (2, "A b c d e f g", "y"), (3, None, "z"), (4, None, "z"), (None, "a b c d e f g", "x")]
     docs = frame(spark, rows, "doc_id long, text string, component_id string")
