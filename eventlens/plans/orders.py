@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.functions.columns import floor_div, to_ts
-from eventlens.operators.scan import LAST, ordered_scan, prior_max
+from eventlens.operators.patterns import match_followed_by
+from eventlens.operators.scan import prior_max
 from eventlens.plans.payments import payments, receipts, reconcile
 from eventlens.sources.tables import distinct_rows, read_log
 
@@ -33,6 +34,7 @@ REPORTS = (
     "order_status_job",
     "order_status_stream",
     "order_deadline_check",
+    "order_deadline_job",
     "order_hourly_kpis",
     "order_settlement",
 )
@@ -59,22 +61,14 @@ def order_events(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------- pattern view
 
 def match_creates(events: DataFrame, within: int = WITHIN) -> DataFrame:
-    """Every ``create`` with the first ``pay`` of its order after it in
-    (ts, seq) order (``pay_seq``/``pay_ts``, NULL if none) and ``matched``:
-    that pay came less than ``within`` seconds later.
-
-    A backward blocked scan carries the next pay to each row, so an order
-    with an enormous number of events is still split over tasks.
-    """
-    rev = events.withColumn("_nts", -F.col("ts")).withColumn("_nseq", -F.col("seq"))
-    next_pay = F.when(F.col("event_type") == PAY, F.struct(F.col("ts"), F.col("seq")))
-    scanned = ordered_scan(rev, ["order_id"], ["_nts", "_nseq"], F.floor(F.col("_nts") / 60),
-                           [("_next_pay", LAST, next_pay)])
-    creates = scanned.where(F.col("event_type") == CREATE)
-    return creates.select(
+    """Every ``create`` with the next ``pay`` of its order after it in
+    (ts, seq) order, if that came less than ``within`` seconds later:
+    ``matched``, ``pay_seq`` and ``pay_ts_s``."""
+    found = match_followed_by(events, ["order_id"], [f"event_type = '{CREATE}'", f"event_type = '{PAY}'"], within)
+    return found.select(
         "order_id", F.col("seq").alias("create_seq"), F.col("ts").alias("create_ts_s"),
-        F.col("_next_pay.seq").alias("pay_seq"), F.col("_next_pay.ts").alias("pay_ts_s"),
-        F.coalesce(F.col("_next_pay.ts") - F.col("ts") < within, F.lit(False)).alias("matched"))
+        F.get("next", F.lit(0))["seq"].alias("pay_seq"), F.get("next", F.lit(0))["ts"].alias("pay_ts_s"),
+        F.col("next").isNotNull().alias("matched"))
 
 
 def orders_paid_in_time(spark: SparkSession, root: str) -> DataFrame:
@@ -161,6 +155,32 @@ def order_deadline_check(spark: SparkSession, root: str, within: int = WITHIN) -
                         to_ts(F.col("c.ts") + within).alias("deadline"))
 
 
+def order_deadline_job(spark: SparkSession, root: str, within: int = WITHIN) -> DataFrame:
+    """The verdict that a live job gives at each created order's deadline: a
+    pay counts if it is stamped in time and also arrives before the log's
+    clock, the latest time seen so far, has passed the deadline. Orders whose
+    first pay arrives before their first create are left out.
+
+    A pay is in time when the later of its own time and the clock before it is
+    within the deadline, so its order only has to keep the least of these: one
+    aggregate without a join, whatever the number of events of an order.
+    """
+    events = prior_max(order_events(spark, root), "ts").where(F.col("event_type").isin(CREATE, PAY))
+    is_pay = F.col("event_type") == PAY
+    per_order = events.groupBy("order_id").agg(
+        F.min(F.when(~is_pay, F.struct("seq", "ts"))).alias("c"), F.min(F.when(is_pay, F.col("seq"))).alias("first_pay"),
+        F.min(F.when(is_pay, F.greatest("ts", "prior_max"))).alias("known"))
+    created = per_order.where(F.col("c").isNotNull() & (F.col("first_pay").isNull() | (F.col("first_pay") > F.col("c.seq"))))
+    deadline = F.col("c.ts") + within
+    status = F.when(F.col("known") <= deadline, "paid").otherwise("timeout")
+    return created.select("order_id", status.alias("status"), deadline_message(status).alias("message"),
+                          to_ts(deadline).alias("deadline"))
+
+
+def deadline_message(status: F.Column) -> F.Column:
+    return F.when(status == "paid", DEADLINE_MESSAGES["paid"]).otherwise(DEADLINE_MESSAGES["timeout"])
+
+
 def order_settlement(spark: SparkSession, root: str) -> DataFrame:
     """Each order's status and whether a provider receipt confirmed its payment."""
     out = order_outcomes(order_events(spark, root))
@@ -259,3 +279,14 @@ SELECT o.order_id, o.status,
             ELSE 'no_payment' END AS receipt_status
 FROM {_OUTCOMES} o
 """
+
+ORDER_DEADLINE_JOB_SQL = f"""
+WITH e AS (SELECT *, max(ts) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS clock FROM {_ORDERS}),
+c AS (SELECT order_id, min(seq) AS seq, arg_min(ts, seq) + 900 AS deadline FROM e WHERE event_type = 'create' GROUP BY order_id)
+SELECT order_id, CASE WHEN paid THEN 'paid' ELSE 'timeout' END AS status,
+       CASE WHEN paid THEN 'order payed sucessfully' ELSE 'order timeout' END AS message,
+       make_timestamp(deadline * 1000000) AS deadline
+FROM (SELECT *, EXISTS (SELECT 1 FROM e WHERE e.order_id = c.order_id AND e.event_type = 'pay' AND e.ts <= c.deadline
+                        AND (e.clock IS NULL OR e.clock <= c.deadline)) AS paid
+      FROM c WHERE NOT EXISTS (SELECT 1 FROM e WHERE e.order_id = c.order_id AND e.event_type = 'pay' AND e.seq < c.seq))
+"""
