@@ -16,7 +16,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventlens.functions.columns import is_page_view, visitor_slot
 from eventlens.operators.ranking import top_n
-from eventlens.streaming.io import event_time, read_log_stream, start, upsert_partitions, write_batch
+from eventlens.operators.scan import SUM, ordered_scan, seq_block
+from eventlens.streaming.io import (batch_folder, event_time, read_log_stream, start, upsert_partitions,
+                                    write_batch)
 
 ASCENDING = "1 millisecond"
 
@@ -112,3 +114,44 @@ def start_bitmap_visitor_job(spark: SparkSession, source: str, out: str, checkpo
         upsert_partitions(latest, out, "window_end_s")
 
     return start(counts, checkpoint, publish, "update", trigger, "bitmap_visitors")
+
+
+def start_live_visitor_count_job(spark: SparkSession, source: str, out: str, hourly_out: str, checkpoint: str,
+                                 max_files: int | None = None, trigger: dict | None = None) -> StreamingQuery:
+    """Write the hour's visitor count anew for every page view, in arrival order.
+
+    The state knows each visitor slot of the open hours, so every micro-batch learns which
+    slots are new in it. Their first views are added up in arrival order on top of the count
+    that the batch before left. ``hourly_out`` holds the latest count of each hour; the counts
+    of open hours also go from batch to batch beside ``out``, so a retried batch starts from
+    the same numbers.
+    """
+    rows = behaviour_stream(spark, source, max_files).select(
+        "seq", "window", F.when(is_page_view("behavior"), visitor_slot("user_id")).alias("slot"))
+    new = rows.dropDuplicates(["window", "slot"]).select(F.lit(None).cast("long").alias("seq"), "window", "slot")
+    carried = out.rstrip("/") + "_open_hours"
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        batch = (batch.where(F.col("slot").isNotNull())
+                 .select("seq", F.unix_seconds("window.end").alias("hour"), "slot").persist())
+        views = batch.where(F.col("seq").isNotNull())
+        first = (views.join(batch.where(F.col("seq").isNull()).select("hour", "slot"), ["hour", "slot"])
+                 .groupBy("hour", "slot").agg(F.min("seq").alias("seq")).select("seq", F.lit(1).alias("first")))
+        counted = ordered_scan(views.join(first, "seq", "left"), ["hour"], ["seq"], seq_block("seq"),
+                               [("added", SUM, F.coalesce("first", F.lit(0)))], inclusive=True)
+        before = batch.sparkSession.createDataFrame([], "hour long, uv long")
+        if batch_id:
+            before = batch.sparkSession.read.schema(before.schema).parquet(batch_folder(carried, batch_id - 1))
+        totals = counted.join(before, "hour", "left").withColumn("uv", F.col("added") + F.coalesce("uv", F.lit(0)))
+        write_batch(totals.select("seq", F.timestamp_seconds("hour").alias("window_end"), "uv"), out, batch_id)
+        latest = (batch.sparkSession.read.parquet(batch_folder(out, batch_id))
+                  .groupBy(F.unix_seconds("window_end").alias("hour")).agg(F.max("uv").alias("uv")))
+        upsert_partitions(latest.select(F.col("hour").alias("window_end_s"), F.timestamp_seconds("hour").alias("window_end"), "uv"),
+                          hourly_out, "window_end_s")
+        hours = before.unionByName(latest).groupBy("hour").agg(F.max("uv").alias("uv"))
+        newest = hours.agg(F.max("hour")).first()[0]
+        # An hour closes when the next one has begun; one more is kept.
+        write_batch(hours.where(F.col("hour") >= F.lit(newest) - 7200), carried, batch_id)
+        batch.unpersist()
+
+    return start(rows.unionByName(new), checkpoint, publish, "append", trigger, "live_visitors")
