@@ -29,6 +29,7 @@ REPORTS = (
     "hot_urls_report",
     "hot_urls_job",
     "hot_urls_late_revisions",
+    "site_traffic_job",
 )
 
 
@@ -49,6 +50,19 @@ def ingest_access_log(spark: SparkSession, root: str) -> DataFrame:
     return req.select("line_id", "ip", "user_id", to_ts("t").alias("ts"), "method", "url")
 
 
+def site_traffic_job(spark: SparkSession, root: str, log_zone: str = "UTC",
+                     report_zone: str = "Asia/Shanghai") -> DataFrame:
+    """Requests, clients, logged-in users and URLs per calendar day of
+    ``report_zone``. Times in the log are read in ``log_zone``. Lines that
+    cannot be parsed are the report ``access_log_quarantine``."""
+    req = requests(_lines(spark, root), ("ip", "user_id", "t", "url"), tz=log_zone)
+    day = F.date_from_unix_date(floor_div(F.unix_seconds(F.from_utc_timestamp(to_ts("t"), report_zone)), 86400).cast("int"))
+    return (req.groupBy(day.alias("day"))
+            .agg(F.count("*").alias("requests"), F.count_distinct("ip").alias("clients"),
+                 F.count_distinct(F.when(F.col("user_id") != "-", F.col("user_id"))).alias("users"),
+                 F.count_distinct("url").alias("urls")))
+
+
 def access_log_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Every line that cannot be parsed, unchanged, with the reason."""
     return rejected_lines(_lines(spark, root))
@@ -185,3 +199,9 @@ r AS (SELECT *, row_number() OVER (PARTITION BY e ORDER BY cnt DESC, url COLLATE
       AS rk FROM c)
 SELECT make_timestamp(e * 5 * 1000000) AS window_end, rk AS rank, url, cnt FROM r WHERE rk <= 5
 """
+
+SITE_TRAFFIC_JOB_SQL = f"""
+SELECT CAST(make_timestamp((t + 8 * 3600) * 1000000) AS DATE) AS day, count(*) AS requests, count(DISTINCT ip) AS clients,
+       count(DISTINCT user_id) FILTER (WHERE user_id <> '-') AS users, count(DISTINCT url) AS urls
+FROM {_VALID} GROUP BY 1
+"""

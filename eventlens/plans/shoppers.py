@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.columns import floor_div, is_page_view, to_ts, utc_day
+from eventlens.operators.patterns import match_followed_by
 from eventlens.operators.ranking import top_n
+from eventlens.sources.sinks import upsert_partitions
 from eventlens.sources.tables import distinct_rows, read_log
 
 # The reports of this module, each a function of (spark, root).
@@ -19,10 +21,33 @@ REPORTS = (
     "shopper_visits",
     "also_bought_items",
     "visitor_retention",
+    "abandoned_carts_job",
 )
 
 
 VISIT_GAP = 1800  # seconds without an event that end a visit
+REMIND_AFTER = 86400  # seconds in which an item in the cart may still be bought
+
+
+def abandoned_carts_job(spark: SparkSession, root: str, within: int = REMIND_AFTER) -> DataFrame:
+    """Each item put in a cart with what became of it: ``bought`` within a day, ``abandoned``,
+    or still ``open`` because the log ends before its day is over."""
+    log = read_log(spark, root, "behavior_log")
+    kind = F.trim("behavior")
+    events = (distinct_rows(log.where(kind.isin("cart", "buy")), "behavior_log", "user_id", "item_id", "behavior", "ts")
+              .withColumn("behavior", kind))
+    carts = match_followed_by(events, ["user_id", "item_id"], ["behavior = 'cart'", "behavior = 'buy'"], within)
+    now = log.agg(F.max("ts")).scalar()
+    result = F.when(F.col("next").isNotNull(), "bought").when(F.col("ts") + within <= now, "abandoned").otherwise("open")
+    return carts.select("seq", "user_id", "item_id", to_ts("ts").alias("cart_ts"), result.alias("result"),
+                        to_ts(F.get("next", F.lit(0))["ts"]).alias("buy_ts"))
+
+
+def write_cart_reminders(carts: DataFrame, path: str) -> None:
+    """Write the abandoned ones of ``carts`` to the reminder table, one folder per UTC day of the
+    cart. Running it again replaces the days it covers."""
+    left = carts.where("result = 'abandoned'").withColumn("day", utc_day(F.unix_seconds("cart_ts")))
+    upsert_partitions(left.select("seq", "user_id", "item_id", "cart_ts", "day"), path, "day")
 
 
 def visits(rows: DataFrame, gap: int = VISIT_GAP) -> DataFrame:
@@ -120,3 +145,14 @@ SELECT first_day, day - first_day AS day_offset, count(*) AS visitors, any_value
        count(*) / any_value(cohort) AS retention
 FROM d JOIN f USING (user_id) JOIN c USING (first_day) GROUP BY ALL
 """
+
+ABANDONED_CARTS_JOB_SQL = """
+WITH e AS (SELECT DISTINCT seq, user_id, item_id, trim(behavior) AS b, ts FROM behavior_log),
+m AS (SELECT *, min(CASE WHEN b = 'buy' THEN (ts, seq) END) OVER (PARTITION BY user_id, item_id ORDER BY ts, seq
+        ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS n FROM e WHERE b IN ('cart', 'buy')),
+c AS (SELECT *, CASE WHEN n[1] - ts < 86400 THEN n[1] END AS bought FROM m WHERE b = 'cart')
+SELECT seq, user_id, item_id, make_timestamp(ts * 1000000) AS cart_ts,
+       CASE WHEN bought IS NOT NULL THEN 'bought' WHEN ts + 86400 <= (SELECT max(ts) FROM e) THEN 'abandoned' ELSE 'open' END AS result,
+       make_timestamp(bought * 1000000) AS buy_ts
+FROM c
+"""

@@ -9,7 +9,8 @@ when it arrived (see ``eventlens.operators.scan.prior_max``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.columns import (floor_div, is_page_view, to_ts, utc_day, utc_text,
@@ -17,6 +18,8 @@ from eventlens.functions.columns import (floor_div, is_page_view, to_ts, utc_day
 from eventlens.operators.ranking import ranking_report, top_n
 from eventlens.operators.scan import SUM, ordered_scan, prior_max, seq_block
 from eventlens.operators.windows import sliding_counts
+from eventlens.session import materialised, reuse
+from eventlens.sources.sinks import upsert_partitions
 from eventlens.sources.tables import distinct_rows, read_log
 
 # The reports of this module, each a function of (spark, root).
@@ -37,6 +40,7 @@ REPORTS = (
     "unique_visitor_job",
     "bitmap_visitor_job",
     "live_visitor_count_job",
+    "rolling_visitors_job",
     "feed_publish_job",
 )
 
@@ -200,6 +204,54 @@ def running_unique_visitors(spark: SparkSession, root: str) -> DataFrame:
     return running_slots(page_views(spark, root, "user_id", "ts"))
 
 
+def visitor_sets(views: DataFrame) -> DataFrame:
+    """The visitor set of each hour: one row per ``hour`` (epoch hours) and visitor ``slot``.
+    Sets merge by union, so those of late views are simply added."""
+    return views.select(floor_div("ts", HOUR).alias("hour"), visitor_slot("user_id").alias("slot")).distinct()
+
+
+def store_visitor_sets(views: DataFrame, path: str) -> None:
+    """Add the views' visitors to the sets stored under ``path``, one folder per hour. Only the
+    hours that the views touch are written, and adding the same views again changes nothing."""
+    spark, new = views.sparkSession, reuse(visitor_sets(views))
+    try:
+        stored = spark.read.schema("slot long, hour long").parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        stored = new.limit(0)
+    # The folders that are replaced are read first, so the merged sets are made before.
+    touched = stored.join(new.select("hour").distinct(), "hour", "left_semi")
+    upsert_partitions(materialised(touched.unionByName(new).distinct()), path, "hour")
+
+
+def visitors_over(sets: DataFrame, hours: int = 24) -> DataFrame:
+    """Visitors of the last hour and of the last ``hours`` hours at each full hour, from the
+    visitor sets alone.
+
+    A slot counts at all full hours up to ``hours`` after each hour it was seen in. What a later
+    sighting adds to that is a single range, so the counts follow from the ranges' ends, and no
+    set is merged more than once.
+    """
+    seen = Window.partitionBy("slot").orderBy("hour")
+    ranges = sets.select((F.greatest(F.col("hour") + 1, F.lag("hour").over(seen) + hours + 1)).alias("from"),
+                         (F.col("hour") + hours + 1).alias("until"))
+    changes = ranges.select(F.explode(F.array(F.struct(F.col("from").alias("end"), F.lit(1).alias("d")),
+                                              F.struct(F.col("until").alias("end"), F.lit(-1).alias("d")))).alias("c")).select("c.*")
+    by_hour = sets.groupBy("hour").agg(F.count("*").alias("uv_hour"))
+    # Every full hour with a visitor in the time before it, also where nothing changes.
+    ends = by_hour.select(F.explode(F.sequence(F.col("hour") + 1, F.col("hour") + hours)).alias("end"), F.lit(0).alias("d"))
+    deltas = changes.unionByName(ends).groupBy("end").agg(F.sum("d").alias("d"))
+    totals = ordered_scan(deltas, [], ["end"], F.floor(F.col("end") / 4096), [("uv_day", SUM, F.col("d"))], inclusive=True)
+    return (totals.where("uv_day > 0").join(by_hour.withColumn("end", F.col("hour") + 1), "end", "left")
+            .select(to_ts(F.col("end") * HOUR).alias("window_end"), F.coalesce("uv_hour", F.lit(0)).alias("uv_hour"), "uv_day"))
+
+
+def rolling_visitors_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every full hour, the visitors of the last hour and of the last 24."""
+    return visitors_over(visitor_sets(page_views(spark, root, "user_id", "ts")))
+
+
 def running_slots(views: DataFrame) -> DataFrame:
     """For each of the page ``views``, its hour's distinct slots up to it."""
     hour = floor_div("ts", HOUR)
@@ -404,3 +456,11 @@ SELECT concat_ws(',', user_id, item_id, coalesce(CAST(category_id AS VARCHAR), '
        AS value
 FROM (SELECT DISTINCT * FROM behavior_log)
 """
+
+ROLLING_VISITORS_JOB_SQL = f"""
+WITH s AS (SELECT DISTINCT ts // 3600 AS h, {_SLOT} AS slot FROM behavior_log WHERE trim(behavior) = 'pv'),
+e AS (SELECT DISTINCT h + g.i AS e FROM s CROSS JOIN range(1, 25) g(i))
+SELECT make_timestamp(e * 3600 * 1000000) AS window_end, count(DISTINCT slot) FILTER (WHERE h = e - 1) AS uv_hour,
+       count(DISTINCT slot) AS uv_day
+FROM e JOIN s ON s.h >= e - 24 AND s.h < e GROUP BY e
+"""

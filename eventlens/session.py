@@ -66,6 +66,13 @@ def reuse(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def materialised(df: DataFrame) -> DataFrame:
+    """``df`` computed before anything else happens, for a result that replaces its own input."""
+    if checkpoint_root(df.sparkSession) is None:
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    return df.checkpoint(eager=True)
+
+
 def join_path(root: str, *parts: str) -> str:
     """Join path parts for local paths and URIs alike."""
     if "://" in root:

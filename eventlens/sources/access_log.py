@@ -23,22 +23,25 @@ TIME_LAYOUT = "dd/MM/yyyy:HH:mm:ss"
 TIME_SHAPE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
 
-def epoch_of(text: Column) -> Column:
-    """Epoch seconds of a ``dd/MM/yyyy:HH:mm:ss`` UTC time, NULL if invalid.
+def epoch_of(text: Column, tz: str = "UTC") -> Column:
+    """Epoch seconds of a ``dd/MM/yyyy:HH:mm:ss`` time in the zone ``tz``, NULL if invalid.
 
     An explicit ``+0000`` offset is appended so that the session time zone
-    plays no part.
+    plays no part; the reading is then moved to its own zone.
     """
     parsed = F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit(TIME_LAYOUT + " Z"))
+    if tz != "UTC":
+        parsed = F.to_utc_timestamp(parsed, tz)
     return F.when(text.rlike(TIME_SHAPE), F.unix_seconds(parsed))
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame, tz: str = "UTC") -> DataFrame:
     """Add ``ip, user_id, t (epoch seconds), method, url`` and ``reason``
-    (NULL for accepted lines) to distinct access-log lines."""
+    (NULL for accepted lines) to distinct access-log lines, whose times are in
+    the zone ``tz``."""
     tokens = F.split(F.col("line"), " ", -1)
     tok = [strip_controls(F.get(tokens, i)) for i in range(7)]
-    t = epoch_of(tok[3])
+    t = epoch_of(tok[3], tz)
     reason = (F.when(F.size(tokens) < 7, F.lit(TOO_FEW_TOKENS))
               .when(t.isNull(), F.lit(BAD_TIME)))
     return lines.select("*", tok[0].alias("ip"), tok[1].alias("user_id"), t.alias("t"),
@@ -49,7 +52,7 @@ REQUEST_COLUMNS = ("ip", "user_id", "t", "method", "url")
 
 
 def requests(raw: DataFrame, columns: tuple[str, ...] = REQUEST_COLUMNS,
-             on_error: str = "quarantine") -> DataFrame:
+             on_error: str = "quarantine", tz: str = "UTC") -> DataFrame:
     """Accepted requests, one per distinct line: ``line_id`` and ``columns``.
     With ``on_error="fail"`` any unparsable line raises ``RejectedInput``.
 
@@ -59,7 +62,7 @@ def requests(raw: DataFrame, columns: tuple[str, ...] = REQUEST_COLUMNS,
     """
     if on_error not in ("quarantine", "fail"):
         raise ValueError("on_error must be 'quarantine' or 'fail'")
-    parsed = parse_lines(raw)
+    parsed = parse_lines(raw, tz)
     if on_error == "fail":
         fail_on_rejects(parsed.where(F.col("reason").isNotNull()), "access log")
     ok = parsed.where(F.col("reason").isNull())

@@ -22,7 +22,8 @@ from pyspark.sql.streaming import StreamingQuery
 from eventlens.operators.ranking import top_n
 from eventlens.session import join_path
 from eventlens.sources.access_log import parse_lines
-from eventlens.streaming.io import read_log_stream, start, upsert_partitions, write_batch
+from eventlens.sources.sinks import upsert_partitions
+from eventlens.streaming.io import read_log_stream, start, write_batch
 
 
 def start_access_log_quarantine_job(spark: SparkSession, source: str, out: str, checkpoint: str,

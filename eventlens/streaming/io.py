@@ -32,14 +32,6 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_folder(path, batch_id))
 
 
-def upsert_partitions(df: DataFrame, path: str, *partition_cols: str) -> None:
-    """Replace the partitions of ``path`` present in ``df`` and keep the rest
-    (dynamic partition overwrite): the latest value per partition wins and a
-    retried batch writes the same content again."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_cols).parquet(path))
-
-
 def start(df: DataFrame, checkpoint: str, handler: Callable[[DataFrame, int], None],
           output_mode: str = "append", trigger: dict | None = None,
           name: str | None = None) -> StreamingQuery:

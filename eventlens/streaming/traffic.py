@@ -17,8 +17,8 @@ from pyspark.sql.streaming import StreamingQuery
 from eventlens.functions.columns import is_page_view, visitor_slot
 from eventlens.operators.ranking import top_n
 from eventlens.operators.scan import SUM, ordered_scan, seq_block
-from eventlens.streaming.io import (batch_folder, event_time, read_log_stream, start, upsert_partitions,
-                                    write_batch)
+from eventlens.sources.sinks import upsert_partitions
+from eventlens.streaming.io import batch_folder, event_time, read_log_stream, start, write_batch
 
 ASCENDING = "1 millisecond"
 

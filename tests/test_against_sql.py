@@ -11,11 +11,11 @@ import os
 
 import pytest
 
-from eventlens.plans import (access, ads, alerts, conversion, feed, logins, marketing, orders,
+from eventlens.plans import (access, ads, alerts, archive, conversion, feed, logins, marketing, orders,
                              payments, quality, shoppers, traffic)
 from tests.helpers import assert_same, duck
 
-MODULES = [access, ads, alerts, conversion, feed, logins, marketing, orders, payments, quality,
+MODULES = [access, ads, alerts, archive, conversion, feed, logins, marketing, orders, payments, quality,
            shoppers, traffic]
 CASES = sorted(
     (m.__name__.rsplit(".", 1)[1], attr[:-4].lower())
