@@ -32,6 +32,7 @@ def sliding_counts(
     counted_after: Column | None = None,
     count_col: str = "cnt",
     ends_per_bucket: int | None = None,
+    weight: str | None = None,
 ) -> DataFrame:
     """Count rows per key and window ``[end - size, end)``, ``end`` a multiple
     of ``slide``, on the integer event time ``time_col`` (any unit; ``size``
@@ -44,7 +45,8 @@ def sliding_counts(
     Returns ``keys``, ``end_idx`` (window end divided by ``slide``) and the
     count; windows with no counted row give no row. ``ends_per_bucket``
     (at least twice ``size / slide``; default 4096 or that) bounds how many
-    window ends one scan partition covers.
+    window ends one scan partition covers. Each row counts once, or as often
+    as its column ``weight`` says.
     """
     if size <= 0 or slide <= 0 or size % slide:
         raise ValueError("size must be a positive multiple of slide")
@@ -58,9 +60,11 @@ def sliding_counts(
     if counted_after is not None:
         first = F.greatest(first, floor_div(counted_after, slide) + F.lit(1))
     last = pane + F.lit(k)
-    spans = (df.select(*keys, first.alias("_first"), last.alias("_last"))
+    weights = [F.col(weight).alias("_weight")] if weight else []
+    spans = (df.select(*keys, *weights, first.alias("_first"), last.alias("_last"))
              .where(F.col("_first") <= F.col("_last"))
-             .groupBy(*keys, "_first", "_last").count())
+             .groupBy(*keys, "_first", "_last")
+             .agg((F.sum("_weight") if weight else F.count("*")).alias("count")))
     # A span covers fewer than ``bucket`` ends, so it touches one or two buckets.
     pieces = (spans.select(*keys, "_first", "_last", "count",
                            F.explode(F.sequence(floor_div("_first", bucket),

@@ -8,9 +8,9 @@ at the next real UTC midnight when ``reset="processing"`` (a live
 deployment, where replayed history would otherwise never reset). Redelivered
 clicks are dropped per day and ``seq``, so late clicks of an open day count.
 
-Province counts are a second query reading the passed-clicks table as a
-stream: one hour windows sliding by 5 s. A late click counts in every window
-that is open when it arrives.
+The same query counts passed clicks per province in one hour windows sliding
+by 5 s. Dropped clicks move its clock like any other, and a late click counts
+in every window that is open when it arrives.
 """
 
 from __future__ import annotations
@@ -24,12 +24,14 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from eventlens.functions.columns import to_ts
 from eventlens.plans.ads import BLACKLIST_MESSAGE, MAX_CLICKS
-from eventlens.session import join_path
 from eventlens.sources.tables import SCHEMAS
 from eventlens.streaming.io import event_time, read_log_stream, start, write_batch
+from eventlens.streaming.panes import closed_windows
 
 DAY_MS = 86_400_000
+SIZE, SLIDE = 3600, 5  # seconds of a province window and between two of them
 
 CAP_OUTPUT = T.StructType([
     T.StructField("kind", T.StringType()), T.StructField("seq", T.LongType()),
@@ -56,19 +58,19 @@ def _cap_handler(max_clicks: int, reset: str):
         else:
             # A late click can arrive in the batch that closes its day.
             state.setTimeoutTimestamp(max((day + 1) * DAY_MS, state.getCurrentWatermarkMs() + 1))
-        out = rows.assign(day=day, kind=None)
+        out = rows.assign(day=day, kind="drop")
         out.loc[number <= max_clicks, "kind"] = "pass"
         out.loc[number == max_clicks + 1, "kind"] = "warn"
-        out = out[out["kind"].notna()]
-        if len(out):
-            yield out[[f.name for f in CAP_OUTPUT.fields]]
+        yield out[[f.name for f in CAP_OUTPUT.fields]]
     return handle
 
 
 def start_ad_cap_job(spark: SparkSession, source: str, passed_out: str, blacklist_out: str,
                      checkpoint: str, max_clicks: int = MAX_CLICKS, reset: str = "event",
-                     max_files: int | None = None, trigger: dict | None = None) -> StreamingQuery:
-    """Cap clicks per user, ad and day; write passed clicks and warnings.
+                     max_files: int | None = None, trigger: dict | None = None,
+                     provinces_out: str | None = None) -> StreamingQuery:
+    """Cap clicks per user, ad and day; write passed clicks and warnings, and with
+    ``provinces_out`` also each closed window's passed clicks per province.
 
     With ``reset="processing"`` counters wait for the next real midnight, so
     run the query continuously (a processing-time trigger); an
@@ -98,27 +100,12 @@ def start_ad_cap_job(spark: SparkSession, source: str, passed_out: str, blacklis
             "user_id", "ad_id", F.date_from_unix_date(F.col("day").cast("int")).alias("day"),
             "seq", F.timestamp_seconds("ts").alias("ts"),
             F.lit(BLACKLIST_MESSAGE).alias("message")), blacklist_out, batch_id)
+        if provinces_out:
+            closed = closed_windows(batch, batch_id, provinces_out.rstrip("/") + "_panes", ["province"], "ts", SIZE, SLIDE,
+                                    F.col("kind") == "pass")
+            end = F.col("end_idx") * SLIDE
+            write_batch(closed.select(to_ts(end - SIZE).alias("window_start"), to_ts(end).alias("window_end"), "province", "cnt"),
+                        provinces_out, batch_id)
         batch.unpersist()
 
     return start(capped, checkpoint, publish, "append", trigger, "ad_cap")
-
-
-def start_province_counts_job(spark: SparkSession, passed: str, out: str, checkpoint: str,
-                              max_files: int | None = None,
-                              trigger: dict | None = None) -> StreamingQuery:
-    """Append closed hour windows (sliding by 5 s) of passed clicks per province."""
-    reader = spark.readStream.schema(SCHEMAS["ad_click_log"])
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", str(max_files))
-    # The cap job writes one folder per micro-batch; each new folder is picked up.
-    rows = event_time(reader.parquet(join_path(passed, "batch=*")))
-    rows = rows.withWatermark("event_time", "1 millisecond")
-    counts = (rows.groupBy(F.window("event_time", "1 hour", "5 seconds"), "province")
-              .agg(F.count("*").alias("cnt")))
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.select(F.col("window.start").alias("window_start"),
-                                 F.col("window.end").alias("window_end"), "province", "cnt"),
-                    out, batch_id)
-
-    return start(counts, checkpoint, publish, "append", trigger, "province_counts")

@@ -12,40 +12,41 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from eventlens.functions.columns import to_ts
 from eventlens.plans.marketing import TOTAL_BEHAVIOR, TOTAL_CHANNEL, UNINSTALL
 from eventlens.streaming.io import event_time, read_log_stream, start, write_batch
+from eventlens.streaming.panes import closed_windows, once_while_open
 
 
-def _counts(spark: SparkSession, source: str, keys: list[str], max_files: int | None) -> DataFrame:
-    rows = event_time(read_log_stream(spark, source, "marketing_log", max_files), unit="ms")
-    rows = (rows.withWatermark("event_time", "1 millisecond")
-            .withColumn("window", F.window("event_time", "1 hour", "10 seconds"))
-            .dropDuplicates(["window", "seq"]))
-    kept = F.when(F.col("behavior") != UNINSTALL, 1)
-    return rows.groupBy("window", *keys).agg(F.count(kept).alias("cnt"))
+SIZE, SLIDE = 3600, 10  # seconds
 
 
-def _writer(out: str, label_cols: list):
+def _start(spark: SparkSession, source: str, out: str, checkpoint: str, keys: list[str], labels: list, max_files: int | None,
+           trigger: dict | None, name: str) -> StreamingQuery:
+    rows = once_while_open(event_time(read_log_stream(spark, source, "marketing_log", max_files), unit="ms"), SIZE)
+
     def publish(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.where(F.col("cnt") > 0).select(
-            F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
-            *label_cols, "cnt"), out, batch_id)
-    return publish
+        batch = batch.persist()
+        closed = closed_windows(batch, batch_id, out.rstrip("/") + "_panes", keys, "ts", SIZE * 1000, SLIDE * 1000,
+                                F.col("behavior") != UNINSTALL)
+        end = F.col("end_idx") * SLIDE
+        write_batch(closed.select(to_ts(end - SIZE).alias("window_start"), to_ts(end).alias("window_end"), *labels, "cnt"), out, batch_id)
+        batch.unpersist()
+
+    return start(rows, checkpoint, publish, "append", trigger, name)
 
 
 def start_marketing_by_channel_job(spark: SparkSession, source: str, out: str, checkpoint: str,
                                    max_files: int | None = None,
                                    trigger: dict | None = None) -> StreamingQuery:
     """Append closed hour windows of non-uninstall events per channel and behaviour."""
-    counts = _counts(spark, source, ["channel", "behavior"], max_files)
-    return start(counts, checkpoint, _writer(out, ["channel", "behavior"]), "append", trigger,
-                 "marketing_by_channel")
+    keys = ["channel", "behavior"]
+    return _start(spark, source, out, checkpoint, keys, keys, max_files, trigger, "marketing_by_channel")
 
 
 def start_marketing_total_job(spark: SparkSession, source: str, out: str, checkpoint: str,
                               max_files: int | None = None,
                               trigger: dict | None = None) -> StreamingQuery:
     """Append closed hour windows of all non-uninstall events."""
-    counts = _counts(spark, source, [], max_files)
     labels = [F.lit(TOTAL_CHANNEL).alias("channel"), F.lit(TOTAL_BEHAVIOR).alias("behavior")]
-    return start(counts, checkpoint, _writer(out, labels), "append", trigger, "marketing_total")
+    return _start(spark, source, out, checkpoint, [], labels, max_files, trigger, "marketing_total")

@@ -70,13 +70,23 @@ def test_late_clicks_are_capped_and_counted_while_their_windows_are_open(spark,
     late = tmp_path / "late"
     late.mkdir()
     source = arrive(spark, late, "ad_click_log", [[click(1, 100), click(2, 130)], [click(8, 180)], [click(3, 110)], [click(7, FAR - START)]])
-    for k in range(4):
-        (late / f"batch={k}").mkdir()
-        shutil.copy2(f"{source}/{k:03d}.parquet", late / f"batch={k}")
-    run(ads.start_province_counts_job(spark, str(late), out, f"{tmp_path}/state2", max_files=1, trigger=ONCE))
+    run(ads.start_ad_cap_job(spark, source, f"{late}/passed", f"{late}/black", f"{late}/state", max_files=1, trigger=ONCE,
+                             provinces_out=out))
     assert counts_by_start(spark, out)[0] == 4
 
 
+def test_dropped_clicks_close_province_windows(spark, tmp_path):
+    def click(seq, t, province="north"):
+        return seq, 5, 9, province, None, START + t
+
+    # The third click is dropped, but it shows that the first hour is over.
+    source = arrive(spark, tmp_path, "ad_click_log", [[click(1, 100), click(2, 200)], [click(3, 9000)]])
+    paths = [f"{tmp_path}/{x}" for x in ("passed", "black", "state")]
+    run(ads.start_ad_cap_job(spark, source, *paths, max_clicks=2, max_files=1, trigger=ONCE, provinces_out=f"{tmp_path}/counts"))
+    assert counts_by_start(spark, f"{tmp_path}/counts")[0] == 2
+    assert max(counts_by_start(spark, f"{tmp_path}/counts")) == 200
+
+
 def test_late_marketing_events_count_while_their_windows_are_open(spark, tmp_path):
     columns = [f.name for f in SCHEMAS["marketing_log"].fields]
 

@@ -132,13 +132,11 @@ def test_ad_cap_stream_counts_and_warns(spark, work):
     write_files(spark, src, "ad_click_log", marker(pdf, user_id=0, ad_id=0, province="-", ts=FAR),
                 1, work)
     run(s_ads.start_ad_cap_job(spark, src, work + "/passed", work + "/black", work + "/ck",
-                               max_files=1, trigger=ONCE))
+                               max_files=1, trigger=ONCE, provinces_out=work + "/prov"))
     passed = spark.read.parquet(work + "/passed").where(F.col("ts") < FAR)
     assert rows(passed.select("seq")) == rows(ads.capped_ad_clicks(spark, work).select("seq"))
     assert rows(spark.read.parquet(work + "/black").select("seq", "message")) == \
         [(101, "Click over100time today ")]
-    run(s_ads.start_province_counts_job(spark, work + "/passed", work + "/prov", work + "/ck2",
-                                        trigger=ONCE))
     got = spark.read.parquet(work + "/prov").select("window_start", "province", "cnt")
     exp = ads.ad_clicks_by_province(spark, work).select("window_start", "province", "cnt")
     assert rows(got) == rows(exp)
