@@ -17,10 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from eventlens.operators.ranking import top_n
+from eventlens.plans.traffic import FIVE_MIN, HOUR, rank_window_counts
 from eventlens.session import join_path
 from eventlens.sources import feed as feed_parser
-from eventlens.streaming.io import read_log_stream, start, write_batch
+from eventlens.streaming.io import event_time, read_log_stream, start, write_batch
+from eventlens.streaming.panes import closed_windows, once_while_open
 
 IDENTITY = ["topic", "kafka_partition", "kafka_offset"]
 
@@ -74,32 +75,28 @@ def start_feed_quarantine_job(spark: SparkSession, source: str, out: str, checkp
 
 
 def start_hot_items_from_feed_job(spark: SparkSession, source: str, out: str, checkpoint: str,
-                                  n: int = 3, delay: str = "1 hour", max_files: int | None = None,
+                                  n: int = 3, delay: int = 3600, max_files: int | None = None,
                                   trigger: dict | None = None) -> StreamingQuery:
     """Rank the top ``n`` items of each closed sliding hour from feed files."""
     msgs = read_log_stream(spark, source, "feed_messages", max_files)
     return hot_items_from_feed_stream(msgs, out, checkpoint, n, delay, trigger)
 
 
-def hot_items_from_feed_stream(msgs: DataFrame, out: str, checkpoint: str, n: int = 3,
-                               delay: str = "1 hour",
+def hot_items_from_feed_stream(msgs: DataFrame, out: str, checkpoint: str, n: int = 3, delay: int = 3600,
                                trigger: dict | None = None) -> StreamingQuery:
-    """Rank the top ``n`` items per sliding hour from a stream of feed
-    messages; ``delay`` bounds how late a message's event time may be.
-    Offsets (of files or of the bus) are committed in the checkpoint."""
+    """Rank the top ``n`` items per sliding hour from a stream of feed messages. A window's
+    ranking waits ``delay`` seconds for late views, and a view counts in every window that is
+    still waiting, however late it is. Offsets (of files or of the bus) are committed in the
+    checkpoint."""
     views_topic = msgs.where(F.col("topic") == "user_behavior")
     parsed = feed_parser.parse_topic(views_topic, "user_behavior").where(F.col("reason").isNull())
-    views = (parsed.withColumn("event_time", F.timestamp_seconds("ts"))
-             .withWatermark("event_time", delay)
-             .dropDuplicates(["kafka_partition", "kafka_offset", "event_time"]))
-    counts = (views.groupBy(F.window("event_time", "1 hour", "5 minutes"), "item_id")
-              .agg(F.count(F.when(F.col("behavior") == "pv", 1)).alias("cnt")))
+    views = once_while_open(event_time(parsed), HOUR, delay, ("kafka_partition", "kafka_offset"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        seen = batch.where(F.col("cnt") > 0).select(F.col("window.end").alias("window_end"),
-                                                   "item_id", "cnt")
-        ranked = top_n(seen, ["window_end"], [F.col("cnt").desc(), F.col("item_id").asc()], n)
-        write_batch(ranked.select("window_end", F.col("rank").cast("int"), "item_id", "cnt"),
-                    out, batch_id)
+        batch = batch.select("item_id", "behavior", "ts").persist()
+        closed = closed_windows(batch, batch_id, out.rstrip("/") + "_panes", ["item_id"], "ts", HOUR, FIVE_MIN,
+                                F.col("behavior") == "pv", delay)
+        write_batch(rank_window_counts(closed, "item_id", n, FIVE_MIN), out, batch_id)
+        batch.unpersist()
 
-    return start(counts, checkpoint, publish, "append", trigger, "hot_items_from_feed")
+    return start(views, checkpoint, publish, "append", trigger, "hot_items_from_feed")

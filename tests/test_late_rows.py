@@ -174,3 +174,19 @@ def test_one_waiting_record_per_transaction_also_after_a_restart(spark, tmp_path
         spark.createDataFrame([(s, o, x, t) for s, o, _, x, t in pays], "seq long, order_id long, tx_id string, ts long"),
         spark.createDataFrame(receipts, "seq long, tx_id string, pay_channel string, ts long"))
     assert sorted(found, key=str) == sorted((tuple(r) for r in expected.select("status", "tx_id", "pay_seq", "receipt_seq").collect()), key=str)
+
+
+def test_late_feed_views_count_in_the_windows_that_still_wait(spark, tmp_path):
+    def view(offset, t, item=7):
+        return "user_behavior", 0, offset, pd.Timestamp("2026-03-01", tz="UTC"), f"1,{item},1,pv,{START + t}"
+
+    # The last view of item 7 comes 70 minutes late; its hour waits for another 50 minutes.
+    source = arrive(spark, tmp_path, "feed_messages", [
+        [view(1, 0), view(2, 4200, 8)], [view(3, 5, 9)], [view(4, 0), view(4, 0)], [view(5, FAR - START)]])
+    out = f"{tmp_path}/hot"
+    run(feed.start_hot_items_from_feed_job(spark, source, out, f"{tmp_path}/state", max_files=1, trigger=ONCE))
+    ends = {}
+    for r in spark.read.parquet(out).collect():
+        ends.setdefault(int(r.window_end.timestamp()) - START, []).append((r.rank, r.item_id, r.cnt))
+    assert sorted(ends[3600]) == [(1, 7, 2), (2, 9, 1)]
+    assert 300 not in ends or sorted(ends[300]) == [(1, 7, 1)]
