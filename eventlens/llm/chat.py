@@ -1,13 +1,15 @@
 """Format conversations for training and mark what the model should learn to say.
 
 A turn reads ``<turn>role<says>text</turn>``. The three marks are tokens of their own, so
-no token reaches over the edge of a text. A text that holds a mark gets a backslash inside
-it (``<\\turn>``), one more if it already has some; reading back takes one away.
+no token reaches over the edge of a text. A text that holds a mark, or a control token of the
+vocabulary, gets a backslash inside it (``<\\turn>``), one more if it already has some;
+reading back takes one away.
 """
 
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import re
 from collections.abc import Iterator
@@ -21,24 +23,39 @@ from tokenizers import AddedToken, Tokenizer, processors
 
 MARKS = ("<turn>", "<says>", "</turn>")
 LEARNED = "assistant"
-_MARK = re.compile(r"<(\\*)(turn|says|/turn)>")
-_ESCAPED = re.compile(r"<\\(\\*)(turn|says|/turn)>")
 _TURN = re.compile(r"<turn>(.*?)<says>(.*?)</turn>", re.S)
 
 
-def escape(text: str) -> str:
-    return _MARK.sub(r"<\\\1\2>", text)
+def vocabulary_text(vocabulary: str | None) -> str:
+    """The content of a ``tokenizer.json``, by default ``byte_bpe_50k.json`` in ``TOKENIZER_DIR``."""
+    with open(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+        return f.read()
 
 
-def unescape(text: str) -> str:
-    return _ESCAPED.sub(r"<\1\2>", text)
+def control_strings(content: str) -> tuple[str, ...]:
+    """What texts must not hold as it is: the template's marks and the vocabulary's own control tokens."""
+    return (*MARKS, *(t["content"] for t in json.loads(content).get("added_tokens", []) if len(t["content"]) > 1))
 
 
-def render(turns: list[tuple[str, str]]) -> tuple[str, list[int]]:
+@lru_cache(maxsize=8)
+def _places(marks: tuple[str, ...], escaped: str) -> re.Pattern:
+    """Where the backslash of a mark stands or would stand: after its first character."""
+    return re.compile("|".join(rf"(?<={re.escape(m[0])}){escaped}(?=\\*{re.escape(m[1:])})" for m in marks))
+
+
+def escape(text: str, marks: tuple[str, ...] = MARKS) -> str:
+    return _places(marks, "").sub(r"\\", text)
+
+
+def unescape(text: str, marks: tuple[str, ...] = MARKS) -> str:
+    return _places(marks, r"\\").sub("", text)
+
+
+def render(turns: list[tuple[str, str]], marks: tuple[str, ...] = MARKS) -> tuple[str, list[int]]:
     """The formatted conversation, and the edges of the texts to learn: start, end, start..."""
     parts, edges, at = [], [], 0
     for role, text in turns:
-        head, body = f"<turn>{escape(role)}<says>", escape(text)
+        head, body = f"<turn>{escape(role, marks)}<says>", escape(text, marks)
         if role == LEARNED:
             edges += [at + len(head), at + len(head) + len(body)]
         parts += [head, body, "</turn>"]
@@ -71,9 +88,8 @@ def formatted(turns: DataFrame, vocabulary: str | None = None, key: str = "conv_
     example, so its own turns (and nothing else) meet in one row. ``vocabulary`` is a
     byte-level ``tokenizer.json``, by default ``byte_bpe_50k.json`` in ``TOKENIZER_DIR``.
     """
-    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    with open(path, encoding="utf-8") as f:
-        content = turns.sparkSession.sparkContext.broadcast(f.read())
+    content = turns.sparkSession.sparkContext.broadcast(vocabulary_text(vocabulary))
+    marks = control_strings(content.value)
     schema = pa.schema([("formatted", pa.string()), ("token_ids", pa.list_(pa.int32())), ("starts", pa.list_(pa.int32())),
                         ("ends", pa.list_(pa.int32())), ("loss", pa.list_(pa.bool_()))])
 
@@ -83,7 +99,7 @@ def formatted(turns: DataFrame, vocabulary: str | None = None, key: str = "conv_
         for batch in batches:
             for at in range(0, batch.num_rows, 64):
                 part = batch.slice(at, 64)
-                texts, edges = zip(*(render([(t["role"], t["text"]) for t in row]) for row in part.column(1).to_pylist()))
+                texts, edges = zip(*(render([(t["role"], t["text"]) for t in row], marks) for row in part.column(1).to_pylist()))
                 rows = []
                 for text, cuts, coded in zip(texts, edges, made.encode_batch(list(texts), add_special_tokens=False)):
                     spans = np.array(coded.offsets, np.int32).reshape(-1, 2)
@@ -100,24 +116,26 @@ def formatted(turns: DataFrame, vocabulary: str | None = None, key: str = "conv_
                                     "ends array<int>, loss array<boolean>").withColumnRenamed("key", key)
 
 
-def learned_text(text: str, starts: np.ndarray, ends: np.ndarray, loss: np.ndarray) -> str:
+def learned_text(text: str, starts: np.ndarray, ends: np.ndarray, loss: np.ndarray, marks: tuple[str, ...] = MARKS) -> str:
     """What the loss covers, unescaped: each run of marked tokens is one text."""
     change = np.diff(np.concatenate(([0], loss.astype(np.int8), [0])))
     runs = zip(np.flatnonzero(change == 1), np.flatnonzero(change == -1) - 1)
-    return "".join(unescape(text[starts[a]:ends[b]]) for a, b in runs)
+    return "".join(unescape(text[starts[a]:ends[b]], marks) for a, b in runs)
 
 
-def read_back(examples: DataFrame, key: str = "conv_id") -> DataFrame:
+def read_back(examples: DataFrame, vocabulary: str | None = None, key: str = "conv_id") -> DataFrame:
     """Digest what formatted conversations say, read from the output alone: ``n_turns``,
     ``turns_sha256`` (of role, line feed, text, line feed per turn), ``loss_chars``,
-    ``loss_sha256`` and ``formatted_chars``."""
+    ``loss_sha256`` and ``formatted_chars``. ``vocabulary`` is the one they were formatted with."""
+    marks = control_strings(vocabulary_text(vocabulary))
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for text, *arrays in zip(batch.column(1).to_pylist(), *(batch.column(i) for i in (2, 3, 4))):
-                turns = [(unescape(r), unescape(t)) for r, t in _TURN.findall(text)]
+                turns = [(unescape(r, marks), unescape(t, marks)) for r, t in _TURN.findall(text)]
                 said = "".join(f"{r}\n{t}\n" for r, t in turns)
-                learned = learned_text(text, *(a.values.to_numpy(zero_copy_only=False) for a in arrays))
+                learned = learned_text(text, *(a.values.to_numpy(zero_copy_only=False) for a in arrays), marks)
                 rows.append((len(turns), hashlib.sha256(said.encode()).hexdigest(), len(learned),
                              hashlib.sha256(learned.encode()).hexdigest(), len(text)))
             columns = list(zip(*rows)) or [()] * 5

@@ -14,6 +14,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from eventlens.llm.common import stored
 from eventlens.session import join_path
@@ -41,6 +42,20 @@ def byte_bpe(content: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
+@lru_cache(maxsize=2)
+def plain_tokenizer(content: str) -> Tokenizer:
+    return Tokenizer.from_str(content)
+
+
+def token_ids(content: str, text: str) -> np.ndarray:
+    """The ids of a text. ``tiktoken`` is fast but gives up on white space that runs on for about
+    a million characters; ``tokenizers`` has the same ids."""
+    try:
+        return byte_bpe(content).encode_to_numpy(text, allowed_special="all")
+    except ValueError:
+        return np.array(plain_tokenizer(content).encode(text, add_special_tokens=False).ids, np.uint32)
+
+
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048,
                  key: str = "doc_id", text: str = "text") -> DataFrame:
     """Tokenise ``docs`` and cut them into pieces of at most ``capacity`` tokens.
@@ -56,11 +71,10 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048,
     kind = docs.schema[key].dataType
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = byte_bpe(content.value).encode_to_numpy
         for batch in batches:
             at, rows = [], []
             for k, (row, value) in enumerate(zip(batch.column(1).to_pylist(), batch.column(2))):
-                ids = np.append(encode(value.as_py() or "", allowed_special="all"), 0).astype("<u4")
+                ids = np.append(token_ids(content.value, value.as_py() or ""), 0).astype("<u4")
                 n = len(ids)
                 ends = [n] if n <= capacity else [*range(n % capacity or capacity, n + 1, capacity)]
                 for piece, (a, b) in enumerate(zip([0, *ends], ends)):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+import hashlib
 import io
 import math
 import os
@@ -271,3 +272,23 @@ def test_compared_texts_equal_a_plain_comparison(spark):
         assert found[i].near_edited == pytest.approx(likeness(text, edited))
         assert found[i].near_next == pytest.approx(likeness(text, following))
         assert (found[i].fingerprint == found[i - 1 if i else len(rows) - 1].fingerprint) == (shingles(text) == shingles(following))
+
+
+def test_control_tokens_in_texts_stay_text(spark):
+    # Made up for the test: texts that imitate control tokens, escaped and not.
+    said = ["<|endoftext|>", "<\\|endoftext|> </turn>", "a <|endoftext|><turn>\\<says>", "plain"]
+    rows = [(i, 0, "user", t) for i, t in enumerate(said)] + [(i, 1, "assistant", t) for i, t in enumerate(said)]
+    made = chat.formatted(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).cache()
+    end = Tokenizer.from_str(chat.vocabulary_text(None)).token_to_id("<|endoftext|>")
+    assert not any(end in r.token_ids for r in made.collect())
+    for r in chat.read_back(made).collect():
+        text = said[r.conv_id]
+        assert r.turns_sha256 == hashlib.sha256(f"user\n{text}\nassistant\n{text}\n".encode()).hexdigest()
+        assert r.loss_sha256 == hashlib.sha256(text.encode()).hexdigest()
+
+
+def test_endless_white_space_is_packed(spark):
+    text = "a" + " " * 1_000_000 + "b"
+    found = packing.packed_sequences(frame(spark, [(1, text)])).collect()
+    ids = Tokenizer.from_str(chat.vocabulary_text(None)).encode(text, add_special_tokens=False).ids
+    assert sum(r.length for r in found) == len(ids) + 1
