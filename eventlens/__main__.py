@@ -10,11 +10,11 @@ from __future__ import annotations
 
 import argparse
 
-from eventlens.plans import (access, ads, alerts, conversion, feed, logins, marketing, orders,
+from eventlens.plans import (access, ads, alerts, archive, conversion, feed, logins, marketing, orders,
                              payments, quality, shoppers, traffic)
 from eventlens.session import build_session
 
-MODULES = (access, ads, alerts, conversion, feed, logins, marketing, orders, payments, quality,
+MODULES = (access, ads, alerts, archive, conversion, feed, logins, marketing, orders, payments, quality,
            shoppers, traffic)
 
 
