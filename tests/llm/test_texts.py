@@ -8,6 +8,7 @@ import io
 import math
 import os
 import random
+import time
 import zipfile
 import zlib
 
@@ -224,6 +225,9 @@ PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style></head><b
     ("<article><h1>A &amp; B</h1><p><b>one\n  two<br>three<p>four</article>", "A & B\none two three\nfour"),
     ("<main><p>x &lt;p&gt; y<script>var t='</p>';</script> z</p><form><p>Name</p></form><p>end</main>", "x <p> y z\nend"),
     ("<article><p class=share>Share</p><p>real<!-- <p>no --></p><aside>side</aside></article>", "real"),
+    ("<article><h2 id=related-work>Related work</h2><section id='search-methods'><p>How</section><p class='x share'>Share</article>", "Related work\nHow"),
+    ("<form id=page><div>Find</div><article><p title='the hidden half'>real<form><p>Name</form></article></form>", "real"),
+    ("<article><p don't>it's <b title='a>b'>so</b><title-bar>!</title-bar></article>", "it's so!"),
     ("<article></article>", ""), ("", ""),
 ])
 def test_article_without_its_surroundings(markup, text):
@@ -231,6 +235,19 @@ def test_article_without_its_surroundings(markup, text):
     assert "\n".join(line for zone, line in found if zone == page_text.ARTICLE) == text
 
 
+@pytest.mark.parametrize("part", ["<a ", "<a b=\"<a c='", "<div><p>", "<b></i>", "<!", "<script", "<title></title ", "<a = "])
+def test_broken_markup_is_read_once(part):
+    start = time.process_time()
+    assert page_text.blocks("<p>text</p>" + part * (1_000_000 // len(part)))[0] == (page_text.OPEN, "text")
+    assert time.process_time() - start < 20  # reading it again from every tag would take hours
+
+
+def test_a_page_that_is_one_form_keeps_its_text(spark):
+    rows = [(1, "http://a.example/1", "<body><form><p>Only text</p><button>Go</button></form>")]
+    found = page_text.main_text(frame(spark, rows, "page_id long, url string, html string")).collect()
+    assert [(r.text, r.n_chars) for r in found] == [("Only text", 9)]
+
+
 def test_template_lines_go_by_the_nearest_page(spark):
     def page(own, more=""):
         return f"<body><div>Welcome</div><div>{own}</div><p>Same here</p>{more}</body>"
