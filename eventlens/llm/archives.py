@@ -4,6 +4,9 @@ read single records back by byte range through the package's own directories.
 A package holds ``archive/<n>.warc.gz`` members and one ``indexes/<n>.cdx`` each. Records
 are compressed one by one and members are stored as they are, so every record has a fixed
 place in the file. Index entries name their record, its offset in the member and its length.
+
+Packages of other tools are read too: one sorted index may list the records of several
+members, plain or as compressed blocks that a second, short index (``.idx``) gives the places of.
 """
 
 from __future__ import annotations
@@ -31,6 +34,7 @@ MEMBER = 4 << 20  # bytes of records gathered in one member, unless one record i
 LOCAL, CENTRAL, END = b"PK\3\4", b"PK\1\2", b"PK\5\6"
 END64, LOCATOR64 = b"PK\6\6", b"PK\6\7"
 FULL16, FULL32 = 0xFFFF, 0xFFFFFFFF
+PARTS = ("archive/", "indexes/")  # a package's folders of records and of their indexes
 
 
 def digest(payload: bytes) -> str:
@@ -38,19 +42,20 @@ def digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def warc_record(key: str, url: str, payload: bytes, refers_to: str | None) -> bytes:
+def warc_record(key: str | None, url: str, payload: bytes, refers_to: str | None) -> bytes:
     """One WARC record of an HTTP response. With ``refers_to`` it is a revisit: it keeps
     the HTTP headers, which state the payload's length, and leaves the payload out."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n"
     body = http.encode() + (payload if refers_to is None else b"")
     head = {
         "WARC-Type": "response" if refers_to is None else "revisit",
-        "WARC-Record-ID": f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, key)}>",
+        "WARC-Record-ID": f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{url} {digest(payload)}' if key is None else key)}>",
         "WARC-Date": "1970-01-01T00:00:00Z",
         "WARC-Target-URI": "".join(c for c in url if c >= " "),
         "WARC-Payload-Digest": f"sha1:{digest(payload)}",
-        "X-Page-Key": key,
     }
+    if key is not None:
+        head["X-Page-Key"] = key
     if refers_to is not None:
         head |= {"WARC-Profile": "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest",
                  "X-Refers-To-Key": refers_to}
@@ -59,13 +64,22 @@ def warc_record(key: str, url: str, payload: bytes, refers_to: str | None) -> by
     return b"WARC/1.1\r\n" + lines.encode() + b"\r\n" + body + b"\r\n\r\n"
 
 
+def headers(lines: bytes) -> dict[str, str]:
+    """Header fields by lower-case name, without the first line."""
+    fields = (line.partition(":") for line in lines.decode(errors="replace").split("\r\n")[1:])
+    return {name.strip().lower(): value.strip() for name, _, value in fields}
+
+
 def parse_record(record: bytes) -> tuple[dict[str, str], dict[str, str], bytes]:
-    """WARC headers, HTTP headers and payload of one record."""
+    """WARC headers, HTTP headers and payload of one record. A record that holds no HTTP
+    message is all payload."""
     head, _, body = record.partition(b"\r\n\r\n")
-    fields = [dict(line.split(": ", 1) for line in part.decode().split("\r\n")[1:]) for part in (head,)]
-    body = body[:int(fields[0]["Content-Length"])]
+    warc = headers(head)
+    body = body[:int(warc["content-length"])]
+    if not warc.get("content-type", "").startswith("application/http"):
+        return warc, {}, body
     http, _, payload = body.partition(b"\r\n\r\n")
-    return fields[0], dict(x.split(": ", 1) for x in http.decode().split("\r\n")[1:]), payload
+    return warc, headers(http), payload
 
 
 def zip_chunks(members: Iterator[tuple[str, bytes]], gap: int = 0, zip64: bool = False) -> Iterator[bytes]:
@@ -102,12 +116,13 @@ def zip_chunks(members: Iterator[tuple[str, bytes]], gap: int = 0, zip64: bool =
     yield central + tail + END + struct.pack("<HHHHIIH", 0, 0, count, count, length, start, gap)
 
 
-def directory(read: Callable[[int, int], bytes], size: int) -> dict[str, tuple[int, int]]:
+def directory(read: Callable[[int, int], bytes], size: int, needed: tuple[str, ...] = ("",)) -> dict[str, tuple[int, int]]:
     """Offset and length of each stored member's data, from the central directory.
 
     ``read(offset, length)`` gives bytes of the package; only its directories and the
     members' short local headers are read. Raises ValueError for a file without an end
-    record and for compressed members, which have no byte ranges to read.
+    record and for compressed members, which have no byte ranges to read; those whose names
+    don't begin like one of ``needed`` are left out instead.
     """
     tail_at = max(0, size - 22 - FULL16)
     tail = read(tail_at, size - tail_at)
@@ -137,28 +152,52 @@ def directory(read: Callable[[int, int], bytes], size: int) -> dict[str, tuple[i
                 packed = next(values) if packed == FULL32 else packed
                 offset = next(values) if offset == FULL32 else offset
             field += 4 + width
+        at = stop + note
+        if not name.startswith(needed):
+            continue
         if method:
             raise ValueError(f"{name} is compressed")
         n, extra = struct.unpack("<HH", read(offset + 26, 4))
         found[name] = (offset + 30 + n + extra, packed)
-        at = stop + note
     return found
 
 
+def entries(index: bytes) -> Iterator[dict]:
+    """The entries of an index: JSON, after a sort key and a time in other tools' files."""
+    for line in index.splitlines():
+        if b"{" in line and not line.startswith(b"!"):
+            yield json.loads(line[line.index(b"{"):])
+
+
 def indexed(read: Callable[[int, int], bytes], size: int) -> Iterator[tuple[int, int, int]]:
-    """For each index of a package: where its member's data begins, and the index's offset and length."""
-    members = directory(read, size)
+    """The parts of a package's indexes: where the data of the member of the same name begins
+    (-1 if there is none), and the part's offset and length. Each compressed block is one part."""
+    members = directory(read, size, PARTS)
+    blocks = {name.removesuffix(".idx") for name in members if name.endswith(".idx")}
     for name, (at, length) in members.items():
-        if name.startswith("indexes/"):
-            start, _ = members[name.replace("indexes/", "archive/").replace(".cdx", ".warc.gz")]
-            yield start, at, length
+        stem = name.removesuffix(".gz").removesuffix(".cdx").removesuffix(".cdxj")
+        if name.endswith(".idx"):
+            for block in entries(read(at, length)):
+                whole = members[f"indexes/{block['filename']}" if "filename" in block else f"{name.removesuffix('.idx')}.cdx.gz"]
+                yield -1, whole[0] + int(block["offset"]), int(block["length"])
+        elif name.startswith("indexes/") and stem != name and stem not in blocks:
+            yield members.get(stem.replace("indexes/", "archive/") + ".warc.gz", (-1, 0))[0], at, length
+
+
+def records(read: Callable[[int, int], bytes], size: int, start: int, at: int, length: int) -> Iterator[bytes]:
+    """Every record that the part of an index at ``at`` lists, each read by its own range. Entries
+    may name the member that holds their record; otherwise its data begins at ``start``."""
+    members: dict[str, tuple[int, int]] = {}
+    for entry in entries(_plain(read(at, length))):
+        begin = start
+        if "filename" in entry:
+            members = members or directory(read, size, PARTS)
+            begin = members[f"archive/{entry['filename']}"][0]
+        yield _plain(read(begin + int(entry["offset"]), int(entry["length"])))
 
 
-def records(read: Callable[[int, int], bytes], start: int, at: int, length: int) -> Iterator[bytes]:
-    """Every record that the index at ``at`` lists, each read by its own range."""
-    for line in read(at, length).splitlines():
-        entry = json.loads(line)
-        yield gzip.decompress(read(start + entry["offset"], entry["length"]))
+def _plain(data: bytes) -> bytes:
+    return gzip.decompress(data) if data[:2] == b"\x1f\x8b" else data
 
 
 def opened(path: str) -> pa.NativeFile:
@@ -170,7 +209,7 @@ def opened(path: str) -> pa.NativeFile:
     return store.open_input_file(name)
 
 
-def _members(rows: Iterator[tuple[str, str, bytes, str | None]]) -> Iterator[tuple[str, bytes]]:
+def _members(rows: Iterator[tuple[str | None, str, bytes, str | None]]) -> Iterator[tuple[str, bytes]]:
     """Records gathered to members of about ``MEMBER`` bytes, each followed by its index."""
     data, index, number = bytearray(), [], 0
     for row in rows:
@@ -191,7 +230,8 @@ def write_archives(pages: DataFrame, path: str, key: str = "page_id", url: str =
     """Write one WARC record per row of ``pages`` into ZIP packages under ``path``.
 
     Of rows with equal payloads of at least ``least`` bytes, the one with the largest key
-    is stored in full and the others refer to it. A null payload is empty, a null URL too.
+    is stored in full and the others refer to it. A null payload is empty, a null URL too; a
+    row without a key is always stored in full.
     Packages are written by Spark's text writer, so any file system it knows will do, and
     a lost task is simply run again. Each task that the join deals rows to writes one package.
     """
@@ -219,6 +259,8 @@ def write_archives(pages: DataFrame, path: str, key: str = "page_id", url: str =
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """The records in the ZIP packages under ``path``: ``key``, ``url``, ``record_type``,
     ``refers_to``, ``payload_digest``, ``payload_bytes`` and ``payload`` (null for revisits).
+    Other tools' records have no key, and their revisits refer to a URL. Payloads are given as
+    they were sent.
 
     Packages may have any size: tasks share their members and read each record by its own
     range, through Arrow's file systems (local or mounted folders, HDFS, S3, GCS, Azure).
@@ -235,12 +277,14 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
             for name, *place in zip(*(c.to_pylist() for c in batch.columns)):
                 out, held = [], 0
                 with opened(name) as file:
-                    for record in records(lambda at, n: file.read_at(n, at), *place):
+                    for record in records(lambda at, n: file.read_at(n, at), file.size(), *place):
                         warc, http, payload = parse_record(record)
-                        kind = warc["WARC-Type"]
-                        out.append((warc["X-Page-Key"], warc["WARC-Target-URI"], kind, warc.get("X-Refers-To-Key"),
-                                    warc["WARC-Payload-Digest"].removeprefix("sha1:"), int(http["Content-Length"]),
-                                    payload if kind == "response" else None))
+                        again = warc["warc-type"] == "revisit"
+                        length = int(http["content-length"]) if again and "content-length" in http else None if again else len(payload)
+                        checksum = warc.get("warc-payload-digest", "").removeprefix("sha1:") or (None if again else digest(payload))
+                        out.append((warc.get("x-page-key"), warc.get("warc-target-uri"), warc["warc-type"],
+                                    warc.get("x-refers-to-key", warc.get("warc-refers-to-target-uri")), checksum, length,
+                                    None if again else payload))
                         held += len(record)
                         if held >= MEMBER:
                             yield pa.RecordBatch.from_pylist([dict(zip(schema.names, x)) for x in out], schema)

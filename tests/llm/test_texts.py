@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+import gzip
 import hashlib
 import io
 import math
@@ -141,6 +142,46 @@ def test_reads_records_beyond_four_gigabytes(spark, tmp_path):
     assert [(r.key, r.url, bytes(r.payload)) for r in found] == [("1", "http://a.example/", b"<p>one"), ("2", "", b"two")]
 
 
+@pytest.mark.parametrize("blocks", [False, True])
+def test_reads_packages_with_one_index_over_several_members(spark, tmp_path, blocks):
+    # Made up for the test, in the layout that browser-based crawlers write.
+    def record(kind, n, http, more=""):
+        url = f"WARC-Type: {kind}\r\nWARC-Target-URI: http://a.example/{n}\r\n{more}"
+        return f"WARC/1.0\r\n{url}Content-Type: application/http; msgtype=response\r\nContent-Length: {len(http)}\r\n\r\n{http}\r\n\r\n".encode()
+
+    bodies = [record("response", n, f"HTTP/1.1 200 OK\r\ncontent-type: text/html\r\n\r\npage {n}") for n in range(5)]
+    bodies.append(record("revisit", 5, "HTTP/1.1 200 OK\r\n\r\n", "WARC-Refers-To-Target-URI: http://a.example/0\r\n"))
+    files, lines = {"x.warc.gz": b"", "y.warc.gz": b""}, []
+    for n, body in enumerate(bodies):
+        name, data = "xy"[n % 2] + ".warc.gz", gzip.compress(body)
+        lines.append(f'example,a)/{n} 20240101000000 {{"offset": "{len(files[name])}", "length": "{len(data)}", "filename": "{name}"}}\n')
+        files[name] += data
+    with zipfile.ZipFile(tmp_path / "a.wacz", "w") as z:
+        z.writestr("datapackage.json", "{}", zipfile.ZIP_DEFLATED)
+        for name, data in files.items():
+            z.writestr(f"archive/{name}", data)
+        if blocks:
+            parts = [gzip.compress("".join(lines[i:i + 4]).encode()) for i in (0, 4)]
+            z.writestr("indexes/index.cdx.gz", b"".join(parts))
+            z.writestr("indexes/index.idx", '!meta 0 {"format": "cdxj-gzip-1.0", "filename": "index.cdx.gz"}\n' + "".join(
+                f'example,a)/{4 * i} 20240101000000 {{"offset": {i * len(parts[0])}, "length": {len(p)}, "filename": "index.cdx.gz"}}\n'
+                for i, p in enumerate(parts)))
+        else:
+            z.writestr("indexes/index.cdxj", "".join(lines))
+    found = sorted(archives.read_archives(spark, str(tmp_path)).collect(), key=lambda r: r.url)
+    assert [(r.key, r.url[-1], r.payload and bytes(r.payload)) for r in found] == [
+        *((None, str(n), f"page {n}".encode()) for n in range(5)), (None, "5", None)]
+    assert found[0].payload_digest == archives.digest(b"page 0") and found[5].refers_to == "http://a.example/0"
+
+
+def test_pages_without_a_key_are_archived_in_full(spark, tmp_path):
+    rows = [(None, "http://a.example/1", "same"), (None, None, "same"), (7, "", "same"), (3, "", "same"), (None, None, None)]
+    archives.write_archives(frame(spark, rows, "page_id long, url string, html string"), f"{tmp_path}/w")
+    found = archives.read_archives(spark, f"{tmp_path}/w").collect()
+    assert sorted((r.key or "", r.url, r.refers_to or "", bytes(r.payload or b"").decode()) for r in found) == [
+        ("", "", "", ""), ("", "", "", "same"), ("", "http://a.example/1", "", "same"), ("3", "", "7", ""), ("7", "", "", "same")]
+
+
 def test_measures_equal_plain_counts(spark):
     rows = [(i, None if i % 7 else "s", t) for i, t in corpus(8)] + [(99, "s", "a b c d e f g h i " * 3), (98, "s", "x y\nx y\n\n#$ x")]
     for r in quality_rules.judged(frame(spark, rows, "doc_id long, source string, text string")).collect():
