@@ -26,6 +26,7 @@ REPORTS = (
     "province_daily_ranking",
     "fraud_daily_summary",
     "ad_cap_wall_clock_reset",
+    "ad_cap_by_arrival_job",
     "ad_history_replay",
     "ad_history_blacklist",
 )
@@ -141,6 +142,26 @@ def ad_cap_wall_clock_reset(spark: SparkSession, root: str) -> DataFrame:
                                      "counter_day")
 
 
+def ad_cap_by_arrival_job(spark: SparkSession, root: str) -> DataFrame:
+    """What the live cap made of clicks whose real arrival times a collector
+    recorded: passed clicks and warnings in one table, told apart by ``kind``
+    (``pass`` or ``warn``).
+
+    Counters are cleared at each UTC midnight of the arrival clock. A click
+    held back on a device until the next day counts against that day, and a
+    bot that clicks through midnight gets a second warning. ``held_back`` marks
+    clicks counted on a later day than the one they were made on.
+    """
+    rows = distinct_rows(read_log(spark, root, "live_ad_clicks"), "live_ad_clicks",
+                         "arrived_at", "user_id", "ad_id", "province", "city", "ts")
+    day = utc_day(F.unix_seconds("arrived_at"))
+    ranked = rank_in_group(rows.withColumn("counter_day", day), day="counter_day")
+    return ranked.where(F.col("click_no") <= MAX_CLICKS + 1).select(
+        "seq", F.when(F.col("click_no") <= MAX_CLICKS, "pass").otherwise("warn").alias("kind"),
+        "user_id", "ad_id", "province", "city", to_ts("ts").alias("ts"), "arrived_at", "counter_day",
+        (F.col("counter_day") > utc_day("ts")).alias("held_back"))
+
+
 def ad_history_replay(spark: SparkSession, root: str) -> DataFrame:
     """Billable clicks of each ad when the whole history runs through the cap
     at once and counters never reset. How many clicks pass depends only on
@@ -209,6 +230,16 @@ SELECT day, sum(n) AS clicks, sum(greatest(n - 100, 0)) AS dropped,
 FROM g GROUP BY day
 """
 
+AD_CAP_BY_ARRIVAL_JOB_SQL = """
+WITH c AS (SELECT DISTINCT * REPLACE (make_timestamp(epoch_us(arrived_at)) AS arrived_at) FROM live_ad_clicks),
+     d AS (SELECT *, CAST(arrived_at AS DATE) AS counter_day FROM c),
+     r AS (SELECT *, row_number() OVER (PARTITION BY user_id, ad_id, counter_day ORDER BY seq) AS n FROM d)
+SELECT seq, CASE WHEN n <= 100 THEN 'pass' ELSE 'warn' END AS kind, user_id, ad_id, province, city,
+       make_timestamp(ts * 1000000) AS ts, arrived_at, counter_day,
+       counter_day > CAST(make_timestamp(ts * 1000000) AS DATE) AS held_back
+FROM r WHERE n <= 101
+"""
+
 AD_HISTORY_REPLAY_SQL = """
 WITH g AS (SELECT ad_id, user_id, count(*) AS n FROM (SELECT DISTINCT * FROM ad_click_log) GROUP BY ALL)
 SELECT ad_id, sum(n) AS clicks, sum(least(n, 100)) AS billable, sum(greatest(n - 100, 0)) AS dropped,

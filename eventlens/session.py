@@ -73,6 +73,13 @@ def materialised(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def folders_in(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path``, on any file system Spark knows; none if it does not exist."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    return [f.getPath().getName() for f in files.listStatus(target) if f.isDirectory()] if files.exists(target) else []
+
+
 def join_path(root: str, *parts: str) -> str:
     """Join path parts for local paths and URIs alike."""
     if "://" in root:

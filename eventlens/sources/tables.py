@@ -24,6 +24,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "access_log_lines": _schema(("line_id", L), ("file_name", S), ("line", S)),
     "ad_click_log": _schema(("seq", L), ("user_id", L), ("ad_id", L), ("province", S),
                             ("city", S), ("ts", L)),
+    "live_ad_clicks": _schema(("seq", L), ("arrived_at", TS), ("user_id", L), ("ad_id", L),
+                              ("province", S), ("city", S), ("ts", L)),
     "login_log": _schema(("seq", L), ("user_id", L), ("ip", S), ("event_type", S), ("ts", L)),
     "order_log": _schema(("seq", L), ("order_id", L), ("event_type", S), ("tx_id", S), ("ts", L)),
     "receipt_log": _schema(("seq", L), ("tx_id", S), ("pay_channel", S), ("ts", L)),
@@ -38,6 +40,7 @@ IDENTITY: dict[str, list[str]] = {
     "behavior_log": ["seq"],
     "access_log_lines": ["line_id"],
     "ad_click_log": ["seq"],
+    "live_ad_clicks": ["seq"],
     "login_log": ["seq"],
     "order_log": ["seq"],
     "receipt_log": ["seq"],
