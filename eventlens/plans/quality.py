@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.operators.scan import prior_max
+from eventlens.operators.scan import MAX, ordered_scan, seq_block
 from eventlens.sources.tables import distinct_rows, read_log
 
 # The reports of this module, each a function of (spark, root).
@@ -29,25 +30,26 @@ WATERMARK_DELAY = {
 MILLISECOND_LOGS = {"marketing_log"}
 
 
-def late_rows(rows: DataFrame, name: str, delay: float) -> DataFrame:
-    """One row for log ``name``: rows, rows later than the watermark allows,
-    and the greatest lateness in seconds (0 when no row is behind)."""
-    scanned = prior_max(rows.select("seq", F.col("ts").alias("t")), "t")
-    # Whole units are subtracted before they become seconds, which keeps the result exact.
-    lateness = (F.col("prior_max") - F.col("t")) / (1000.0 if name in MILLISECOND_LOGS else 1.0)
-    return scanned.agg(
-        F.count("*").alias("rows"),
-        F.count(F.when(lateness > delay, 1)).alias("late_rows"),
-        F.coalesce(F.max(F.when(lateness > 0, lateness)), F.lit(0.0)).alias("max_late_s"),
-    ).select(F.lit(name).alias("table_name"), "rows", "late_rows", "max_late_s")
-
-
 def late_row_report(spark: SparkSession, root: str) -> DataFrame:
     """Per event log, how many rows arrive behind their job's watermark and
-    by how much (arrival order is ``seq``)."""
-    parts = [late_rows(distinct_rows(read_log(spark, root, name), name, "ts"), name, delay)
-             for name, delay in WATERMARK_DELAY.items()]
-    return reduce(DataFrame.unionByName, parts)
+    by how much in seconds (0 when no row is behind); arrival order is ``seq``.
+    All logs go through one scan, keyed by log. An empty log has a row too."""
+    def per_log(value: Callable[[str], float]) -> Column:
+        pairs = [F.lit(x) for name in WATERMARK_DELAY for x in (name, float(value(name)))]
+        return F.create_map(*pairs)[F.col("table_name")]
+
+    rows = reduce(DataFrame.unionByName, (
+        distinct_rows(read_log(spark, root, name), name, "ts").select(F.lit(name).alias("table_name"), "seq", "ts")
+        for name in WATERMARK_DELAY))
+    scanned = ordered_scan(rows, ["table_name"], ["seq"], seq_block(), [("prior_max", MAX, F.col("ts"))], levels=2)
+    # Whole units are subtracted before they become seconds, which keeps the result exact.
+    lateness = (F.col("prior_max") - F.col("ts")) / per_log(lambda name: 1000 if name in MILLISECOND_LOGS else 1)
+    counts = scanned.groupBy("table_name").agg(
+        F.count("*").alias("rows"),
+        F.count(F.when(lateness > per_log(WATERMARK_DELAY.get), 1)).alias("late_rows"),
+        F.max(F.when(lateness > 0, lateness)).alias("max_late_s"))
+    names = spark.range(1).select(F.explode(F.array(*map(F.lit, WATERMARK_DELAY))).alias("table_name"))
+    return names.join(counts, "table_name", "left").na.fill(0)
 
 
 LATE_ROW_REPORT_SQL = " UNION ALL ".join(
