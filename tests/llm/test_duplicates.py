@@ -114,20 +114,20 @@ def without_runs(rows, pieces, long_enough, join):
     return left
 
 
-@pytest.mark.parametrize("seed", [1, 2, 3])
-def test_passages_equal_those_of_all_runs(spark, seed):
+@pytest.mark.parametrize("seed, least", [(1, 25), (2, 25), (3, 25), (4, 12), (5, 12)])
+def test_passages_equal_those_of_all_runs(spark, seed, least):
     def join(text, parts, gone):
         cut = [(parts[i][0], parts[i][1]) for i in gone]
         return text if not cut else "".join(c for i, c in enumerate(text) if not any(a <= i < b for a, b in cut))
 
     rows = corpus(seed)
-    expected = without_runs(rows, sentences, lambda run: sum(len(p[2]) for p in run) >= 25, join)
-    found = repeated_passages.without_repeated_passages(frame(spark, rows), 25).collect()
+    expected = without_runs(rows, sentences, lambda run: sum(len(p[2]) for p in run) >= least, join)
+    found = repeated_passages.without_repeated_passages(frame(spark, rows), least).collect()
     assert {r.doc_id: r.text for r in found} == expected
     assert all(r.removed_chars == len(dict(rows)[r.doc_id] or "") - len(r.text or "") for r in found)
 
 
-@pytest.mark.parametrize("seed, least", [(1, 150), (2, 40), (3, 400)])
+@pytest.mark.parametrize("seed, least", [(1, 150), (2, 40), (3, 400), (4, 10), (5, 10)])
 def test_lines_equal_those_of_all_runs(spark, seed, least):
     def lines(text):
         return [(0, 0, line) for line in text.split("\n")]
