@@ -61,13 +61,9 @@ def feed_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 def feed_ingest_summary(feed: DataFrame) -> DataFrame:
     """Per topic: distinct messages, accepted and rejected, in one pass."""
-    rejected = feed_parser.rejected(feed).groupBy("topic").agg(F.count("*").alias("rejected"))
-    msgs = (feed.where(F.col("topic").isin(*feed_parser.TOPICS))
-            .select("topic", "kafka_partition", "kafka_offset").distinct()
-            .groupBy("topic").agg(F.count("*").alias("messages")))
-    out = msgs.join(rejected, "topic", "left").fillna(0, ["rejected"])
-    return out.select("topic", "messages", (F.col("messages") - F.col("rejected")).alias("accepted"),
-                      "rejected")
+    return feed_parser.judged(feed).groupBy("topic").agg(
+        F.count("*").alias("messages"), F.count(F.when(F.col("reason").isNull(), 1)).alias("accepted"),
+        F.count("reason").alias("rejected"))
 
 
 def feed_ingest_job(spark: SparkSession, root: str) -> DataFrame:

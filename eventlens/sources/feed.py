@@ -104,8 +104,9 @@ def accepted(feed: DataFrame, topic: str, on_error: str = "quarantine") -> DataF
                          *[to_ts("ts").alias("ts") if c == "ts" else F.col(c) for c in cols])
 
 
-def rejected(feed: DataFrame) -> DataFrame:
-    """Every distinct message its topic's parser rejects, raw, with the reason.
+def judged(feed: DataFrame) -> DataFrame:
+    """Every distinct message of a known topic, raw, with the ``reason`` why its
+    topic's parser rejects it, or null.
 
     One pass over the feed: the reason is chosen by topic inside a single
     projection instead of scanning once per topic.
@@ -122,6 +123,9 @@ def rejected(feed: DataFrame) -> DataFrame:
         r = F.when(n < len(layout), F.lit(TOO_FEW_FIELDS)).when(bad, F.lit(BAD_NUMBER))
         reason = (F.when(F.col("topic") == topic, r) if reason is None
                   else reason.when(F.col("topic") == topic, r))
-    return (msgs.select("topic", "kafka_partition", "kafka_offset", "value",
-                        reason.alias("reason"))
-            .where(F.col("reason").isNotNull()))
+    return msgs.select("topic", "kafka_partition", "kafka_offset", "value", reason.alias("reason"))
+
+
+def rejected(feed: DataFrame) -> DataFrame:
+    """Every distinct message its topic's parser rejects, raw, with the reason."""
+    return judged(feed).where(F.col("reason").isNotNull())
