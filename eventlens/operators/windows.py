@@ -23,38 +23,21 @@ from pyspark.sql import functions as F
 from eventlens.functions.columns import floor_div
 
 
-def sliding_counts(
-    df: DataFrame,
-    keys: Sequence[str],
-    time_col: str,
-    size: int,
-    slide: int,
-    counted_after: Column | None = None,
-    count_col: str = "cnt",
-    ends_per_bucket: int | None = None,
-    weight: str | None = None,
-) -> DataFrame:
-    """Count rows per key and window ``[end - size, end)``, ``end`` a multiple
-    of ``slide``, on the integer event time ``time_col`` (any unit; ``size``
-    and ``slide`` in the same unit).
+def _bucket_size(size: int, slide: int, ends_per_bucket: int | None) -> int:
+    return max(2 * (size // slide), ends_per_bucket or 4096)
 
-    ``counted_after``, when given, is a per-row bound: the row counts only in
-    windows whose end is greater than it (a watermark a streaming job had
-    already passed when the row arrived). NULL means no bound.
 
-    Returns ``keys``, ``end_idx`` (window end divided by ``slide``) and the
-    count; windows with no counted row give no row. ``ends_per_bucket``
-    (at least twice ``size / slide``; default 4096 or that) bounds how many
-    window ends one scan partition covers. Each row counts once, or as often
-    as its column ``weight`` says.
-    """
+def _change_points(df: DataFrame, keys: list[str], time_col: str, size: int, slide: int,
+                   counted_after: Column | None, ends_per_bucket: int | None,
+                   weight: str | None = None) -> DataFrame:
+    """``keys``, ``_bucket``, window end ``_e`` and by how much (``_d``) the
+    count of that window differs from the one before it in the bucket."""
     if size <= 0 or slide <= 0 or size % slide:
         raise ValueError("size must be a positive multiple of slide")
-    keys = list(keys)
     k = size // slide
     # Window ends are cut into buckets of ``bucket`` slides; every scan below
     # runs per key and bucket, so no partition grows with the time span.
-    bucket = max(2 * k, ends_per_bucket or 4096)
+    bucket = _bucket_size(size, slide, ends_per_bucket)
     pane = floor_div(time_col, slide)
     first = pane + F.lit(1)
     if counted_after is not None:
@@ -80,9 +63,38 @@ def sliding_counts(
     change = F.explode(F.array(
         F.struct(F.col("_first").alias("_e"), F.col("count").alias("_d")),
         F.struct((F.col("_last") + 1).alias("_e"), (-F.col("count")).alias("_d"))))
-    points = (pieces.select(*keys, "_bucket", change.alias("_c"))
-              .groupBy(*keys, "_bucket", F.col("_c._e").alias("_e"))
-              .agg(F.sum("_c._d").alias("_d")))
+    return (pieces.select(*keys, "_bucket", change.alias("_c"))
+            .groupBy(*keys, "_bucket", F.col("_c._e").alias("_e"))
+            .agg(F.sum("_c._d").alias("_d")))
+
+
+def sliding_counts(
+    df: DataFrame,
+    keys: Sequence[str],
+    time_col: str,
+    size: int,
+    slide: int,
+    counted_after: Column | None = None,
+    count_col: str = "cnt",
+    ends_per_bucket: int | None = None,
+    weight: str | None = None,
+) -> DataFrame:
+    """Count rows per key and window ``[end - size, end)``, ``end`` a multiple
+    of ``slide``, on the integer event time ``time_col`` (any unit; ``size``
+    and ``slide`` in the same unit).
+
+    ``counted_after``, when given, is a per-row bound: the row counts only in
+    windows whose end is greater than it (a watermark a streaming job had
+    already passed when the row arrived). NULL means no bound.
+
+    Returns ``keys``, ``end_idx`` (window end divided by ``slide``) and the
+    count; windows with no counted row give no row. ``ends_per_bucket``
+    (at least twice ``size / slide``; default 4096 or that) bounds how many
+    window ends one scan partition covers. Each row counts once, or as often
+    as its column ``weight`` says.
+    """
+    keys = list(keys)
+    points = _change_points(df, keys, time_col, size, slide, counted_after, ends_per_bucket, weight)
     w = Window.partitionBy(*keys, "_bucket").orderBy("_e")
     runs = points.select(
         *keys, "_e",
@@ -96,6 +108,28 @@ def sliding_counts(
     )
 
 
+def counts_in_windows(df: DataFrame, windows: DataFrame, keys: Sequence[str], time_col: str,
+                      size: int, slide: int, counted_after: Column | None = None,
+                      count_col: str = "cnt", ends_per_bucket: int | None = None) -> DataFrame:
+    """The rows of ``windows`` (``keys``, ``end_idx`` and any other columns)
+    with the count that ``sliding_counts`` gives their window, 0 if none.
+
+    The running sum is read at the asked windows only. No other window is
+    made, so this costs one row per change of a count however many windows
+    overlap, and nothing is joined.
+    """
+    keys = list(keys)
+    points = _change_points(df, keys, time_col, size, slide, counted_after, ends_per_bucket)
+    bucket = floor_div("end_idx", _bucket_size(size, slide, ends_per_bucket))
+    asked = windows.select("*", bucket.alias("_bucket"), F.col("end_idx").alias("_e"), F.lit(True).alias("_asked"))
+    # By range, so that a window's own change counts wherever it is sorted.
+    w = (Window.partitionBy(*keys, "_bucket").orderBy("_e")
+         .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    return (asked.unionByName(points, allowMissingColumns=True)
+            .withColumn(count_col, F.coalesce(F.sum("_d").over(w), F.lit(0)))
+            .where("_asked").select(*windows.columns, count_col))
+
+
 def tumbling_index(time_col: str | Column, size: int) -> Column:
     """Index of the tumbling window ``[i * size, (i + 1) * size)`` of a time."""
     return floor_div(time_col, size)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from eventlens.functions.columns import floor_div, to_ts, utc_text
 from eventlens.operators.ranking import ranking_report
 from eventlens.operators.scan import prior_max
-from eventlens.operators.windows import sliding_counts
+from eventlens.operators.windows import counts_in_windows, sliding_counts
 from eventlens.plans.traffic import rank_window_counts
 from eventlens.session import reuse
 from eventlens.sources.access_log import rejected_lines, requests
@@ -116,8 +116,8 @@ def hot_urls_late_revisions(spark: SparkSession, root: str) -> DataFrame:
     still later than the watermark minus the 60 s lateness revises it. Once a
     window has been emitted every further line for it is such a revision, so
     the n-th revision carries the count at emission plus n. Only late lines
-    expand into windows (at most 12 each); on-time lines are counted from
-    pane spans. The watermarked requests feed both branches, so they are
+    expand into windows (at most 12 each), and only these windows are counted,
+    from pane spans. The watermarked requests feed both branches, so they are
     materialised once.
     """
     req = reuse(_watermarked_requests(spark, root))
@@ -131,15 +131,12 @@ def hot_urls_late_revisions(spark: SparkSession, root: str) -> DataFrame:
              .where(F.col("_f") <= F.col("_l")))
     late = spans.select("line_id", "url",
                         F.explode(F.sequence(F.col("_f"), F.col("_l"))).alias("end_idx"))
-    final = sliding_counts(req, ["url"], "t", SIZE, SLIDE,
-                           counted_after=F.col("prior_max") - (DELAY + LATENESS))
-    per_window = late.groupBy("url", "end_idx").agg(F.count("*").alias("_revisions"))
-    w = Window.partitionBy("url", "end_idx").orderBy("line_id")
-    ranked = late.join(per_window, ["url", "end_idx"]).join(final, ["url", "end_idx"])
-    return ranked.select(
-        to_ts(F.col("end_idx") * SLIDE).alias("window_end"), "url",
-        F.col("line_id").alias("revised_by"),
-        (F.col("cnt") - F.col("_revisions") + F.row_number().over(w)).alias("cnt"))
+    final = counts_in_windows(req, late, ["url"], "t", SIZE, SLIDE,
+                              counted_after=F.col("prior_max") - (DELAY + LATENESS))
+    # Revisions still to come are in the final count, but not in this one.
+    to_come = F.row_number().over(Window.partitionBy("url", "end_idx").orderBy(F.desc("line_id"))) - 1
+    return final.select(to_ts(F.col("end_idx") * SLIDE).alias("window_end"), "url",
+                        F.col("line_id").alias("revised_by"), (F.col("cnt") - to_come).alias("cnt"))
 
 
 _REQ = """(SELECT line_id, string_split(line, ' ') AS tok FROM (SELECT DISTINCT * FROM access_log_lines))"""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from eventlens.functions.columns import utc_text, visitor_slot
 from eventlens.operators.ranking import top_n
 from eventlens.operators.scan import LAST, MAX, SUM, ordered_scan, prior_max
-from eventlens.operators.windows import sliding_counts
+from eventlens.operators.windows import counts_in_windows, sliding_counts
 from tests.helpers import rows, write_logs
 
 
@@ -37,6 +37,18 @@ def test_sliding_counts_equal_naive_windows(spark, size, slide, ends_per_bucket)
         sorted((k or "", e, n) for (k, e), n in expected.items())
 
 
+@pytest.mark.parametrize("ends_per_bucket", [None, 12])
+def test_counts_in_asked_windows_equal_sliding_counts(spark, ends_per_bucket):
+    rnd = random.Random(8)
+    data = [(rnd.choice("ab"), t := rnd.randrange(0, 1000), rnd.choice([None, t + rnd.randrange(-80, 80)])) for _ in range(300)]
+    df = spark.createDataFrame(data, "k string, t long, bound long")
+    every = {(r.k, r.end_idx): r.cnt for r in sliding_counts(df, ["k"], "t", 60, 10, F.col("bound")).collect()}
+    asked = [(i, rnd.choice("abc"), rnd.randrange(-5, 120)) for i in range(200)]
+    got = counts_in_windows(df, spark.createDataFrame(asked, "id int, k string, end_idx long"), ["k"], "t", 60, 10,
+                            F.col("bound"), ends_per_bucket=ends_per_bucket)
+    assert rows(got) == sorted((i, k, e, every.get((k, e), 0)) for i, k, e in asked)
+
+
 def test_ordered_scan_equals_naive_running_values(spark):
     rnd = random.Random(11)
     data = [(rnd.choice([1, 2, 3]), s, rnd.randrange(-50, 50), rnd.choice([None, rnd.randrange(9)]))

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import random
+from collections import Counter
+
 import pytest
+from pyspark.sql import functions as F
 
-from eventlens.plans import ads, logins, orders, payments, traffic
+from eventlens.plans import access, ads, logins, orders, payments, traffic
 from tests.helpers import rows, write_logs
 
 DAY1 = 1772323200  # 2026-03-01 00:00:00 UTC
@@ -141,3 +146,23 @@ def test_two_payments_then_one_receipt(spark, root):
     assert payments.payment_receipt_join_job(spark, root).count() == 2
     latest = rows(payments.reconcile_payments_latest(spark, root))
     assert latest == [("matched", "tx", 2, 1), ("unmatched_pay", "tx", 1, None)]
+
+
+def test_late_lines_revise_the_windows_that_were_out(spark, tmp_path):
+    """Against a replay line by line of a made-up access log."""
+    rnd = random.Random(5)
+    times = [1_772_323_200 + 3 * i - rnd.choice([0, 0, 0, rnd.randrange(90)]) for i in range(300)]
+    requests = [(i, rnd.choice(["/a", "/b"]), t) for i, t in enumerate(times)]
+    lines = [(i, "f", f"10.0.0.1 - - {dt.datetime.fromtimestamp(t, dt.UTC):%d/%m/%Y:%H:%M:%S} +0000 GET {url}") for i, url, t in requests]
+    expected, counts, latest = [], Counter(), None
+    for i, url, t in requests:
+        for end in range((t // 5 + 1) * 5, t + 601, 5):
+            if latest is None or end > latest - 70:
+                counts[url, end] += 1
+                if latest is not None and end <= latest - 10:
+                    expected.append((end, url, i, counts[url, end]))
+        latest = max(t, latest or t)
+    found = access.hot_urls_late_revisions(spark, write_logs(spark, str(tmp_path), {"access_log_lines": lines}))
+    assert expected and rows(found.select(F.unix_seconds("window_end"), "url", "revised_by", "cnt")) == sorted(expected)
+    # All windows of all URLs are too many to be sent to every task.
+    assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
