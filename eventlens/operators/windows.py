@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.columns import floor_div
+from eventlens.session import spread, tasks_for
 
 
 def _bucket_size(size: int, slide: int, ends_per_bucket: int | None) -> int:
@@ -29,7 +30,7 @@ def _bucket_size(size: int, slide: int, ends_per_bucket: int | None) -> int:
 
 def _change_points(df: DataFrame, keys: list[str], time_col: str, size: int, slide: int,
                    counted_after: Column | None, ends_per_bucket: int | None,
-                   weight: str | None = None) -> DataFrame:
+                   weight: str | None = None, rows: int = 0) -> DataFrame:
     """``keys``, ``_bucket``, window end ``_e`` and by how much (``_d``) the
     count of that window differs from the one before it in the bucket."""
     if size <= 0 or slide <= 0 or size % slide:
@@ -44,8 +45,9 @@ def _change_points(df: DataFrame, keys: list[str], time_col: str, size: int, sli
         first = F.greatest(first, floor_div(counted_after, slide) + F.lit(1))
     last = pane + F.lit(k)
     weights = [F.col(weight).alias("_weight")] if weight else []
-    spans = (df.select(*keys, *weights, first.alias("_first"), last.alias("_last"))
-             .where(F.col("_first") <= F.col("_last"))
+    counted = (df.select(*keys, *weights, first.alias("_first"), last.alias("_last"))
+               .where(F.col("_first") <= F.col("_last")))
+    spans = (spread(counted, rows, *keys, "_first", "_last")
              .groupBy(*keys, "_first", "_last")
              .agg((F.sum("_weight") if weight else F.count("*")).alias("count")))
     # A span covers fewer than ``bucket`` ends, so it touches one or two buckets.
@@ -58,7 +60,8 @@ def _change_points(df: DataFrame, keys: list[str], time_col: str, size: int, sli
                       .alias("_last")))
     # One shuffle of the (already aggregated) pieces by key and bucket serves
     # both the change-point aggregate and the running sum below.
-    pieces = pieces.repartition(*keys, "_bucket")
+    # A task's windows may all be sorted later; twelve times as many as rows are usual.
+    pieces = pieces.repartition(*tasks_for(df.sparkSession, rows * k // 12), *keys, "_bucket")
     # Each piece adds its count at its first end and removes it after its last.
     change = F.explode(F.array(
         F.struct(F.col("_first").alias("_e"), F.col("count").alias("_d")),
@@ -78,6 +81,7 @@ def sliding_counts(
     count_col: str = "cnt",
     ends_per_bucket: int | None = None,
     weight: str | None = None,
+    rows: int = 0,
 ) -> DataFrame:
     """Count rows per key and window ``[end - size, end)``, ``end`` a multiple
     of ``slide``, on the integer event time ``time_col`` (any unit; ``size``
@@ -91,10 +95,11 @@ def sliding_counts(
     count; windows with no counted row give no row. ``ends_per_bucket``
     (at least twice ``size / slide``; default 4096 or that) bounds how many
     window ends one scan partition covers. Each row counts once, or as often
-    as its column ``weight`` says.
+    as its column ``weight`` says. ``rows``, about how many rows ``df`` has,
+    sets the number of tasks of a large count, so that none outgrows its memory.
     """
     keys = list(keys)
-    points = _change_points(df, keys, time_col, size, slide, counted_after, ends_per_bucket, weight)
+    points = _change_points(df, keys, time_col, size, slide, counted_after, ends_per_bucket, weight, rows)
     w = Window.partitionBy(*keys, "_bucket").orderBy("_e")
     runs = points.select(
         *keys, "_e",

@@ -18,7 +18,7 @@ from eventlens.operators.windows import counts_in_windows, sliding_counts
 from eventlens.plans.traffic import rank_window_counts
 from eventlens.session import reuse
 from eventlens.sources.access_log import rejected_lines, requests
-from eventlens.sources.tables import read_log
+from eventlens.sources.tables import log_rows, read_log
 
 # The reports of this module, each a function of (spark, root).
 REPORTS = (
@@ -70,7 +70,8 @@ def access_log_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 def url_view_counts(spark: SparkSession, root: str) -> DataFrame:
     """Requests per URL in every 10-minute window sliding by 5 seconds."""
-    counts = sliding_counts(requests(_lines(spark, root), ("t", "url")), ["url"], "t", SIZE, SLIDE)
+    counts = sliding_counts(requests(_lines(spark, root), ("t", "url")), ["url"], "t", SIZE, SLIDE,
+                            rows=log_rows(spark, root, "access_log_lines"))
     end = F.col("end_idx") * SLIDE
     return counts.select(to_ts(end - SIZE).alias("window_start"), to_ts(end).alias("window_end"),
                          "url", "cnt")
@@ -78,7 +79,8 @@ def url_view_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def hot_urls(spark: SparkSession, root: str) -> DataFrame:
     """Backfill: the five most requested URLs per 10-minute window sliding by 5 s."""
-    counts = sliding_counts(requests(_lines(spark, root), ("t", "url")), ["url"], "t", SIZE, SLIDE)
+    counts = sliding_counts(requests(_lines(spark, root), ("t", "url")), ["url"], "t", SIZE, SLIDE,
+                            rows=log_rows(spark, root, "access_log_lines"))
     return rank_window_counts(counts, "url", TOP, SLIDE)
 
 
@@ -103,7 +105,8 @@ def hot_urls_job(spark: SparkSession, root: str) -> DataFrame:
     watermark (latest earlier time minus 10 s) minus the 60 s lateness."""
     req = _watermarked_requests(spark, root)
     counts = sliding_counts(req, ["url"], "t", SIZE, SLIDE,
-                            counted_after=F.col("prior_max") - (DELAY + LATENESS))
+                            counted_after=F.col("prior_max") - (DELAY + LATENESS),
+                            rows=log_rows(spark, root, "access_log_lines"))
     return rank_window_counts(counts, "url", TOP, SLIDE)
 
 

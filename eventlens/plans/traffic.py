@@ -20,7 +20,7 @@ from eventlens.operators.scan import SUM, ordered_scan, prior_max, seq_block
 from eventlens.operators.windows import sliding_counts
 from eventlens.session import materialised, reuse
 from eventlens.sources.sinks import upsert_partitions
-from eventlens.sources.tables import distinct_rows, read_log
+from eventlens.sources.tables import distinct_rows, log_rows, read_log
 
 # The reports of this module, each a function of (spark, root).
 REPORTS = (
@@ -112,7 +112,7 @@ def hot_items_report(spark: SparkSession, root: str) -> DataFrame:
 def item_view_counts(spark: SparkSession, root: str) -> DataFrame:
     """Page views per item in every hour window sliding by five minutes."""
     counts = sliding_counts(page_views(spark, root, "item_id", "ts"), ["item_id"], "ts",
-                            HOUR, FIVE_MIN)
+                            HOUR, FIVE_MIN, rows=log_rows(spark, root, "behavior_log"))
     end = F.col("end_idx") * FIVE_MIN
     return counts.select(to_ts(end - HOUR).alias("window_start"), to_ts(end).alias("window_end"),
                          "item_id", "cnt")
@@ -129,7 +129,7 @@ def daily_hot_items(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
 def hot_categories(spark: SparkSession, root: str, n: int = 3) -> DataFrame:
     """The three most viewed categories of every hour sliding by five minutes."""
     views = page_views(spark, root, "category_id", "ts").where(F.col("category_id").isNotNull())
-    counts = sliding_counts(views, ["category_id"], "ts", HOUR, FIVE_MIN)
+    counts = sliding_counts(views, ["category_id"], "ts", HOUR, FIVE_MIN, rows=log_rows(spark, root, "behavior_log"))
     return rank_window_counts(counts, "category_id", n, FIVE_MIN)
 
 

@@ -73,6 +73,27 @@ def materialised(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+#: What a hash table or a sort of one task should hold at most.
+ROWS_PER_TASK = 500_000
+
+
+def tasks_for(spark: SparkSession, rows: int) -> list[int]:
+    """Number of partitions for a step that holds ``rows`` rows in memory, as first arguments of
+    ``repartition``; none if there are so few that Spark may choose it.
+
+    Adaptive execution merges partitions by their compressed size, and log rows take many times
+    that in a hash table. So on a long log its tasks would hold millions of rows each.
+    """
+    tasks = -(-rows // ROWS_PER_TASK)
+    return [tasks] if tasks > spark.sparkContext.defaultParallelism else []
+
+
+def spread(df: DataFrame, rows: int, *keys: str) -> DataFrame:
+    """``df`` dealt out by ``keys`` before a step that holds its ``rows`` rows by these keys, if they are many."""
+    tasks = tasks_for(df.sparkSession, rows)
+    return df.repartition(*tasks, *keys) if tasks else df
+
+
 def folders_in(spark: SparkSession, path: str) -> list[str]:
     """Names of the folders in ``path``, on any file system Spark knows; none if it does not exist."""
     target = spark._jvm.org.apache.hadoop.fs.Path(path)

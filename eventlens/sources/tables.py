@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from eventlens.session import join_path
+from eventlens.session import join_path, spread
 
 L, I, S, TS = T.LongType(), T.IntegerType(), T.StringType(), T.TimestampType()
 
@@ -58,6 +58,11 @@ def read_log(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
+def log_rows(spark: SparkSession, root: str, name: str) -> int:
+    """Number of rows of a raw log, copies included; Parquet files state it without being read."""
+    return read_log(spark, root, name).count()
+
+
 def distinct_rows(df: DataFrame, name: str, *columns: str) -> DataFrame:
     """Keep one row per logical row of log ``name``.
 
@@ -65,15 +70,15 @@ def distinct_rows(df: DataFrame, name: str, *columns: str) -> DataFrame:
     distinct rows over the kept columns are exactly the logical rows; the
     identity columns are always kept. Projecting and filtering before this
     step is safe and keeps the shuffle narrow. ``distinct`` is a hash
-    aggregate on all kept columns with map-side partial aggregation, so a row
-    delivered a huge number of times collapses before the shuffle (keeping
-    the first value of other columns instead would need a sort-based
-    aggregate over strings).
+    aggregate on all kept columns (keeping the first value of other columns
+    instead would need a sort-based aggregate over strings). Long logs are
+    dealt out by identity first, so that no task's hash table grows with them;
+    a row delivered a huge number of times takes one entry there.
     """
     keys = IDENTITY[name]
     if columns:
         df = df.select(*dict.fromkeys([*keys, *columns]))
-    return df.distinct()
+    return spread(df, df.count(), *keys).distinct()
 
 
 def load(spark: SparkSession, root: str, name: str, *columns: str) -> DataFrame:
