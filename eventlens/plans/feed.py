@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from eventlens.session import join_path
 from eventlens.sources import feed as feed_parser
-from eventlens.sources.tables import read_log
+from eventlens.sources.tables import log_rows, read_log
 from eventlens.plans.traffic import top_items
 
 # The reports of this module, each a function of (spark, root).
@@ -92,7 +92,7 @@ def hot_items_from_feed(spark: SparkSession, root: str) -> DataFrame:
     parsed = feed_parser.parse_topic(feed_parser.topic_messages(_feed(spark, root), "user_behavior"),
                                      "user_behavior")
     views = parsed.where(F.col("reason").isNull() & (F.col("behavior") == "pv"))
-    return top_items(views.select("item_id", "ts"))
+    return top_items(views.select("item_id", "ts"), rows=log_rows(spark, root, "feed_messages"))
 
 
 _FIELDS = """(SELECT DISTINCT topic, kafka_partition, kafka_offset, value,

@@ -78,15 +78,15 @@ def rank_window_counts(counts: DataFrame, key: str, n: int, slide: int) -> DataF
 
 
 def top_items(views: DataFrame, n: int = 3, size: int = HOUR, slide: int = FIVE_MIN,
-              counted_after=None) -> DataFrame:
+              counted_after=None, rows: int = 0) -> DataFrame:
     """Most viewed items per sliding window: ``window_end, rank, item_id, cnt``."""
-    counts = sliding_counts(views, ["item_id"], "ts", size, slide, counted_after)
+    counts = sliding_counts(views, ["item_id"], "ts", size, slide, counted_after, rows=rows)
     return rank_window_counts(counts, "item_id", n, slide)
 
 
 def hot_items(spark: SparkSession, root: str) -> DataFrame:
     """The three most viewed items of every hour sliding by five minutes."""
-    return top_items(page_views(spark, root, "item_id", "ts"))
+    return top_items(page_views(spark, root, "item_id", "ts"), rows=log_rows(spark, root, "behavior_log"))
 
 
 def hot_items_job(spark: SparkSession, root: str) -> DataFrame:
@@ -95,7 +95,7 @@ def hot_items_job(spark: SparkSession, root: str) -> DataFrame:
     event time seen before it (the ascending watermark)."""
     rows = with_arrival_watermark(spark, root, "item_id")
     views = rows.where(is_page_view("behavior"))
-    return top_items(views, counted_after=F.col("prior_max"))
+    return top_items(views, counted_after=F.col("prior_max"), rows=log_rows(spark, root, "behavior_log"))
 
 
 def hot_items_report(spark: SparkSession, root: str) -> DataFrame:
