@@ -18,7 +18,7 @@ from eventlens.functions.columns import (floor_div, is_page_view, to_ts, utc_day
 from eventlens.operators.ranking import ranking_report, top_n
 from eventlens.operators.scan import SUM, ordered_scan, prior_max, seq_block
 from eventlens.operators.windows import sliding_counts
-from eventlens.session import materialised, reuse
+from eventlens.session import materialised, reuse, tasks_for
 from eventlens.sources.sinks import upsert_partitions
 from eventlens.sources.tables import distinct_rows, log_rows, read_log
 
@@ -162,11 +162,18 @@ def daily_unique_visitors(spark: SparkSession, root: str) -> DataFrame:
 
 def hourly_traffic_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per hour: page views, exact visitors, bitmap visitors and the bitmap's
-    undercount (hash collisions merge visitors, never split them)."""
-    views = page_views(spark, root, "user_id", "ts")
-    hourly = (views.groupBy((floor_div("ts", HOUR) * HOUR).alias("_start"))
-              .agg(F.count("*").alias("pv"), F.count_distinct("user_id").alias("uv"),
-                   F.count_distinct(visitor_slot("user_id")).alias("uv_bitmap")))
+    undercount (hash collisions merge visitors, never split them).
+
+    Views are dealt out once by hour and slot: all views of a visitor, and all
+    visitors of a slot, are then in one place."""
+    views = page_views(spark, root, "user_id", "ts").select(
+        (floor_div("ts", HOUR) * HOUR).alias("_start"), visitor_slot("user_id").alias("_slot"), "user_id")
+    tasks = tasks_for(spark, log_rows(spark, root, "behavior_log"))
+    visitors = (views.repartition(*tasks, "_start", "_slot").groupBy("_start", "_slot", "user_id")
+                .agg(F.count("*").alias("pv")))
+    slots = visitors.groupBy("_start", "_slot").agg(F.sum("pv").alias("pv"), F.count("user_id").alias("uv"))
+    hourly = slots.groupBy("_start").agg(F.sum("pv").alias("pv"), F.sum("uv").alias("uv"),
+                                         F.count("_slot").alias("uv_bitmap"))
     return hourly.select(to_ts("_start").alias("window_start"), "pv", "uv", "uv_bitmap",
                          (F.col("uv") - F.col("uv_bitmap")).alias("undercount"))
 
