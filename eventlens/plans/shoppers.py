@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from eventlens.functions.columns import floor_div, is_page_view, to_ts, utc_day
 from eventlens.operators.patterns import match_followed_by
 from eventlens.operators.ranking import top_n
+from eventlens.session import spread
 from eventlens.sources.sinks import upsert_partitions
-from eventlens.sources.tables import distinct_rows, read_log
+from eventlens.sources.tables import distinct_rows, log_rows, read_log
 
 # The reports of this module, each a function of (spark, root).
 REPORTS = (
@@ -50,18 +51,21 @@ def write_cart_reminders(carts: DataFrame, path: str) -> None:
     upsert_partitions(left.select("seq", "user_id", "item_id", "cart_ts", "day"), path, "day")
 
 
-def visits(rows: DataFrame, gap: int = VISIT_GAP) -> DataFrame:
+def visits(rows: DataFrame, gap: int = VISIT_GAP, n_rows: int = 0) -> DataFrame:
     """Visits of each ``user_id``: an event ``gap`` seconds or more after the
     user's previous one starts a new visit.
 
     Two events in one ``gap`` wide slot of time always belong to one visit, so
     events are first summed per user and slot. The window over a user's slots
     then holds one row per active half hour, however busy the user is.
+    ``n_rows``, about how many events there are, sets the number of tasks.
     """
-    slots = rows.groupBy("user_id", floor_div("ts", gap).alias("_slot")).agg(
+    slotted = spread(rows.withColumn("_slot", floor_div("ts", gap)), n_rows, "user_id", "_slot")
+    slots = slotted.groupBy("user_id", "_slot").agg(
         F.min("ts").alias("_first"), F.max("ts").alias("_last"), F.count("*").alias("_events"),
         F.count(F.when(is_page_view("behavior"), 1)).alias("_views"),
         F.count(F.when(F.trim("behavior") == "buy", 1)).alias("_buys"))
+    slots = spread(slots, n_rows, "user_id")
     by_time = Window.partitionBy("user_id").orderBy("_slot")
     quiet = F.col("_first") - F.lag("_last").over(by_time)
     started = slots.withColumn("_starts", F.when(quiet < gap, 0).otherwise(1))
@@ -75,7 +79,7 @@ def visits(rows: DataFrame, gap: int = VISIT_GAP) -> DataFrame:
 def shopper_visits(spark: SparkSession, root: str) -> DataFrame:
     """Each shopper's visits, parted by 30 minutes without an event."""
     return visits(distinct_rows(read_log(spark, root, "behavior_log"), "behavior_log",
-                                "user_id", "behavior", "ts"))
+                                "user_id", "behavior", "ts"), n_rows=log_rows(spark, root, "behavior_log"))
 
 
 def also_bought_items(spark: SparkSession, root: str, n: int = 10) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 
 from eventlens import session
 from eventlens.__main__ import reports
-from eventlens.plans import traffic
+from eventlens.plans import shoppers, traffic
 from tests.helpers import assert_same, duck, write_logs
 
 STATEMENTS = {
@@ -16,6 +16,7 @@ STATEMENTS = {
     "hot_items": traffic.HOT_ITEMS_SQL,
     "hot_items_report": traffic.HOT_ITEMS_REPORT_SQL,
     "hourly_traffic_summary": traffic.HOURLY_TRAFFIC_SUMMARY_SQL,
+    "shopper_visits": shoppers.SHOPPER_VISITS_SQL,
 }
 
 
