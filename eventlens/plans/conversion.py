@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.functions.columns import utc_day
-from eventlens.sources.tables import distinct_rows, read_log
+from eventlens.session import spread
+from eventlens.sources.tables import distinct_rows, log_rows, read_log
 
 # The reports of this module, each a function of (spark, root).
 REPORTS = (
@@ -48,9 +49,10 @@ def behavior_funnel_daily(spark: SparkSession, root: str) -> DataFrame:
 def item_conversion_daily(spark: SparkSession, root: str) -> DataFrame:
     """Per UTC day and item with at least one page view: page views, buys and
     buys per page view."""
-    rows = _behaviour_rows(spark, root, "item_id")
+    rows = _behaviour_rows(spark, root, "item_id").withColumn("day", utc_day("ts"))
     step = F.trim("behavior")
-    per_item = rows.groupBy(utc_day("ts").alias("day"), "item_id").agg(
+    rows = spread(rows, log_rows(spark, root, "behavior_log"), "day", "item_id")
+    per_item = rows.groupBy("day", "item_id").agg(
         F.count(F.when(step == "pv", 1)).alias("views"),
         F.count(F.when(step == "buy", 1)).alias("buys"))
     return (per_item.where(F.col("views") > 0)

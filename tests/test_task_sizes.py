@@ -8,7 +8,7 @@ import pytest
 
 from eventlens import session
 from eventlens.__main__ import reports
-from eventlens.plans import shoppers, traffic
+from eventlens.plans import conversion, shoppers, traffic
 from tests.helpers import assert_same, duck, write_logs
 
 STATEMENTS = {
@@ -17,6 +17,7 @@ STATEMENTS = {
     "hot_items_report": traffic.HOT_ITEMS_REPORT_SQL,
     "hourly_traffic_summary": traffic.HOURLY_TRAFFIC_SUMMARY_SQL,
     "shopper_visits": shoppers.SHOPPER_VISITS_SQL,
+    "item_conversion_daily": conversion.ITEM_CONVERSION_DAILY_SQL,
 }
 
 
