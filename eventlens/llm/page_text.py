@@ -1,7 +1,7 @@
 """Main text of web pages. Each page is aligned with the page of the same host whose URL
-path is nearest; lines that both have outside their articles are the site's template and
-go. What markup declares to be an article is kept, what it declares to be a menu, advert,
-form or comment is not.
+path is nearest. What both have is the site's template and goes: lines outside articles, and
+whole ``<article>`` elements beside articles that differ. What markup declares to be a menu,
+advert, form or comment is never text.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from collections.abc import Iterator
 from os.path import commonprefix
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlens.llm.common import stored
@@ -63,17 +63,23 @@ def zone_of(tag: str, attributes: str, around: str) -> str:
 def blocks(page: str) -> list[tuple[str, str]]:
     """Zone and text of each block of a page, in order: character references decoded, white
     space made single spaces. Unclosed and stray tags are tolerated."""
-    found, text, zone, stack, at = [], [], OPEN, [], 0
+    return [(zone, line) for zone, _, line in numbered_blocks(page)]
+
+
+def numbered_blocks(page: str) -> list[tuple[str, int, str]]:
+    """As ``blocks``, with the number of the innermost ``<article>`` around each block (from 1; 0 outside)."""
+    found, text, zone, stack, at = [], [], (OPEN, 0), [], 0
+    articles = 0
     unclosed: Counter[str] = Counter()  # so that only tags that are there are looked for
 
     def close() -> None:
         # References are decoded last: a decoded "<" is text, not markup.
         if line := _SPACE.sub(" ", html.unescape("".join(text))).strip():
-            found.append((zone, line))
+            found.append((*zone, line))
         text.clear()
 
-    def leave(name: str) -> str:
-        """Close the innermost element of that name and all in it; gives the zone around it."""
+    def leave(name: str) -> tuple[str, int]:
+        """Close the innermost element of that name and all in it; gives the zone and article around it."""
         while True:
             inner, around = stack.pop()
             unclosed[inner] -= 1
@@ -99,7 +105,8 @@ def blocks(page: str) -> list[tuple[str, str]]:
         elif tag not in VOID and not m[4].endswith("/"):
             if tag in BLOCKS and unclosed["p"]:
                 zone = leave("p")  # a block ends an open paragraph
-            inside = zone_of(tag, m[4], zone)
+            articles += tag == "article"
+            inside = zone_of(tag, m[4], zone[0]), articles if tag == "article" else zone[1]
             if inside != zone:
                 close()
             stack.append((tag, zone))
@@ -147,6 +154,23 @@ def shared_lines(a: list[str], b: list[str]) -> set[int]:
     return common
 
 
+def own_lines(lines: list, articles: list[int], near: list) -> list[bool]:
+    """Which ``lines`` of a page are its text, and which are template that the ``near`` page has too.
+
+    ``articles`` numbers the ``<article>`` around each line. An article with any line of its own is
+    kept whole, since different articles may well share lines. One that the near page has in full is a
+    card of the site if both pages also have other text; if not, the pages carry the same article.
+    Without numbers, each line is judged by itself.
+    """
+    shared = shared_lines(lines, near)
+    if not articles:
+        return [i not in shared for i in range(len(lines))]
+    own = {articles[i] for i in range(len(lines)) if i not in shared}
+    if not own or len(shared) == len(near):
+        return [True] * len(lines)
+    return [not a or a in own for a in articles]
+
+
 def nearest(pages: DataFrame) -> DataFrame:
     """``page_id`` and ``near_id``: the page before or after it in the order of URL paths within
     its ``host``, whichever shares the longer beginning of the path (the one before, if equal).
@@ -181,9 +205,10 @@ def main_text(pages: DataFrame, key: str = "page_id", url: str = "url", markup:
     """The main text of each page: ``key``, ``url``, ``text`` (blocks joined by line feeds, empty
     if none) and ``n_chars``.
 
-    A page with a declared article gives its blocks, all of them: two pages may well carry the
-    same article. A page without one gives its open blocks (those of its forms, if it has no
-    others) but those that it shares with the nearest page. Pages without a host, and single pages of a host, have no nearest page.
+    Every page is aligned with its nearest page. One with a declared article gives the blocks of its
+    articles, but no ``<article>`` that stands on both pages beside different text. A page without one
+    gives its open blocks (those of its forms, if it has no others) but those that both pages have.
+    Pages without a host, and single pages of a host, have no nearest page and lose nothing to it.
     Null pages give empty text. Keys should be unique.
     """
     kind = pages.schema[key].dataType.simpleString()
@@ -191,38 +216,47 @@ def main_text(pages: DataFrame, key: str = "page_id", url: str = "url", markup:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in (batch.slice(i, 256) for i in range(0, batch.num_rows, 256)):
-                found = [blocks(page or "") for page in part.column(2).to_pylist()]
-                article = [any(z == ARTICLE for z, _ in f) for f in found]
+                found = [numbered_blocks(page or "") for page in part.column(2).to_pylist()]
+                declared = [[(n, x) for z, n, x in f if z == ARTICLE] for f in found]
                 # Some sites put the whole page into one form: its text counts if nothing else is there.
-                plain = [OPEN if any(z == OPEN for z, _ in f) else FORM for f in found]
-                frame = [[x for z, x in f if z == p] for f, p in zip(found, plain)]
-                text = [[x for z, x in f if z == ARTICLE] if a else open_lines for f, a, open_lines in zip(found, article, frame)]
+                plain = [OPEN if any(z == OPEN for z, *_ in f) else FORM for f in found]
+                frame = [[x for z, _, x in f if z == p] for f, p in zip(found, plain)]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), part.column(1), pa.array(article, pa.bool_()), pa.array(text, pa.list_(pa.string())),
-                     pa.array(frame, pa.list_(pa.string()))], names=["page_id", "url", "article", "lines", "frame"])
+                    [part.column(0), part.column(1), pa.array([[n for n, _ in d] for d in declared], pa.list_(pa.int32())),
+                     pa.array([[x for _, x in d] for d in declared], pa.list_(pa.string())),
+                     pa.array(frame, pa.list_(pa.string()))], names=["page_id", "url", "articles", "declared", "frame"])
 
     read_pages = stored(pages.select(F.col(key).alias("page_id"), F.col(url).alias("url"), F.col(markup).alias("html"))
-                        .mapInArrow(read, f"page_id {kind}, url string, article boolean, lines array<string>, frame array<string>"))
+                        .mapInArrow(read, f"page_id {kind}, url string, articles array<int>, declared array<string>, frame array<string>"))
     address = F.regexp_extract("url", r"^(?:[a-zA-Z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#]+)([^?#]*)", 1)
     path = F.regexp_extract("url", r"^(?:[a-zA-Z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#]+)([^?#]*)", 2)
     pairs = nearest(read_pages.select("page_id", F.lower(address).alias("host"), path.alias("path")).where("host != ''"))
-    # Only pages with open lines have anything to align.
-    other = read_pages.where(F.size("frame") > 0).select(F.col("page_id").alias("near_id"), F.col("frame").alias("near"))
-    aligned = pairs.join(other, "near_id").select("page_id", "near").dropDuplicates(["page_id"])
-
-    def differ(lines: pa.Array, near: pa.Array) -> pa.Array:
-        kept = []
-        for a, b in zip(lines.to_pylist(), near.to_pylist()):
-            gone = shared_lines(a, b) if b else ()
-            kept.append([x for i, x in enumerate(a) if i not in gone])
-        return pa.array(kept, pa.list_(pa.string()))
-
-    columns = ["page_id", "url", "lines"]
-    left = F.arrow_udf(differ, "array<string>")("lines", "near")
-    # Only pages without an article need their nearest page; the others stay where they are.
-    found = read_pages.where("article").select(*columns).unionByName(
-        read_pages.where("not article").join(aligned, "page_id", "left").select("page_id", "url", left.alias("lines")))
-    text = F.array_join("lines", "\n")
+
+    article = F.size("declared") > 0
+    lines = F.when(article, F.col("declared")).otherwise(F.col("frame"))
+
+    def hashes(found: Column | str) -> Column:
+        """Lines are compared by 64-bit hashes, so that no text is sent to other pages."""
+        return F.transform(found, lambda x: F.xxhash64(x))
+
+    # Keys may repeat, so a page is known by its key and its content.
+    content = F.xxhash64("articles", "declared", "frame").alias("content")
+    near = F.struct(hashes("declared").alias("declared"), hashes("frame").alias("frame"))
+    other = read_pages.select(F.col("page_id").alias("near_id"), near.alias("near")).groupBy("near_id").agg(F.min("near").alias("near"))
+    aligned = pairs.groupBy("page_id").agg(F.min("near_id").alias("near_id")).join(other, "near_id")
+    compared = (read_pages.select("page_id", content, "articles", hashes(lines).alias("lines"), article.alias("article"))
+                .dropDuplicates(["page_id", "content"]).join(aligned, "page_id")
+                .withColumn("near", F.when(F.col("article"), F.col("near.declared")).otherwise(F.col("near.frame"))))
+
+    def differ(lines: pa.Array, articles: pa.Array, near: pa.Array) -> pa.Array:
+        return pa.array([own_lines(*page) for page in zip(*(c.to_pylist() for c in (lines, articles, near)))], pa.list_(pa.bool_()))
+
+    own = F.arrow_udf(differ, "array<boolean>")("lines", "articles", "near")
+    # Stored, so that Spark knows its size: where few pages lose lines, no text has to be moved.
+    template = stored(compared.select("page_id", "content", own.alias("own")).where(F.array_contains("own", False)))
+    found = read_pages.select("page_id", "url", content, lines.alias("lines")).join(template, ["page_id", "content"], "left")
+    kept = F.when(F.col("own").isNull(), F.col("lines")).otherwise(F.filter("lines", lambda x, i: F.get("own", i)))
+    text = F.array_join(kept, "\n")
     return found.select(F.col("page_id").alias(key), F.col("url").alias(url), text.alias("text"),
                         F.char_length(text).cast("long").alias("n_chars"))
 

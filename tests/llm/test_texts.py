@@ -299,6 +299,19 @@ def test_template_lines_go_by_the_nearest_page(spark):
     assert found == {1: "first", 2: "second\nextra", 3: "Welcome\nalone\nSame here", 4: "", 5: "Welcome"}
 
 
+def test_articles_on_both_pages_are_template_beside_different_ones(spark):
+    def page(*articles):
+        return "<nav>Menu</nav>" + "".join(f"<article><p>{a}</article>" for a in articles)
+
+    rows = [(1, "http://a.example/x/1", page("Join us<p>today", "first<p>quote")), (2, "http://a.example/x/2", page("Join us<p>today", "second<p>quote")),
+            (3, "http://b.example/x/1", page("same", "text")), (4, "http://b.example/x/2", page("same", "text")),
+            (5, "http://c.example/", page("one", "two")), (6, "http://c.example/1", page("one")),
+            (7, "http://d.example/", page("alone", "here")), (8, None, page("no", "host"))]
+    found = {r.page_id: r.text for r in page_text.main_text(frame(spark, rows, "page_id long, url string, html string")).collect()}
+    assert found == {1: "first\nquote", 2: "second\nquote", 3: "same\ntext", 4: "same\ntext", 5: "one\ntwo", 6: "one",
+                     7: "alone\nhere", 8: "no\nhost"}
+
+
 def test_shared_lines_are_a_longest_common_subsequence():
     rng = random.Random(9)
     for _ in range(300):
